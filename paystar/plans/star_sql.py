@@ -152,3 +152,28 @@ SELECT CAST(NULL AS VARCHAR) AS transaction_id, ExportFile AS export_file,
 FROM raw_distinct WHERE {clean('TransactionID')} IS NULL
 UNION ALL
 SELECT transaction_id, export_file, exported_at, reason FROM judged WHERE reason IS NOT NULL"""
+
+
+def cents_sql(x: str) -> str:
+    """SQL text: an exact money value as whole cents."""
+    return f"CAST(({x}) * 100 AS HUGEINT)"
+
+
+def ratio_sql(num: str, den: str) -> str:
+    """SQL text: round(num / den, 2), halves away from zero, for whole-number inputs."""
+    n = f"CAST(({num}) AS HUGEINT)"
+    d = f"CAST(({den}) AS HUGEINT)"
+    return (
+        f"CASE WHEN {d} = 0 THEN NULL ELSE sign({n}) * sign({d}) * "
+        f"((2 * abs({n}) * 100 + abs({d})) // (2 * abs({d}))) / 100.0 END"
+    )
+
+
+def pct_sql(part: str, whole: str) -> str:
+    """SQL text: 100 * part / whole rounded to two decimals, halves away from zero."""
+    return ratio_sql(f"100 * ({part})", whole)
+
+
+def mean_sql(total: str, count: str) -> str:
+    """SQL text: a money mean rounded to cents from the exact cent sum."""
+    return ratio_sql(cents_sql(total), f"100 * ({count})")
