@@ -119,6 +119,15 @@ def _canonical(col: Column, spellings: dict[str, str]) -> Column:
     return expr.otherwise(col)
 
 
+def rejection_reason() -> Column:
+    """First reason a newest version cannot become a fact row, or NULL when it is valid."""
+    return (
+        F.when(parse_export_date(clean_text("TransactionDate")).isNull(), F.lit("bad_date"))
+        .when(F.col("Amount").isNull() | (F.col("Amount") < 0), F.lit("bad_amount"))
+        .when(clean_text("Status").isNull(), F.lit("missing_status"))
+    )
+
+
 def conform(versions: DataFrame, spellings: dict[str, dict[str, str]]) -> DataFrame:
     """Clean and type the raw columns of each version and work out its validity.
 
@@ -149,11 +158,7 @@ def conform(versions: DataFrame, spellings: dict[str, dict[str, str]]) -> DataFr
     }
     for raw_name, fact_name in DOMAIN_COLUMNS.items():
         cols[fact_name] = _canonical(clean_text(raw_name), spellings.get(raw_name, {}))
-    reason = (
-        F.when(txn_date.isNull(), F.lit("bad_date"))
-        .when(F.col("Amount").isNull() | (F.col("Amount") < 0), F.lit("bad_amount"))
-        .when(clean_text("Status").isNull(), F.lit("missing_status"))
-    )
+    reason = rejection_reason()
     return versions.select(
         *[c.alias(n) for n, c in cols.items()],
         reason.alias("_reason"),
