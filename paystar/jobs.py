@@ -19,9 +19,13 @@ from paystar.plans.star import (
     build_bank_dimension,
     build_calendar,
     build_fact,
+    build_star,
     load_star,
     quarantine_rows,
+    quarantine_rows_of,
 )
+from paystar.sources.tables import Inputs, read_table
+from paystar.sources.workbooks import read_workbooks_of, workbooks_as_export
 
 __all__ = ["build_fact", "build_bank_dimension", "build_calendar", "quarantine_rows"]
 
@@ -32,6 +36,40 @@ def _star(spark: SparkSession, folder: str):
     return load_star(spark, folder)
 
 
+# ------------------------------------------------------------------- sources
+
+
+def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed export rows of every workbook in the folder's file listing."""
+    return read_workbooks_of(read_table(spark, folder, "export_workbooks"))
+
+
+def _all_sources(spark: SparkSession, folder: str) -> Inputs:
+    inputs = Inputs.load(spark, folder)
+    workbooks = workbooks_as_export(read_table(spark, folder, "export_workbooks"))
+    return Inputs(inputs.export.unionByName(workbooks), inputs.bank_list, inputs.value_domains)
+
+
+def build_fact_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """One transaction fact from the flat export and the workbooks together."""
+    return build_star(_all_sources(spark, folder)).fact.select(
+        "transaction_id",
+        "date_id",
+        "amount",
+        "sent_bank_id",
+        "received_bank_id",
+        "status",
+        "purpose",
+        "currency",
+        "amount_exceeds_balance",
+    )
+
+
+def quarantine_rows_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows of the flat export and the workbooks together."""
+    return quarantine_rows_of(_all_sources(spark, folder))
+
+
 # ------------------------------------------------------------------ analyses
 
 

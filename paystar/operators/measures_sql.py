@@ -143,3 +143,16 @@ MONTHLY_BANK_SCORECARD = f"""{_W} SELECT {_YM}, b.bank_name,
  (count(*) FILTER (WHERE status = 'Failed'))::DOUBLE / count(*) AS failure_rate,
  sum(amount) FILTER (WHERE status = 'Failed')::DOUBLE AS total_failed_value
 FROM fact JOIN dim_bank b ON b.bank_id = fact.sent_bank_id GROUP BY 1, 2, 3"""
+
+FAILED_VALUE_SHARE_BY_MONTH = _monthly(
+    "(sum(amount) FILTER (WHERE status = 'Failed'))::DOUBLE / sum(amount)::DOUBLE", "failed_value_share"
+)
+
+MOBILE_MEASURES_BY_YEAR_AND_PURPOSE = f"""{_W}, m AS (SELECT * FROM fact WHERE device_type = 'Mobile')
+SELECT CAST(year(txn_date) AS INTEGER) AS year, purpose,
+ sum(amount) FILTER (WHERE {_OK})::DOUBLE AS total_transaction_value,
+ nullif(count(*) FILTER (WHERE {_OK}), 0) AS total_transactions,
+ sum(amount) FILTER (WHERE {_OK})::DOUBLE / nullif(count(*) FILTER (WHERE {_OK}), 0) AS average_ticket_size,
+ (count(*) FILTER (WHERE {_OK}))::DOUBLE / count(*) AS success_rate,
+ (count(*) FILTER (WHERE {_FAILED}))::DOUBLE / count(*) AS failure_rate
+FROM m GROUP BY 1, 2"""

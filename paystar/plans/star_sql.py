@@ -177,3 +177,18 @@ def pct_sql(part: str, whole: str) -> str:
 def mean_sql(total: str, count: str) -> str:
     """SQL text: a money mean rounded to cents from the exact cent sum."""
     return ratio_sql(cents_sql(total), f"100 * ({count})")
+
+PUBLISHED_FACT = f"WITH {STAR_CTES} SELECT {_FACT_COLUMNS}, date_id // 100 AS year_month FROM fact"
+
+APPENDED_FACT = (
+    f"WITH {STAR_CTES} SELECT transaction_id, date_id, amount, remaining_balance, sent_bank_id, "
+    "received_bank_id, status, purpose, currency, amount_exceeds_balance FROM fact"
+)
+
+STREAMED_FACT = (
+    f"WITH {STAR_CTES} SELECT transaction_id, date_id, amount, status, sent_bank_id, "
+    "received_bank_id, currency, amount_exceeds_balance FROM fact"
+)
+
+SUCCESSFUL_DAILY_TOTALS = f"""WITH {STAR_CTES} SELECT date_id, count(*) AS txn_count, sum(amount)::DOUBLE AS total_value
+FROM fact WHERE status = 'Success' GROUP BY date_id"""

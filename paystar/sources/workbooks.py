@@ -250,3 +250,28 @@ def unreadable_workbooks(files: DataFrame) -> DataFrame:
 def list_workbook_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Binary listing of workbook files matching a path pattern."""
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(pattern)
+
+
+def workbooks_as_export(files: DataFrame) -> DataFrame:
+    """Workbook rows in the export's own schema, ready to be merged with the flat export.
+
+    The file's path becomes ``ExportFile`` and its modification time
+    ``ExportedAt``; a parsed day is written ``yyyy-MM-dd`` (an unreadable one
+    stays NULL and is later rejected as a bad date).
+    """
+    from paystar.sources.schemas import EXPORT_SCHEMA
+
+    rows = read_workbooks_of(files).join(
+        files.select(F.col("path").alias("source_path"), "modificationTime"), "source_path"
+    )
+    cols = []
+    for field in EXPORT_SCHEMA.fields:
+        if field.name == "TransactionDate":
+            cols.append(F.date_format("TransactionDate", "yyyy-MM-dd").alias("TransactionDate"))
+        elif field.name == "ExportFile":
+            cols.append(F.col("source_path").alias("ExportFile"))
+        elif field.name == "ExportedAt":
+            cols.append(F.col("modificationTime").alias("ExportedAt"))
+        else:
+            cols.append(F.col(field.name).cast(field.dataType))
+    return rows.select(*cols)
