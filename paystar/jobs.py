@@ -25,7 +25,7 @@ from paystar.plans.star import (
     quarantine_rows_of,
 )
 from paystar.sources.tables import Inputs, read_table
-from paystar.sources.workbooks import read_workbooks_of, workbooks_as_export
+from paystar.sources.workbooks import read_workbooks_of, unreadable_workbooks_of, workbooks_as_export
 
 __all__ = ["build_fact", "build_bank_dimension", "build_calendar", "quarantine_rows"]
 
@@ -44,6 +44,11 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return read_workbooks_of(read_table(spark, folder, "export_workbooks"))
 
 
+def unreadable_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of the folder's workbook listing that cannot be opened, with the reason."""
+    return unreadable_workbooks_of(read_table(spark, folder, "export_workbooks"))
+
+
 def _all_sources(spark: SparkSession, folder: str) -> Inputs:
     inputs = Inputs.load(spark, folder)
     workbooks = workbooks_as_export(read_table(spark, folder, "export_workbooks"))

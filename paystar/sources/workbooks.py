@@ -238,7 +238,7 @@ def read_workbooks_of(files: DataFrame) -> DataFrame:
     return parse_workbooks(files).where(F.col("error").isNull()).drop("error")
 
 
-def unreadable_workbooks(files: DataFrame) -> DataFrame:
+def unreadable_workbooks_of(files: DataFrame) -> DataFrame:
     """Files of the listing that could not be opened as workbooks, with the reason."""
     return (
         parse_workbooks(files)

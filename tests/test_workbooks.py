@@ -7,7 +7,7 @@ import zipfile
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from paystar.sources.schemas import EXPORT_COLUMNS
-from paystar.sources.workbooks import read_workbooks_of, unreadable_workbooks, workbooks_as_export
+from paystar.sources.workbooks import read_workbooks_of, unreadable_workbooks_of, workbooks_as_export
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
@@ -68,7 +68,7 @@ def test_cells_are_typed_and_kept(spark):
     assert got["TXN2"]["TransactionDate"] == dt.date(2024, 2, 29) and got["TXN2"]["TransactionTime"] == "9:05 AM"
     assert got["TXN2"]["Amount"] is None
     assert got["TXN3"]["TransactionDate"] is None
-    assert [r["path"] for r in unreadable_workbooks(files).collect()] == ["/in/broken.xlsx"]
+    assert [r["path"] for r in unreadable_workbooks_of(files).collect()] == ["/in/broken.xlsx"]
     export = {r["TransactionID"]: r for r in workbooks_as_export(files).collect()}
     assert export["TXN1"]["TransactionDate"] == "2024-01-24" and export["TXN1"]["ExportFile"] == "/in/a.xlsx"
     assert export["TXN1"]["ExportedAt"] == when
