@@ -6,10 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# White-space characters other than the space, mapped to spaces before trimming.
+_OTHER_WHITESPACE = "\t\n\u000b\f\r"
+
+
 def clean_text(col: Column | str) -> Column:
-    """Trim, collapse inner white-space runs to one space, and turn blanks into NULL."""
+    """Trim, collapse inner white-space runs to one space, and turn blanks into NULL.
+
+    Other white-space characters become spaces by character mapping, the ends are
+    trimmed, and the regular expression runs only on values that still hold a run
+    of two spaces.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.nullif(F.trim(F.regexp_replace(c, r"\s+", " ")), F.lit(""))
+    spaced = F.trim(F.translate(c, _OTHER_WHITESPACE, " " * len(_OTHER_WHITESPACE)))
+    collapsed = F.when(F.instr(spaced, "  ") > 0, F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
+    return F.nullif(collapsed, F.lit(""))
 
 
 def identity_key(col: Column | str) -> Column:

@@ -107,11 +107,10 @@ def domain_spellings(value_domains: DataFrame) -> dict[str, dict[str, str]]:
     return out
 
 
-def _canonical(col: Column, spellings: dict[str, str]) -> Column:
+def _canonical(col: Column, lowered: Column, spellings: dict[str, str]) -> Column:
     """Replace a value by its documented spelling when they match ignoring case."""
     if not spellings:
         return col
-    lowered = F.lower(col)
     expr = None
     for low, spelled in sorted(spellings.items()):
         cond = lowered == F.lit(low)
@@ -119,37 +118,60 @@ def _canonical(col: Column, spellings: dict[str, str]) -> Column:
     return expr.otherwise(col)
 
 
-def rejection_reason() -> Column:
-    """First reason a newest version cannot become a fact row, or NULL when it is valid."""
+def _reason(txn_date: Column, amount: Column, status: Column) -> Column:
     return (
-        F.when(parse_export_date(clean_text("TransactionDate")).isNull(), F.lit("bad_date"))
-        .when(F.col("Amount").isNull() | (F.col("Amount") < 0), F.lit("bad_amount"))
-        .when(clean_text("Status").isNull(), F.lit("missing_status"))
+        F.when(txn_date.isNull(), F.lit("bad_date"))
+        .when(amount.isNull() | (amount < 0), F.lit("bad_amount"))
+        .when(status.isNull(), F.lit("missing_status"))
+    )
+
+
+def rejection_reason() -> Column:
+    """First reason a newest version (raw columns) cannot become a fact row; NULL when valid."""
+    return _reason(
+        parse_export_date(clean_text("TransactionDate")), F.col("Amount"), clean_text("Status")
     )
 
 
+_TEXT_COLUMNS = [c for c in EXPORT_COLUMNS if c not in (
+    "Amount", "RemainingBalance", "CustomerAge", "CustomerAccountNumber", "MerchantAccountNumber"
+)]
+
+
 def conform(versions: DataFrame, spellings: dict[str, dict[str, str]]) -> DataFrame:
     """Clean and type the raw columns of each version and work out its validity.
 
     Returns the fact columns (bank names still as text in ``_sent_name`` and
-    ``_received_name``), ``_date`` and ``_reason`` (NULL when valid).
+    ``_received_name``), ``_date`` and ``_reason`` (NULL when valid).  Each text
+    column is cleaned once in its own projection, and the rules read the cleaned
+    values, so no regular expression runs twice on a value.
     """
-    date_text = clean_text("TransactionDate")
-    txn_date = parse_export_date(date_text)
-    amount = to_money("Amount")
-    balance = to_money("RemainingBalance")
+    cleaned = versions.select(
+        *[clean_text(c).alias(f"_c_{c}") for c in _TEXT_COLUMNS],
+        *[F.col(c) for c in ("Amount", "RemainingBalance", "CustomerAge", "CustomerAccountNumber",
+                               "MerchantAccountNumber", "ExportFile", "ExportedAt")],
+    )
+    lowered = cleaned.select(
+        "*",
+        *[F.lower(F.col(f"_c_{c}")).alias(f"_l_{c}") for c in DOMAIN_COLUMNS],
+        parse_export_date(F.col("_c_TransactionDate")).alias("_date"),
+        to_money("Amount").alias("_amount"),
+        to_money("RemainingBalance").alias("_balance"),
+    )
+    amount = F.col("_amount")
+    balance = F.col("_balance")
     cols = {
-        "transaction_id": clean_text("TransactionID"),
-        "_date": txn_date,
-        "txn_time": clean_text("TransactionTime"),
+        "transaction_id": F.col("_c_TransactionID"),
+        "_date": F.col("_date"),
+        "txn_time": F.col("_c_TransactionTime"),
         "amount": amount,
         "remaining_balance": balance,
-        "_sent_name": clean_text("BankNameSent"),
-        "_received_name": clean_text("BankNameReceived"),
-        "city": clean_text("City"),
-        "merchant_name": clean_text("MerchantName"),
+        "_sent_name": F.col("_c_BankNameSent"),
+        "_received_name": F.col("_c_BankNameReceived"),
+        "city": F.col("_c_City"),
+        "merchant_name": F.col("_c_MerchantName"),
         "customer_age": F.col("CustomerAge"),
-        "currency": F.upper(clean_text("Currency")),
+        "currency": F.upper(F.col("_c_Currency")),
         "customer_account_number": F.col("CustomerAccountNumber"),
         "merchant_account_number": F.col("MerchantAccountNumber"),
         "amount_exceeds_balance": F.when(balance.isNotNull() & (amount > balance), 1)
@@ -157,9 +179,11 @@ def conform(versions: DataFrame, spellings: dict[str, dict[str, str]]) -> DataFr
         .cast("int"),
     }
     for raw_name, fact_name in DOMAIN_COLUMNS.items():
-        cols[fact_name] = _canonical(clean_text(raw_name), spellings.get(raw_name, {}))
-    reason = rejection_reason()
-    return versions.select(
+        cols[fact_name] = _canonical(
+            F.col(f"_c_{raw_name}"), F.col(f"_l_{raw_name}"), spellings.get(raw_name, {})
+        )
+    reason = _reason(F.col("_date"), F.col("Amount"), F.col("_c_Status"))
+    return lowered.select(
         *[c.alias(n) for n, c in cols.items()],
         reason.alias("_reason"),
         F.col("ExportFile").alias("_export_file"),

@@ -44,6 +44,19 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return reader.format(fmt).load(path)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large export is already split into many scan tasks and is returned
+    unchanged; a file of one row group would otherwise put every per-row step
+    before the first shuffle into a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The raw inputs of one build: the export and the published lookups."""
@@ -55,7 +68,7 @@ class Inputs:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Inputs":
         return cls(
-            export=read_table(spark, folder, "payment_export"),
+            export=spread_small_scan(read_table(spark, folder, "payment_export")),
             bank_list=read_table(spark, folder, "bank_list"),
             value_domains=read_table(spark, folder, "value_domains"),
         )
