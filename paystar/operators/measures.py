@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.dates import id_month, id_to_date, id_year, is_weekend
 from paystar.operators.joins import checked_broadcast
+from paystar.operators.ranking import rank_desc
 from paystar.plans.star import Star
 
 HOME_CURRENCY = "INR"
@@ -409,27 +410,25 @@ def top_purpose_value(star: Star, by: Sequence[str] = ("year",)) -> DataFrame:
     by = list(by)
     fact = modelled_fact(star, set(by))
     per_purpose = fact.where(_ok()).groupBy(*by, "purpose").agg(F.sum("amount").alias("_v"))
-    w = Window.partitionBy(*by).orderBy(F.desc("_v")) if by else Window.orderBy(F.desc("_v"))
-    return (
-        per_purpose.withColumn("_r", F.rank().over(w))
-        .where(F.col("_r") == 1)
-        .groupBy(*by)
-        .agg(F.sum("_v").cast("double").alias("top_purpose_value"))
-    )
+    if by:
+        leaders = per_purpose.withColumn(
+            "_r", F.rank().over(Window.partitionBy(*by).orderBy(F.desc("_v")))
+        ).where(F.col("_r") == 1)
+    else:
+        leaders = per_purpose.where(F.col("_v") == per_purpose.select(F.max("_v")).scalar())
+    return leaders.groupBy(*by).agg(F.sum("_v").cast("double").alias("top_purpose_value"))
 
 
 def member_rank(star: Star, column: str, rank_name: str) -> DataFrame:
     """Rank every member of ``column`` by successful value, highest first; ties share a rank.
 
-    Members without successful rows rank with value 0.  The rank window runs over
-    the member totals, never over the fact.
+    Members without successful rows rank with value 0.  The rank is computed over
+    the member totals, never over the fact, and spread over range partitions.
     """
     totals = star.fact.groupBy(column).agg(
         F.coalesce(F.sum(F.when(_ok(), F.col("amount"))), F.lit(0)).cast("double").alias("total_transaction_value")
     )
-    return totals.withColumn(
-        rank_name, F.rank().over(Window.orderBy(F.desc("total_transaction_value"))).cast("int")
-    )
+    return rank_desc(totals, "total_transaction_value", rank_name)
 
 
 def merchant_rank(star: Star) -> DataFrame:

@@ -25,6 +25,7 @@ from paystar.functions.money import (
     ratio_round,
 )
 from paystar.operators.joins import checked_broadcast
+from paystar.operators.ranking import column_total
 from paystar.plans.star import Star
 
 SUCCESS = "Success"
@@ -45,8 +46,7 @@ def _successful(star: Star) -> DataFrame:
 
 def _with_share(grouped: DataFrame, count_col: str, out: str) -> DataFrame:
     """Add each group's percent share of the total count (over aggregated rows only)."""
-    total = F.sum(count_col).over(Window.partitionBy())
-    return grouped.withColumn(out, pct_round(F.col(count_col), total))
+    return grouped.withColumn(out, pct_round(F.col(count_col), column_total(grouped, count_col)))
 
 
 def _count_share(star: Star, column: str) -> DataFrame:

@@ -7,7 +7,7 @@ their year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystar.operators import time_measures as tm
@@ -27,6 +27,7 @@ from paystar.operators.measures import (
     evaluate_measures,
     merchant_rank,
 )
+from paystar.operators.ranking import column_total
 from paystar.plans.analyses import age_band, day_type
 from paystar.plans.star import Star
 
@@ -78,7 +79,7 @@ def overview_monthly(star: Star) -> DataFrame:
 def overview_by_type(star: Star) -> DataFrame:
     """Successful value per transaction type and its share of all successful value."""
     per_type = star.fact.where(_ok()).groupBy("transaction_type").agg(F.sum("amount").alias("_v"))
-    total = F.sum("_v").over(Window.partitionBy())
+    total = column_total(per_type, "_v")
     return per_type.select(
         "transaction_type",
         F.col("_v").cast("double").alias("total_transaction_value"),

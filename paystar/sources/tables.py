@@ -45,14 +45,17 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large export is already split into many scan tasks and is returned
-    unchanged; a file of one row group would otherwise put every per-row step
-    before the first shuffle into a single task.
+    """Spread a scan of fewer files than the cluster has cores.
+
+    A file split is never smaller than one Parquet row group, so a delivery of a
+    few small files (often one row group each) would put every per-row step
+    before the first shuffle into a single task; such a delivery is spread
+    round-robin over the cores.  A large export arrives as many files and is
+    returned unchanged, so no extra shuffle is added at scale.  The file list
+    comes from the scan's own listing; nothing is read to decide.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 

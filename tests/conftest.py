@@ -6,11 +6,11 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from paystar.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from paystar.session import local_session
+
     return local_session(8, app="paystar-tests")
 
 
