@@ -52,6 +52,14 @@ MANIFESTS = "_manifests"
 MAX_MANIFEST_ENTRIES = 1_000_000
 
 
+def _collect_bounded(df: DataFrame, what: str) -> list:
+    """Rows of a small listing kept in the manifest; too many is an error, never a cut."""
+    rows = df.limit(MAX_MANIFEST_ENTRIES + 1).collect()
+    if len(rows) > MAX_MANIFEST_ENTRIES:
+        raise ValueError(f"more than {MAX_MANIFEST_ENTRIES} {what} for one manifest")
+    return rows
+
+
 def _month_of(date_col) -> F.Column:
     return F.coalesce((F.year(date_col) * 100 + F.month(date_col)), F.lit(0)).cast("int")
 
@@ -165,7 +173,9 @@ class VersionStore:
 
         touched = [
             r["_ym"]
-            for r in dated.select("_ym").unionByName(stored_keys.select("_ym")).distinct().limit(MAX_MANIFEST_ENTRIES).collect()
+            for r in _collect_bounded(
+                dated.select("_ym").unionByName(stored_keys.select("_ym")).distinct(), "months"
+            )
         ]
         months = dict(self.manifest["months"])
         if touched:
@@ -243,12 +253,11 @@ class VersionStore:
             .withColumn("_key", F.lower("spelling"))
             .join(checked_broadcast(known.select("_key")), "_key", "left_anti")
         )
-        new = (
+        new = _collect_bounded(
             seen.groupBy("_key")
             .agg(F.min(F.struct((-F.col("count")).alias("n"), F.col("spelling"))).alias("best"))
-            .select("_key", F.col("best.spelling").alias("bank_name"))
-            .limit(MAX_MANIFEST_ENTRIES)
-            .collect()
+            .select("_key", F.col("best.spelling").alias("bank_name")),
+            "new banks",
         )
         if not new:
             return None
@@ -287,12 +296,9 @@ class VersionStore:
 
 def batches_in_order(export: DataFrame) -> list[str]:
     """Export file names in order of their earliest ``ExportedAt`` (file metadata only)."""
-    rows = (
-        export.groupBy("ExportFile")
-        .agg(F.min("ExportedAt").alias("first"))
-        .orderBy("first", "ExportFile")
-        .limit(MAX_MANIFEST_ENTRIES)
-        .collect()
+    rows = _collect_bounded(
+        export.groupBy("ExportFile").agg(F.min("ExportedAt").alias("first")).orderBy("first", "ExportFile"),
+        "export files",
     )
     return [r["ExportFile"] for r in rows]
 
