@@ -269,6 +269,11 @@ def bank_net_flow(spark: SparkSession, folder: str) -> DataFrame:
     return ms.bank_net_flow(_star(spark, folder))
 
 
+def bank_pair_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful count and value per (sending bank, receiving bank) pair."""
+    return ms.bank_pair_matrix(_star(spark, folder))
+
+
 def top_purpose_value(spark: SparkSession, folder: str) -> DataFrame:
     return ms.top_purpose_value(_star(spark, folder), by=["year"])
 

@@ -401,6 +401,35 @@ def bank_net_flow(star: Star) -> DataFrame:
     return bank_flows(star).select("bank_name", "net_flow")
 
 
+def bank_pair_matrix(star: Star) -> DataFrame:
+    """Successful count and value per (sending bank, receiving bank) pair.
+
+    The cross-tabulation behind the bank-flow page.  Pairs are aggregated on the
+    two bank ids first (partial aggregation absorbs a hot pair before the
+    shuffle) and only then named; a missing side keeps a NULL name.
+    """
+    pairs = (
+        star.fact.where(_ok())
+        .groupBy("sent_bank_id", "received_bank_id")
+        .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("_v"))
+    )
+    names = checked_broadcast(star.dim_bank)
+    sent = names.select(F.col("bank_id").alias("sent_bank_id"), F.col("bank_name").alias("sending_bank"))
+    received = names.select(
+        F.col("bank_id").alias("received_bank_id"), F.col("bank_name").alias("receiving_bank")
+    )
+    return (
+        pairs.join(sent, "sent_bank_id", "left")
+        .join(received, "received_bank_id", "left")
+        .select(
+            "sending_bank",
+            "receiving_bank",
+            "txn_count",
+            F.col("_v").cast("double").alias("total_transaction_value"),
+        )
+    )
+
+
 def top_purpose_value(star: Star, by: Sequence[str] = ("year",)) -> DataFrame:
     """Successful value of the leading purpose per group; tied leaders are added.
 

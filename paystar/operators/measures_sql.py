@@ -77,6 +77,14 @@ BANK_NET_FLOW = f"{_FLOWS} SELECT bank_name, net_flow FROM flows"
 FLOW_BY_BANK = f"{_FLOWS} SELECT * FROM flows"
 
 
+# Successful count and value per (sending bank, receiving bank) pair.
+BANK_PAIR_MATRIX = f"""{_W}
+SELECT s.bank_name AS sending_bank, r.bank_name AS receiving_bank, count(*) AS txn_count,
+ sum(amount)::DOUBLE AS total_transaction_value
+ FROM fact f LEFT JOIN dim_bank s ON f.sent_bank_id = s.bank_id LEFT JOIN dim_bank r ON f.received_bank_id = r.bank_id
+ WHERE {_OK} GROUP BY f.sent_bank_id, f.received_bank_id, s.bank_name, r.bank_name"""
+
+
 def _member_rank(col: str, rank: str) -> str:
     return f"""{_W}, t AS (SELECT {col}, coalesce(sum(amount) FILTER (WHERE {_OK}), 0)::DOUBLE AS total_transaction_value
  FROM fact GROUP BY 1)
