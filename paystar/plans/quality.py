@@ -16,8 +16,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystar.functions.dates import date_to_id
+from paystar.functions.dates import date_to_id, parse_export_date
 from paystar.functions.money import cents
+from paystar.functions.text import clean_text
 from paystar.operators.joins import checked_broadcast
 from paystar.plans.star import Star, domain_spellings, load_star, quarantine_rows_of
 from paystar.sources.tables import Inputs, read_table
@@ -111,6 +112,27 @@ def category_balance_of(fact: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     )
 
 
+def late_arrival_profile_of(export: DataFrame) -> DataFrame:
+    """Delivered rows per export delay: days from the transaction date to its export.
+
+    ``delay_days`` is the export day (``ExportedAt`` in the session time zone)
+    minus the transaction day; it is NULL when either is missing or the date is
+    not a real date.  Every delivered row counts, copies included, and
+    ``transaction_count`` counts the distinct cleaned ids among them, so a long
+    tail shows how far back corrections reach.  Rows are first grouped by
+    (delay, id), which spreads a delay shared by most rows over many tasks.
+    """
+    delays = export.select(
+        F.datediff(F.to_date("ExportedAt"), parse_export_date(clean_text("TransactionDate"))).alias("delay_days"),
+        clean_text("TransactionID").alias("_id"),
+    )
+    per_id = delays.groupBy("delay_days", "_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_id.groupBy("delay_days").agg(
+        F.sum("_n").cast("bigint").alias("row_count"),
+        F.count("_id").cast("bigint").alias("transaction_count"),
+    )
+
+
 def duplicate_keys_of(export: DataFrame) -> DataFrame:
     """Transaction ids (exact, untrimmed) on two or more rows; a NULL id is reported on any row."""
     return (
@@ -282,6 +304,10 @@ def category_balance(spark: SparkSession, folder: str) -> DataFrame:
     return category_balance_of(load_star(spark, folder).fact)
 
 
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return late_arrival_profile_of(read_table(spark, folder, "payment_export"))
+
+
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_keys_of(read_table(spark, folder, "payment_export"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paystar.plans.star_sql import QUARANTINED_ROWS, STAR_CTES
+from paystar.plans.star_sql import EXPORT_DATE, QUARANTINED_ROWS, STAR_CTES, clean
 
 _W = f"WITH {STAR_CTES}"
 
@@ -40,6 +40,12 @@ SELECT column_name, value, n::DOUBLE / sum(n) OVER (PARTITION BY column_name) AS
 DUPLICATE_KEYS = """SELECT TransactionID AS transaction_id, count(*) AS count FROM payment_export
 GROUP BY 1 HAVING count(*) >= 2 OR TransactionID IS NULL"""
 
+# Delivered rows and distinct ids per export delay in days.
+LATE_ARRIVAL_PROFILE = f"""WITH d AS (
+ SELECT datediff('day', {EXPORT_DATE}, CAST(ExportedAt AS DATE)) AS delay_days, {clean('TransactionID')} AS id
+ FROM payment_export)
+SELECT delay_days, count(*) AS row_count, count(DISTINCT id) AS transaction_count FROM d GROUP BY 1"""
+
 ORPHAN_KEYS = f"""{_W}
 SELECT 'date' AS relationship, date_id AS key, count(*) AS count FROM fact
  WHERE date_id NOT IN (SELECT date_id FROM calendar_days) GROUP BY 2

@@ -32,7 +32,7 @@ _VERSION_ORDER = "ExportedAt DESC, " + ", ".join(
     f"{c.strip()} DESC NULLS LAST" for c in _RAW.split(",")
 )
 
-_DATE = (
+EXPORT_DATE = (
     "CASE WHEN regexp_full_match({d}, '\\d{{4}}-\\d{{2}}-\\d{{2}}( 00:00:00)?') "
     "THEN try_strptime(left({d}, 10), '%Y-%m-%d')::DATE "
     "WHEN regexp_full_match({d}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') "
@@ -49,7 +49,7 @@ ranked AS (
 ),
 conformed AS (
   SELECT _id AS transaction_id,
-         {_DATE} AS txn_date,
+         {EXPORT_DATE} AS txn_date,
          {clean('TransactionTime')} AS txn_time,
          CAST(Amount AS DECIMAL(18,2)) AS amount,
          CAST(RemainingBalance AS DECIMAL(18,2)) AS remaining_balance,
