@@ -50,3 +50,24 @@ def month_name(d: Column) -> Column:
 def day_name(d: Column) -> Column:
     """Three-letter English day name, such as ``Mon``."""
     return F.date_format(d, "EEE")
+
+
+# Clock times as exported: 24-hour ``HH:mm:ss`` or 12-hour ``h:mm AM``/``h:mm PM``.
+CLOCK_24H = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_12H = r"^(1[0-2]|0?[1-9]):[0-5][0-9] ([AP]M)$"
+
+
+def hour_of_day(text: Column) -> Column:
+    """Hour 0-23 of a cleaned clock time in either exported spelling; NULL otherwise.
+
+    In the 12-hour spelling 12 AM is hour 0 and 12 PM is hour 12.
+    """
+    t = F.upper(text)
+    hour12 = F.regexp_extract(t, CLOCK_12H, 1).cast("int") % 12 + F.when(
+        F.regexp_extract(t, CLOCK_12H, 2) == "PM", 12
+    ).otherwise(0)
+    return (
+        F.when(t.rlike(CLOCK_24H), F.substring(t, 1, 2).cast("int"))
+        .when(t.rlike(CLOCK_12H), hour12)
+        .cast("int")
+    )

@@ -98,6 +98,11 @@ def spend_by_purpose(spark: SparkSession, folder: str) -> DataFrame:
     return an.spend_by_purpose(_star(spark, folder))
 
 
+def payments_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful count and value per hour of day."""
+    return an.payments_by_hour(_star(spark, folder))
+
+
 def spend_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return an.spend_by_type(_star(spark, folder))
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.functions.dates import id_month, id_to_date, id_year, is_weekend
+from paystar.functions.dates import hour_of_day, id_month, id_to_date, id_year, is_weekend
 from paystar.functions.money import (
     cents,
     mean_round,
@@ -162,6 +162,21 @@ def device_method_usage(star: Star) -> DataFrame:
     )
 
 
+def payments_by_hour(star: Star) -> DataFrame:
+    """Successful count and value per hour of day (NULL hour: an unreadable time).
+
+    Times arrive in a 24-hour and a 12-hour spelling; both are read into one hour.
+    """
+    return (
+        star.fact.where(is_ok())
+        .groupBy(hour_of_day(F.col("txn_time")).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("txn_count"),
+            F.sum("amount").cast("double").alias("total_transaction_value"),
+        )
+    )
+
+
 def day_type(date_id: Column) -> Column:
     """'Weekend' for Saturday and Sunday, else 'Weekday'."""
     return F.when(is_weekend(id_to_date(date_id)) == 1, "Weekend").otherwise("Weekday")

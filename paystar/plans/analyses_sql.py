@@ -107,3 +107,11 @@ DEVICE_SPLIT = _share("device_type")
 METHOD_SUCCESS_RATE = f"""{_W} SELECT payment_method, count(*) AS total_txns,
  {pct_sql("count(*) FILTER (WHERE status = 'Success')", 'count(*)')} AS success_rate_pct
 FROM fact GROUP BY 1 ORDER BY 3 DESC"""
+
+# Successful count and value per hour of day, reading both clock spellings.
+_HOUR = """CASE WHEN regexp_full_match(upper(txn_time), '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+ THEN CAST(left(txn_time, 2) AS INTEGER)
+ WHEN regexp_full_match(upper(txn_time), '(1[0-2]|0?[1-9]):[0-5][0-9] [AP]M')
+ THEN CAST(split_part(txn_time, ':', 1) AS INTEGER) % 12 + CASE WHEN upper(txn_time) LIKE '%PM' THEN 12 ELSE 0 END END"""
+PAYMENTS_BY_HOUR = f"""{_W} SELECT {_HOUR} AS hour, count(*) AS txn_count, sum(amount)::DOUBLE AS total_transaction_value
+ FROM fact WHERE {_OK} GROUP BY 1"""
