@@ -81,3 +81,16 @@ def test_reads_delivered_workbooks(spark, data_dir):
     rows = read_workbooks_of(files)
     assert rows.count() > 0
     assert rows.where("TransactionID IS NULL").count() == 0
+
+
+def test_all_sources_rows_are_either_fact_or_quarantined(spark, data_dir):
+    from paystar import jobs
+    from paystar.plans.star import REASONS
+
+    folder = f"{data_dir}/sf0.001"
+    distinct_rows = jobs._all_sources(spark, folder).export.dropDuplicates().count()
+    fact = jobs.build_fact_all_sources(spark, folder)
+    quarantined = jobs.quarantine_rows_all_sources(spark, folder)
+    assert fact.count() + quarantined.count() == distinct_rows
+    assert {r["reason"] for r in quarantined.select("reason").distinct().collect()} <= set(REASONS)
+    assert fact.select("transaction_id").distinct().count() == fact.count()
