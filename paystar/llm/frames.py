@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,3 +50,42 @@ def running_totals(df: DataFrame, group: str, key: Column, ties: Sequence[str],
     return within.join(starts, same, "left").withColumn("before", F.col("_inside") + F.col("_start")).drop(
         "_key", "_range", "_value", "_inside", "_group", "_slice", "_start"
     )
+
+
+def crc_fold(key: str, folds: int) -> Column:
+    """A row's fold from 0 on, by the CRC-32 of its key as text."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """About ``most`` rows at the most, drawn by a hash of their key; reruns draw the same ones."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 32)) < int(share * (1 << 32)))
+
+
+def scored_rows(docs: DataFrame, judge: Callable[[pa.Array], dict[str, np.ndarray]], made: str) -> DataFrame:
+    """``doc_id`` of every row and the columns ``made`` that ``judge`` finds for its text."""
+    names = [part.split()[0] for part in made.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = judge(batch["text"])
+            yield pa.record_batch([batch["doc_id"], *(pa.array(found[c]) for c in names)], names=["doc_id", *names])
+
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {made}")
+
+
+def kept_rows(docs: DataFrame, good: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text is good, with all their columns as they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(good(batch["text"]), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def row_key() -> Column:
+    """Tells a document apart from all others but exact copies with the same id; rows without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))

@@ -13,10 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystar.llm.frames import running_totals, settled, table
+from paystar.llm.frames import row_key, running_totals, settled, table
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: The places where a word follows white space.
+WORD_BEGINS = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 #: Weights of the sources in code-point order, repeating; nulls come last.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 #: The mix has this many times the words of the corpus.
@@ -73,7 +75,7 @@ def mix_sources(
     order = F.xxhash64("doc_id", "size")
     ahead = running_totals(sized, "source", order, ["doc_id", "size"], F.col("size"), sized.count())
     budget = F.floor("target")
-    epochs = F.coalesce(F.floor(budget / F.col("source_size")), F.lit(0))
+    epochs = F.coalesce(F.floor(F.try_divide(budget, F.col("source_size"))), F.lit(0))
     rest = budget - epochs * F.col("source_size") - F.col("before")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
     of = targets.withColumnRenamed("source", "_source")
@@ -82,6 +84,30 @@ def mix_sources(
     )
 
 
+def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
+    """The documents of the mix, with all their columns: as often as the mix takes them.
+
+    ``settings`` are those of :func:`mix_sources`.  Documents that the mix doesn't take, among them those
+    without words, are left out.  Where a source's budget ends inside a document, its last copy has only
+    the words up to there; a column ``n_chars``, if there is one, follows.
+    """
+    keyed = docs.withColumn("_row_key", F.struct(row_key(), "source"))
+    mixed = mix_sources(keyed.select(F.col("_row_key").alias("doc_id"), "text", "source"), **settings)
+    # equal rows are interchangeable, so what they take together is dealt out again
+    words = mixed.where("taken > 0").groupBy(F.col("doc_id").alias("_row_key")).agg(F.sum("taken").alias("_words"), F.first("size").alias("_size"))
+    taken = keyed.join(words, "_row_key").dropDuplicates(["_row_key"])
+    copies = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_words") / F.col("_size")))))
+    left = F.col("_words") - (F.col("_copy") - 1) * F.col("_size")
+    pieces = F.split("text", WORD_BEGINS)  # each word with the white space after it
+    ahead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
+    cut = F.array_join(F.slice(pieces, F.lit(1), (left + ahead).cast("int")), "")
+    changed = {"text": F.when(left < F.col("_size"), cut).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        length = F.length(changed["text"]).cast(dict(docs.dtypes)["n_chars"])
+        changed["n_chars"] = F.when(left < F.col("_size"), length).otherwise(F.col("n_chars"))
+    return copies.withColumns(changed).select(*(f"`{c}`" for c in docs.columns))
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document."""
     mixed = mix_sources(table(spark, folder, "documents"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.llm.components import components, smallest_reachable
-from paystar.llm.frames import settled, table
+from paystar.llm.frames import row_key, settled, table
 from paystar.llm.text_arrays import utf8
 from paystar.llm.tiles import meetings, pack
 
@@ -124,3 +124,13 @@ def simhash_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MOST_BITS) -> DataFrame:
+    """The rows, with all their columns, without near-duplicates: one row of each group stays.
+
+    It is the one with the smallest ``doc_id``; rows without an id come last.
+    """
+    found = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), words, radius)
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("_row_key")).distinct()
+    return docs.withColumn("_row_key", row_key()).join(first, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")

@@ -1,9 +1,9 @@
-"""Whole texts as flat byte arrays, so that counting words and n-grams is array work.
+"""Whole texts as flat arrays of characters, so that counting words and n-grams is array work.
 
-A batch of texts is cut into chunks of a few megabytes; in a chunk the UTF-8 bytes of all
-texts stand in one array with a line feed after each text.  Words are runs of bytes other
-than ASCII white space (space and ``\\t \\n \\v \\f \\r``), which never occur inside a
-multi-byte character.  A text is never split over chunks, so its counts are complete.
+A batch of texts is cut into chunks of about a million characters; in a chunk the code points of all
+texts stand in one array with a line feed after each text.  Words are runs of characters other than
+ASCII white space (space and ``\\t \\n \\v \\f \\r``).  A text is never split over chunks, so its
+counts are complete.
 """
 
 from __future__ import annotations
@@ -14,22 +14,17 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
-
-IS_SPACE = np.zeros(256, bool)
-IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+CHUNK_CHARACTERS = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-
-
 _known_powers: dict[np.uint64, np.ndarray] = {}
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2 ** 64, kept for the next chunk."""
     if len(_known_powers.get(base, ())) < n:
-        out = np.full(max(n, 2 * CHUNK_BYTES), base, np.uint64)
+        out = np.full(max(n, 2 * CHUNK_CHARACTERS), base, np.uint64)
         out[0] = 1
         _known_powers[base] = np.multiply.accumulate(out)
     return _known_powers[base][:n]
@@ -43,59 +38,58 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class TextChunk:
-    """Some texts of a batch: rows ``first`` up to ``first + n`` and their bytes."""
+    """Some texts of a batch as one array of code points."""
 
-    def __init__(self, texts: list[bytes], first: int = 0):
-        self.first, self.n = first, len(texts)
-        self.bytes = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    def __init__(self, texts: list[str]):
+        self.n = len(texts)
+        self.codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4")
         self.ends = np.cumsum(np.fromiter(map(len, texts), np.int64, self.n) + 1)  # after each text's line feed
         self.starts = np.concatenate([[0], self.ends[:-1]])
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
-        """Sums over each text of one value for each byte."""
-        total = np.concatenate([[0], np.cumsum(values, dtype=np.int64 if values.dtype.kind in "bui" else None)])
-        return total[self.ends] - total[self.starts]
+        """Sums over each text of one whole number or truth value for each character."""
+        return np.add.reduceat(values, self.starts, dtype=np.int64)
+
+    @cached_property
+    def text_of(self) -> np.ndarray:
+        """The text, by its place in the chunk, that holds each character."""
+        return np.repeat(np.arange(self.n), self.ends - self.starts)
+
+    @cached_property
+    def in_word(self) -> np.ndarray:
+        return (self.codes != 0x20) & (self.codes - np.uint32(9) >= 5)  # wraps round below 9
 
     @cached_property
     def _spans(self) -> tuple[np.ndarray, np.ndarray]:
-        edge = np.diff(np.concatenate([[True], IS_SPACE[self.bytes]]).astype(np.int8))
-        return np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
+        edge = np.diff(np.concatenate([[False], self.in_word]).astype(np.int8))
+        return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
     @property
     def word_starts(self) -> np.ndarray:
         return self._spans[0]
 
-    @property
-    def word_ends(self) -> np.ndarray:
-        return self._spans[1]
-
     @cached_property
-    def word_bounds(self) -> np.ndarray:
-        """Words of text i are those from ``word_bounds[i]`` up to ``word_bounds[i + 1]``."""
-        return np.searchsorted(self.word_starts, np.concatenate([[0], self.ends]))
+    def word_text(self) -> np.ndarray:
+        """The text that holds each word."""
+        return self.text_of[self.word_starts]
 
     @cached_property
     def n_words(self) -> np.ndarray:
-        return np.diff(self.word_bounds)
-
-    @cached_property
-    def word_text(self) -> np.ndarray:
-        """The text, by its place in the chunk, that holds each word."""
-        return np.repeat(np.arange(self.n), self.n_words)
+        return np.bincount(self.word_text, minlength=self.n)
 
     @cached_property
     def _prefix(self) -> np.ndarray:
-        terms = (self.bytes.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(self.bytes))
+        terms = (self.codes.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(self.codes))
         return np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes of each span; equal bytes have equal hashes anywhere."""
-        shift = _powers(_BASE_INVERSE, len(self.bytes) + 1)
+        """A 64-bit hash of the characters of each span; equal spans have equal hashes anywhere."""
+        shift = _powers(_BASE_INVERSE, len(self.codes) + 1)
         return mix((self._prefix[ends] - self._prefix[starts]) * shift[starts])
 
     @cached_property
     def word_hashes(self) -> np.ndarray:
-        return self.span_hashes(self.word_starts, self.word_ends)
+        return self.span_hashes(*self._spans)
 
 
 def utf8(column: pa.Array) -> list[bytes]:
@@ -103,14 +97,18 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[TextChunk]:
-    """Cut a string column into chunks of about ``limit`` bytes; a longer text is a chunk of its own."""
-    texts = utf8(column)
+def cut(texts: list[str], limit: int = CHUNK_CHARACTERS) -> Iterator[TextChunk]:
+    """Cut texts into chunks of about ``limit`` characters; a longer text is a chunk of its own."""
     first = size = 0
     for i, text in enumerate(texts):
         if size and size + len(text) > limit:
-            yield TextChunk(texts[first:i], first)
+            yield TextChunk(texts[first:i])
             first, size = i, 0
         size += len(text) + 1
     if size:
-        yield TextChunk(texts[first:], first)
+        yield TextChunk(texts[first:])
+
+
+def decoded(column: pa.Array) -> list[str]:
+    """The texts of a string column; a null counts as an empty text, invalid bytes as U+FFFD."""
+    return [x.decode("utf-8", "replace") for x in utf8(column)]
