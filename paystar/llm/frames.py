@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from paystar.session import ensure_checkpoint_dir
 ROWS_PER_RANGE = 50_000
 #: Ranges of the key space at the least, so that a small input is spread as well.
 LEAST_RANGES = 64
+#: Text that a Python task looks at in one go.
+PORTION_BYTES = 2 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,12 +66,25 @@ def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 32)) < int(share * (1 << 32)))
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``PORTION_BYTES`` of text, or one longer text.
+
+    A batch has a fixed number of rows, whatever their length; a task's memory shouldn't follow it.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // PORTION_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+        for first, end in zip(edges, edges[1:]):
+            yield batch.slice(first, end - first)
+
+
 def scored_rows(docs: DataFrame, judge: Callable[[pa.Array], dict[str, np.ndarray]], made: str) -> DataFrame:
     """``doc_id`` of every row and the columns ``made`` that ``judge`` finds for its text."""
     names = [part.split()[0] for part in made.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found = judge(batch["text"])
             yield pa.record_batch([batch["doc_id"], *(pa.array(found[c]) for c in names)], names=["doc_id", *names])
 
@@ -80,7 +96,7 @@ def kept_rows(docs: DataFrame, good: Callable[[pa.Array], np.ndarray]) -> DataFr
     """The rows whose text is good, with all their columns as they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             yield batch.filter(pa.array(good(batch["text"]), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

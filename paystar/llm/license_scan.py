@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystar.llm.frames import portions
 from paystar.llm.text_arrays import decoded
 
 #: Spellings that count as equal in licence texts.
@@ -77,7 +78,7 @@ def add_digests(texts: DataFrame, key: str) -> DataFrame:
     """``key`` and ``digest`` of every row's canonical text; null if no word is left."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             forms = map(canonical, decoded(batch["text"]))
             digests = [blake2b(f.encode("utf-8", "replace"), digest_size=16).hexdigest() if f else None for f in forms]
             yield pa.record_batch([batch[key], pa.array(digests, pa.string())], names=[key, "digest"])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.llm.components import components, smallest_reachable
-from paystar.llm.frames import row_key, settled, table
+from paystar.llm.frames import portions, row_key, settled, table
 from paystar.llm.text_arrays import utf8
 from paystar.llm.tiles import meetings, pack
 
@@ -55,7 +55,7 @@ def add_fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (a long) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             prints = np.fromiter((fingerprint(t, words) for t in utf8(batch["text"])), np.uint64, len(batch))
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)})
 

@@ -1,6 +1,6 @@
 """Whole texts as flat arrays of characters, so that counting words and n-grams is array work.
 
-A batch of texts is cut into chunks of about a million characters; in a chunk the code points of all
+A batch of texts is cut into chunks of about half a million characters; in a chunk the code points of all
 texts stand in one array with a line feed after each text.  Words are runs of characters other than
 ASCII white space (space and ``\\t \\n \\v \\f \\r``).  A text is never split over chunks, so its
 counts are complete.
@@ -14,7 +14,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-CHUNK_CHARACTERS = 1 << 20
+CHUNK_CHARACTERS = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

@@ -22,12 +22,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm.frames import table
+from paystar.llm.frames import portions, table
 
 #: Words whose encodings a task keeps for its next texts, and pair checks that it keeps.
-KEPT_WORDS, KEPT_PAIRS = 400_000, 1_000_000
-#: Bytes of text whose distinct words are encoded by one walk.
-WALK_BYTES = 8 << 20
+KEPT_WORDS, KEPT_PAIRS = 200_000, 500_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -175,17 +173,10 @@ def _tokenizer(definition: str) -> WordBpe:
 
 def _encode(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     tokenizer = _tokenizer(definition)
-    for batch in batches:
-        texts = [t or "" for t in batch["text"].to_pylist()]
-        first = size = 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size >= WALK_BYTES or i == len(texts) - 1:
-                ids, decoded = zip(*tokenizer.encode(texts[first : i + 1]))
-                columns = [batch["doc_id"][first : i + 1], pa.array(ids, pa.large_binary()), pa.array(decoded, pa.large_string())]
-                columns[1:] = [c.cast(k) for c, k in zip(columns[1:], (pa.binary(), pa.string()))]
-                yield pa.record_batch(columns, names=["doc_id", "token_ids", "decoded"])
-                first, size = i + 1, 0
+    for batch in portions(batches):
+        ids, decoded = zip(*tokenizer.encode(t or "" for t in batch["text"].to_pylist())) if len(batch) else ((), ())
+        columns = [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
+        yield pa.record_batch(columns, names=["doc_id", "token_ids", "decoded"])
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
