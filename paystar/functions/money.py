@@ -16,9 +16,9 @@ WIDE = "decimal(38,0)"
 
 
 def to_money(col: Column | str) -> Column:
-    """Round a double amount to cents, halves away from zero."""
+    """Round a double amount to cents, halves away from zero; NULL if it doesn't fit."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast(MONEY)
+    return c.try_cast(MONEY)
 
 
 def cents(col: Column | str) -> Column:

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension side with at most this many rows is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# A dimension side of at most this many bytes is broadcast to every task.
+BROADCAST_MAX_BYTES = 16 << 20
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast only after checking its row count.
+def checked_broadcast(small: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``small`` for broadcast only after measuring its size.
 
-    The side should be persisted or cheap to compute, since counting runs it.
-    Beyond the limit the DataFrame is returned unchanged, so the join falls back
-    to a shuffle join (with adaptive skew handling).
+    The side should be stored or cheap to compute, since measuring runs it.  Beyond the
+    limit the DataFrame is returned unchanged, so the join falls back to a shuffle join
+    (with adaptive skew handling).
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in small.dtypes if kind == "string"]
+    width = sum(texts, F.lit(16 * len(small.columns)))
+    size = small.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(small) if size <= max_bytes else small

@@ -95,11 +95,16 @@ class Derived:
 def with_filter(
     measure: Measure, column: str, predicate: Callable[[], Column], name: str | None = None
 ) -> Measure:
-    """The measure restricted by a condition on ``column`` that replaces any slice on it."""
+    """The measure restricted by a condition on ``column`` that replaces any slice on it.
+
+    If the measure has a condition of its own on that column, the measure's own one holds.
+    """
     inner = measure.condition
+    if column in measure.replaces:
+        predicate = inner
 
     def both() -> Column:
-        return predicate() if inner is None else inner() & predicate()
+        return predicate() if inner in (None, predicate) else inner() & predicate()
 
     return Measure(
         name or f"{measure.name}_{column}",
@@ -243,7 +248,7 @@ ROLE_KEYS = {"sender": "sent_bank_id", "receiver": "received_bank_id"}
 
 def modelled_fact(star: Star, columns: set[str], role: str = "sender") -> DataFrame:
     """The fact plus the requested date attributes and, if asked, the bank name of ``role``."""
-    df = star.fact
+    df = star.fact if columns & {"bank_name", *ROLE_KEYS.values()} else star.payments
     for name in sorted(columns | {"is_weekend"}):
         if name in _DATE_ATTRIBUTES and name not in df.columns:
             df = df.withColumn(name, _DATE_ATTRIBUTES[name]())
@@ -298,7 +303,8 @@ def evaluate_measures(
     base: dict[str, Measure] = {}
     for m in wanted:
         for b in m.inputs:
-            base.setdefault(b.name, b)
+            if base.setdefault(b.name, b) != b:
+                raise ValueError(f"two different measures are named {b.name}; give one another name")
     needed = set(by) | set(filters)
     fact = modelled_fact(star, needed, role)
     if "bank_name" in by:
@@ -321,7 +327,7 @@ def evaluate_measures(
             *[b.aggregate().alias(b.name) for b in ms]
         )
         if not ctx_by:
-            part = checked_broadcast(part.persist())
+            part = F.broadcast(part)  # one row
         grid = _null_safe_join(grid, part, list(ctx_by))
 
     done: set[str] = set()
@@ -454,7 +460,7 @@ def member_rank(star: Star, column: str, rank_name: str) -> DataFrame:
     Members without successful rows rank with value 0.  The rank is computed over
     the member totals, never over the fact, and spread over range partitions.
     """
-    totals = star.fact.groupBy(column).agg(
+    totals = star.payments.groupBy(column).agg(
         F.coalesce(F.sum(F.when(_ok(), F.col("amount"))), F.lit(0)).cast("double").alias("total_transaction_value")
     )
     return rank_desc(totals, "total_transaction_value", rank_name)

@@ -22,7 +22,7 @@ def _ok():
 
 def daily_calendar(star: Star) -> DataFrame:
     """One row per calendar day with the day's successful value (NULL when none)."""
-    daily = star.fact.where(_ok()).groupBy("date_id").agg(F.sum("amount").alias("day_value"))
+    daily = star.payments.where(_ok()).groupBy("date_id").agg(F.sum("amount").alias("day_value"))
     return star.dim_date.join(daily, "date_id", "left")
 
 

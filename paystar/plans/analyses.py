@@ -27,6 +27,7 @@ from paystar.functions.money import (
 from paystar.operators.joins import checked_broadcast
 from paystar.operators.ranking import column_total
 from paystar.plans.star import Star
+from paystar.session import ensure_checkpoint_dir
 
 SUCCESS = "Success"
 FAILED = "Failed"
@@ -41,7 +42,7 @@ def is_failed() -> Column:
 
 
 def _successful(star: Star) -> DataFrame:
-    return star.fact.where(is_ok())
+    return star.payments.where(is_ok())
 
 
 def _with_share(grouped: DataFrame, count_col: str, out: str) -> DataFrame:
@@ -50,7 +51,7 @@ def _with_share(grouped: DataFrame, count_col: str, out: str) -> DataFrame:
 
 
 def _count_share(star: Star, column: str) -> DataFrame:
-    grouped = star.fact.groupBy(column).agg(F.count(F.lit(1)).alias("txn_count"))
+    grouped = star.payments.groupBy(column).agg(F.count(F.lit(1)).alias("txn_count"))
     return _with_share(grouped, "txn_count", "pct")
 
 
@@ -64,7 +65,7 @@ def currency_mix(star: Star) -> DataFrame:
 
 def purpose_distribution(star: Star) -> DataFrame:
     """Number of transactions of any status per purpose."""
-    return star.fact.groupBy("purpose").agg(F.count(F.lit(1)).alias("txn_count"))
+    return star.payments.groupBy("purpose").agg(F.count(F.lit(1)).alias("txn_count"))
 
 
 def balance_flag_rate(star: Star) -> DataFrame:
@@ -74,7 +75,7 @@ def balance_flag_rate(star: Star) -> DataFrame:
 
 def account_uniqueness(star: Star) -> DataFrame:
     """Rows against distinct customer and merchant accounts (exact counts), one row."""
-    return star.fact.agg(
+    return star.payments.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_distinct("customer_account_number").alias("unique_customers"),
         F.count_distinct("merchant_account_number").alias("unique_merchants"),
@@ -168,7 +169,7 @@ def payments_by_hour(star: Star) -> DataFrame:
     Times arrive in a 24-hour and a 12-hour spelling; both are read into one hour.
     """
     return (
-        star.fact.where(is_ok())
+        star.payments.where(is_ok())
         .groupBy(hour_of_day(F.col("txn_time")).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("txn_count"),
@@ -211,7 +212,7 @@ def spend_by_payment_mode(star: Star) -> DataFrame:
 def top_balance_breaches(star: Star, n: int = 50) -> DataFrame:
     """The ``n`` transactions, any status, whose amount most exceeds the remaining balance."""
     return (
-        star.fact.where(F.col("amount_exceeds_balance") == 1)
+        star.payments.where(F.col("amount_exceeds_balance") == 1)
         .orderBy((F.col("amount") - F.col("remaining_balance")).desc(), F.col("transaction_id"))
         .limit(n)
         .select(
@@ -231,6 +232,7 @@ def zscore_outliers(star: Star, threshold: float = 3.0) -> DataFrame:
     The per-purpose statistics are a small aggregate, broadcast after a size
     check, so the fact is never shuffled or windowed by its few purposes.
     """
+    ensure_checkpoint_dir(star.payments.sparkSession)
     ok = _successful(star).where(F.col("purpose").isNotNull()).withColumn(
         "_x", money_double("amount")
     )
@@ -238,7 +240,7 @@ def zscore_outliers(star: Star, threshold: float = 3.0) -> DataFrame:
         ok.groupBy("purpose")
         .agg(F.avg("_x").alias("_mean"), F.stddev_pop("_x").alias("_sd"))
         .where(F.col("_sd") > 0)
-        .persist()
+        .checkpoint()
     )
     z = (F.col("_x") - F.col("_mean")) / F.col("_sd")
     return (
@@ -290,7 +292,7 @@ def foreign_currency_spend(star: Star, home: str = "INR") -> DataFrame:
 def top_failed_transactions(star: Star, n: int = 20) -> DataFrame:
     """The ``n`` largest failed transactions."""
     return (
-        star.fact.where(is_failed())
+        star.payments.where(is_failed())
         .orderBy(F.desc("amount"), "transaction_id")
         .limit(n)
         .select(
@@ -403,7 +405,7 @@ def device_split(star: Star) -> DataFrame:
 def method_success_rate(star: Star) -> DataFrame:
     """Per payment method: all transactions and the percent that succeeded."""
     return (
-        star.fact.groupBy("payment_method")
+        star.payments.groupBy("payment_method")
         .agg(F.count(F.lit(1)).alias("total_txns"), F.count_if(is_ok()).alias("_ok"))
         .withColumn("success_rate_pct", pct_round(F.col("_ok"), F.col("total_txns")))
         .orderBy(F.desc("success_rate_pct"))

@@ -5,8 +5,7 @@ the month of its transaction day (unreadable days share month 0).  Merging a
 batch never rewrites the whole store:
 
 1. the batch is reduced to its newest version per id (partial aggregation);
-2. stored versions of the same ids are found with a semi join that reads only
-   the id and version columns;
+2. stored versions of the same ids are found with a semi join;
 3. the newer version wins (same total order as a full build), so merging is
    idempotent and order-insensitive: loading a batch twice changes nothing;
 4. only the months touched by the batch (where an old version lived, or where a
@@ -29,7 +28,7 @@ import os
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -294,10 +293,15 @@ class VersionStore:
         return daily
 
 
+def file_name() -> Column:
+    """The export file of a row; rows without one are a batch of their own."""
+    return F.coalesce("ExportFile", F.lit("(no file)"))
+
+
 def batches_in_order(export: DataFrame) -> list[str]:
-    """Export file names in order of their earliest ``ExportedAt`` (file metadata only)."""
+    """Export file names in order of their earliest ``ExportedAt``."""
     rows = _collect_bounded(
-        export.groupBy("ExportFile").agg(F.min("ExportedAt").alias("first")).orderBy("first", "ExportFile"),
+        export.groupBy(file_name().alias("ExportFile")).agg(F.min("ExportedAt").alias("first")).orderBy("first", "ExportFile"),
         "export files",
     )
     return [r["ExportFile"] for r in rows]
@@ -319,6 +323,6 @@ def load_batches(store: VersionStore, export: DataFrame, per_commit: int = 1, st
     for group in group_batches(pending, per_commit):
         if stop_after is not None and done >= stop_after:
             break
-        if store.merge(export.where(F.col("ExportFile").isin(group)), group):
+        if store.merge(export.where(file_name().isin(group)), group):
             done += 1
     return done

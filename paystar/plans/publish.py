@@ -108,11 +108,13 @@ def append_period(
 def dashboard_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild the star and write all sixteen report tables; returns what was written.
 
-    The star is built once and shared by every report.  The result lists each
-    report table with its folder and row count.
+    The star is built and stored once, and every report reads the stored one.  The result
+    lists each report table with its folder and row count.
     """
     target = target or run_folder(spark, "dashboard")
-    star = load_star(spark, folder)
+    stored = run_folder(spark, "published-star")
+    write_star(load_star(spark, folder), stored)
+    star = read_star(spark, stored, register=False)
     written = []
     for name, build in reports.REPORTS.items():
         out = os.path.join(target, name)

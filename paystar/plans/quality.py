@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.functions.dates import date_to_id, parse_export_date
 from paystar.functions.money import cents
 from paystar.functions.text import clean_text
 from paystar.operators.joins import checked_broadcast
-from paystar.plans.star import Star, domain_spellings, load_star, quarantine_rows_of
+from paystar.plans.star import DOMAIN_COLUMNS, Star, load_star, quarantine_rows_of
 from paystar.sources.tables import Inputs, read_table
 
 CATEGORY_COLUMNS = (
@@ -103,12 +103,12 @@ def amount_histogram_of(fact: DataFrame, bins: int = 10) -> DataFrame:
 def category_balance_of(fact: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     """Share of each value of each categorical column beside the even share."""
     counts = _as_strings(fact, columns).groupBy("column_name", "value").count()
-    per_column = Window.partitionBy("column_name")
-    return counts.select(
+    per_column = counts.groupBy("column_name").agg(F.sum("count").alias("_all"), F.count(F.lit(1)).alias("_values"))
+    return counts.join(F.broadcast(per_column), "column_name").select(  # one row for each of a few columns
         "column_name",
         "value",
-        (F.col("count") / F.sum("count").over(per_column)).alias("share"),
-        (F.lit(1.0) / F.count(F.lit(1)).over(per_column)).alias("even_share"),
+        (F.col("count") / F.col("_all")).alias("share"),
+        (F.lit(1.0) / F.col("_values")).alias("even_share"),
     )
 
 
@@ -186,11 +186,8 @@ def calendar_gaps_of(calendar_days: DataFrame) -> DataFrame:
 
 def domain_violations_of(export: DataFrame, value_domains: DataFrame) -> DataFrame:
     """Raw values outside the documented allowed sets, compared exactly; NULLs are not reported."""
-    columns = sorted(c for c in domain_spellings(value_domains) if c in export.columns)
-    if not columns:
-        return export.sparkSession.createDataFrame([], "column_name string, value string, count bigint")
     counts = (
-        _as_strings(export, columns)
+        _as_strings(export, [*DOMAIN_COLUMNS, "Currency"])
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -198,7 +195,8 @@ def domain_violations_of(export: DataFrame, value_domains: DataFrame) -> DataFra
     allowed = checked_broadcast(
         value_domains.select("column_name", F.col("allowed_value").alias("value")).distinct()
     )
-    return counts.join(allowed, ["column_name", "value"], "left_anti")
+    documented = allowed.select("column_name").distinct()
+    return counts.join(documented, "column_name", "left_semi").join(allowed, ["column_name", "value"], "left_anti")
 
 
 def read_calendar_dimension_of(calendar_days: DataFrame) -> DataFrame:
@@ -297,11 +295,11 @@ def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def amount_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return amount_histogram_of(load_star(spark, folder).fact, bins=10)
+    return amount_histogram_of(load_star(spark, folder).payments, bins=10)
 
 
 def category_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return category_balance_of(load_star(spark, folder).fact)
+    return category_balance_of(load_star(spark, folder).payments)
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:

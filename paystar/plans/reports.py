@@ -25,9 +25,8 @@ from paystar.operators.measures import (
     TOTAL_TRANSACTIONS,
     bank_flows,
     evaluate_measures,
-    merchant_rank,
 )
-from paystar.operators.ranking import column_total
+from paystar.operators.ranking import column_total, rank_desc
 from paystar.plans.analyses import age_band, day_type
 from paystar.plans.star import Star
 
@@ -40,7 +39,7 @@ def _ok():
 
 def _ok_value_by(star: Star, *keys) -> DataFrame:
     return (
-        star.fact.where(_ok())
+        star.payments.where(_ok())
         .groupBy(*keys)
         .agg(F.sum("amount").cast("double").alias("total_transaction_value"))
     )
@@ -78,7 +77,7 @@ def overview_monthly(star: Star) -> DataFrame:
 
 def overview_by_type(star: Star) -> DataFrame:
     """Successful value per transaction type and its share of all successful value."""
-    per_type = star.fact.where(_ok()).groupBy("transaction_type").agg(F.sum("amount").alias("_v"))
+    per_type = star.payments.where(_ok()).groupBy("transaction_type").agg(F.sum("amount").alias("_v"))
     total = column_total(per_type, "_v")
     return per_type.select(
         "transaction_type",
@@ -102,13 +101,15 @@ def spending_by_purpose(star: Star) -> DataFrame:
 
 def spending_merchant_table(star: Star) -> DataFrame:
     """Per merchant: successful count, value, average ticket and rank by value."""
-    stats = star.fact.groupBy("merchant_name").agg(
+    stats = star.payments.groupBy("merchant_name").agg(
         F.nullif(F.count_if(_ok()), F.lit(0)).alias("total_transactions"),
         F.sum(F.when(_ok(), F.col("amount"))).cast("double").alias("total_transaction_value"),
     )
-    ranks = merchant_rank(star).select("merchant_name", "merchant_rank")
-    return stats.join(ranks, stats["merchant_name"].eqNullSafe(ranks["merchant_name"])).select(
-        stats["merchant_name"],
+    ranked = rank_desc(
+        stats.withColumn("_value", F.coalesce("total_transaction_value", F.lit(0.0))), "_value", "merchant_rank"
+    )
+    return ranked.select(
+        "merchant_name",
         "total_transactions",
         "total_transaction_value",
         F.try_divide(F.col("total_transaction_value"), F.col("total_transactions").cast("double")).alias(
@@ -121,7 +122,7 @@ def spending_merchant_table(star: Star) -> DataFrame:
 def spending_day_type(star: Star) -> DataFrame:
     """Average successful ticket on weekdays against weekends."""
     return (
-        star.fact.where(_ok())
+        star.payments.where(_ok())
         .groupBy(day_type(F.col("date_id")).alias("day_type"))
         .agg((F.sum("amount").cast("double") / F.count(F.lit(1))).alias("average_ticket_size"))
     )
@@ -130,7 +131,7 @@ def spending_day_type(star: Star) -> DataFrame:
 def spending_age_gender_matrix(star: Star) -> DataFrame:
     """Average successful ticket by age band (rows) and gender (columns)."""
     return (
-        star.fact.where(_ok())
+        star.payments.where(_ok())
         .withColumn("age_group", age_band(F.col("customer_age")))
         .groupBy("age_group")
         .pivot("gender", list(GENDER_COLUMNS))
@@ -155,7 +156,7 @@ def quality_breach_table(star: Star) -> DataFrame:
     """Every transaction whose amount exceeds the balance, largest excess first."""
     excess = F.col("amount") - F.col("remaining_balance")
     return (
-        star.fact.where(F.col("amount_exceeds_balance") == 1)
+        star.payments.where(F.col("amount_exceeds_balance") == 1)
         .orderBy(excess.desc(), "transaction_id")
         .select(
             "transaction_id",
@@ -215,7 +216,7 @@ def flow_quarterly_by_type(star: Star) -> DataFrame:
     """Successful value per year, quarter and transaction type."""
     q = ((F.floor(F.col("date_id") / 100) % 100 - 1) / 3 + 1).cast("int")
     return (
-        star.fact.where(_ok())
+        star.payments.where(_ok())
         .groupBy(F.floor(F.col("date_id") / 10000).cast("int").alias("year"), q.alias("quarter"), "transaction_type")
         .agg(F.sum("amount").cast("double").alias("total_transaction_value"))
     )

@@ -13,18 +13,16 @@ transaction.  The rules, in order:
    non-negative amount and a status.  Everything else is quarantined with the
    first reason that applies.
 
-Scale notes.  The winner per id is a ``max`` over a struct that leads with
-``ExportedAt``; Spark plans it as a partial aggregate before the shuffle, so any
-number of copies of one row, or versions of one id, collapse map-side and no
-single task ever holds a hot key's rows.  The bank dimension is a tiny aggregate;
-it is broadcast only after its row count has been checked.
+Scale notes.  Versions are numbered per id over a few ordering columns, so Spark reads and
+shuffles only the columns that a query uses, and drops all but the newest version of an id in
+each task before the shuffle, however many copies a hot id has.  Bank ids are attached only
+when they are asked for.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +37,7 @@ from paystar.functions.dates import (
 from paystar.functions.money import to_money
 from paystar.functions.text import clean_text, identity_key
 from paystar.operators.joins import checked_broadcast
+from paystar.session import ensure_checkpoint_dir
 from paystar.sources.schemas import EXPORT_COLUMNS, FACT_COLUMNS
 from paystar.sources.tables import Inputs
 
@@ -56,20 +55,55 @@ DOMAIN_COLUMNS = {
     "Gender": "gender",
 }
 
-# A published value list larger than this is not a value list.
-MAX_DOMAIN_VALUES = 10_000
+# The newest version comes first.  After the export time only columns that decide whether a
+# version is valid break ties; which of several otherwise tied versions wins is left open.
+NEWEST_FIRST = ("ExportedAt", "TransactionID", "TransactionDate", "Amount", "Status")
 
 # Quarantine reasons, in the order they are tested.
 REASONS = ("missing_id", "superseded", "bad_date", "bad_amount", "missing_status")
 
 
-@dataclass(frozen=True)
 class Star:
-    """The star schema: the transaction fact and its two dimensions."""
+    """The star schema: the transaction fact and its two dimensions.
 
-    fact: DataFrame
-    dim_bank: DataFrame
-    dim_date: DataFrame
+    ``payments`` are the fact's rows for uses that need no bank ids.
+    """
+
+    def __init__(self, fact: DataFrame, dim_bank: DataFrame, dim_date: DataFrame):
+        self.fact, self.dim_bank, self.dim_date = fact, dim_bank, dim_date
+
+    @property
+    def payments(self) -> DataFrame:
+        return self.fact
+
+
+class RawStar(Star):
+    """A star over the raw export whose parts are planned when they are first used."""
+
+    def __init__(self, inputs: Inputs):
+        self.inputs = inputs
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return valid_versions(self.inputs)
+
+    @cached_property
+    def _banks(self) -> DataFrame:
+        """Few rows that several joins read, so they are computed once and stored."""
+        ensure_checkpoint_dir(self.inputs.export.sparkSession)
+        return build_bank_dimension_from(self.payments, self.inputs.bank_list).checkpoint()
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return attach_bank_ids(self.payments, self._banks).select(*FACT_COLUMNS)
+
+    @cached_property
+    def dim_bank(self) -> DataFrame:
+        return self._banks.select("bank_id", "bank_name")
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return build_calendar_for(self.payments)
 
 
 def version_order() -> Column:
@@ -83,39 +117,27 @@ def version_order() -> Column:
 
 def latest_versions(raw: DataFrame) -> DataFrame:
     """The newest version of every transaction id (raw columns, ids non-null)."""
+    newest = Window.partitionBy("_id").orderBy(*[F.col(c).desc_nulls_last() for c in NEWEST_FIRST])
     return (
-        raw.select(clean_text("TransactionID").alias("_id"), version_order().alias("_v"))
+        raw.withColumn("_id", clean_text("TransactionID"))
         .where(F.col("_id").isNotNull())
-        .groupBy("_id")
-        .agg(F.max("_v").alias("_v"))
-        .select(*[F.col("_v")[c].alias(c) for c in RAW_COLUMNS])
+        .withColumn("_place", F.row_number().over(newest))
+        .where(F.col("_place") == 1)
+        .select(*RAW_COLUMNS)
     )
 
 
-def domain_spellings(value_domains: DataFrame) -> dict[str, dict[str, str]]:
-    """Documented spellings per export column, keyed by their lower-case form.
-
-    The published value list is a fixed, small table; its size is checked before
-    it is brought to the driver.
-    """
-    rows = value_domains.select("column_name", "allowed_value").limit(MAX_DOMAIN_VALUES + 1).collect()
-    if len(rows) > MAX_DOMAIN_VALUES:
-        raise ValueError("value_domains is too large to be a list of allowed values")
-    out: dict[str, dict[str, str]] = {}
-    for r in rows:
-        out.setdefault(r["column_name"], {})[r["allowed_value"].lower()] = r["allowed_value"]
-    return out
+def domain_spellings(value_domains: DataFrame) -> Column:
+    """A map from column name and lower-case value to the documented spelling, looked up inside Spark."""
+    key = F.concat_ws("=", "column_name", F.lower("allowed_value"))
+    listed = value_domains.where("column_name is not null and allowed_value is not null")
+    values = listed.groupBy(key.alias("key")).agg(F.min("allowed_value").alias("value"))
+    return values.agg(F.map_from_entries(F.collect_list(F.struct("key", "value")))).scalar()
 
 
-def _canonical(col: Column, lowered: Column, spellings: dict[str, str]) -> Column:
+def _canonical(col: Column, lowered: Column, column_name: str) -> Column:
     """Replace a value by its documented spelling when they match ignoring case."""
-    if not spellings:
-        return col
-    expr = None
-    for low, spelled in sorted(spellings.items()):
-        cond = lowered == F.lit(low)
-        expr = F.when(cond, F.lit(spelled)) if expr is None else expr.when(cond, F.lit(spelled))
-    return expr.otherwise(col)
+    return F.coalesce(F.try_element_at("_spellings", F.concat(F.lit(f"{column_name}="), lowered)), col)
 
 
 def _reason(txn_date: Column, amount: Column, status: Column) -> Column:
@@ -129,7 +151,7 @@ def _reason(txn_date: Column, amount: Column, status: Column) -> Column:
 def rejection_reason() -> Column:
     """First reason a newest version (raw columns) cannot become a fact row; NULL when valid."""
     return _reason(
-        parse_export_date(clean_text("TransactionDate")), F.col("Amount"), clean_text("Status")
+        parse_export_date(clean_text("TransactionDate")), to_money("Amount"), clean_text("Status")
     )
 
 
@@ -138,7 +160,7 @@ _TEXT_COLUMNS = [c for c in EXPORT_COLUMNS if c not in (
 )]
 
 
-def conform(versions: DataFrame, spellings: dict[str, dict[str, str]]) -> DataFrame:
+def conform(versions: DataFrame, spellings: Column) -> DataFrame:
     """Clean and type the raw columns of each version and work out its validity.
 
     Returns the fact columns (bank names still as text in ``_sent_name`` and
@@ -157,6 +179,7 @@ def conform(versions: DataFrame, spellings: dict[str, dict[str, str]]) -> DataFr
         parse_export_date(F.col("_c_TransactionDate")).alias("_date"),
         to_money("Amount").alias("_amount"),
         to_money("RemainingBalance").alias("_balance"),
+        spellings.alias("_spellings"),
     )
     amount = F.col("_amount")
     balance = F.col("_balance")
@@ -180,9 +203,9 @@ def conform(versions: DataFrame, spellings: dict[str, dict[str, str]]) -> DataFr
     }
     for raw_name, fact_name in DOMAIN_COLUMNS.items():
         cols[fact_name] = _canonical(
-            F.col(f"_c_{raw_name}"), F.col(f"_l_{raw_name}"), spellings.get(raw_name, {})
+            F.col(f"_c_{raw_name}"), F.col(f"_l_{raw_name}"), raw_name
         )
-    reason = _reason(F.col("_date"), F.col("Amount"), F.col("_c_Status"))
+    reason = _reason(F.col("_date"), F.least(amount, F.col("Amount")), F.col("_c_Status"))
     return lowered.select(
         *[c.alias(n) for n, c in cols.items()],
         reason.alias("_reason"),
@@ -283,18 +306,9 @@ def calendar_columns(days: DataFrame) -> DataFrame:
     )
 
 
-def build_star(inputs: Inputs, storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Star:
-    """Build the fact, bank dimension and calendar from one export.
-
-    The valid newest versions feed both the bank dimension and the fact, so they
-    are persisted once instead of being deduplicated twice.  Lost blocks are
-    recomputed from lineage.
-    """
-    valid = valid_versions(inputs).persist(storage)
-    dim_bank = build_bank_dimension_from(valid, inputs.bank_list).persist(storage)
-    fact = attach_bank_ids(valid, dim_bank).select(*FACT_COLUMNS)
-    dim_date = build_calendar_for(fact)
-    return Star(fact=fact, dim_bank=dim_bank.select("bank_id", "bank_name"), dim_date=dim_date)
+def build_star(inputs: Inputs) -> Star:
+    """The star of one export; nothing runs before a result is asked for."""
+    return RawStar(inputs)
 
 
 def load_star(spark: SparkSession, folder: str) -> Star:

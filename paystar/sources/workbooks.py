@@ -205,6 +205,18 @@ def _arrow_schema():
     return pa.schema(fields)
 
 
+# Bits of the whole-number columns, sign included.
+_WHOLE_NUMBERS = {"CustomerAge": 32, "CustomerAccountNumber": 64, "MerchantAccountNumber": 64}
+
+
+def _fitting(row: dict) -> dict:
+    """The row without whole numbers that are out of their column's range."""
+    return {
+        c: None if c in _WHOLE_NUMBERS and v is not None and not -(1 << _WHOLE_NUMBERS[c] - 1) <= v < 1 << _WHOLE_NUMBERS[c] - 1 else v
+        for c, v in row.items()
+    }
+
+
 def _parse_batches(batches):
     """Arrow batches of (path, content) in, Arrow batches of parsed rows out."""
     import pyarrow as pa
@@ -215,11 +227,12 @@ def _parse_batches(batches):
         contents = batch.column("content").to_pylist()
         for path, content in zip(paths, contents):
             try:
-                rows = parse_workbook(path, content)
+                parsed = pa.RecordBatch.from_pylist([*map(_fitting, parse_workbook(path, content))], schema=schema)
             except Exception as exc:  # a corrupt file is reported, never fatal
-                rows = [{"source_path": path, "row_number": 0, "error": f"{type(exc).__name__}: {exc}"}]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                error = {"source_path": path, "row_number": 0, "error": f"{type(exc).__name__}: {exc}"}
+                parsed = pa.RecordBatch.from_pylist([error], schema=schema)
+            if len(parsed):
+                yield parsed
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:

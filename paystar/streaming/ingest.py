@@ -47,7 +47,8 @@ def run_ingest(
     """Run the ingest stream until every available row has been merged, then stop."""
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        store.merge(batch, [f"epoch-{epoch_id}"])
+        # epochs count from 0 in every stream, so the stream's folder tells them apart
+        store.merge(batch, [f"{checkpoint}#epoch-{epoch_id}"])
 
     query = (
         export_stream(spark, source, max_files_per_trigger)
@@ -59,17 +60,20 @@ def run_ingest(
     query.awaitTermination()
 
 
-def _ingest(spark: SparkSession, folder: str, track_daily: bool) -> VersionStore:
+def _ingest(spark: SparkSession, folder: str, root: str | None, track_daily: bool) -> VersionStore:
     inputs = Inputs.load(spark, folder)
-    root = run_folder(spark, "stream-store")
+    root = root or run_folder(spark, "stream-store")
     store = VersionStore(spark, os.path.join(root, "store"), inputs.bank_list, inputs.value_domains, track_daily)
     run_ingest(spark, table_path(folder, "payment_export"), store, os.path.join(root, "stream-checkpoint"))
     return store
 
 
-def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Current transaction fact maintained from the export read as a stream."""
-    return _ingest(spark, folder, track_daily=False).fact().select(
+def stream_export_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current transaction fact maintained from the export read as a stream.
+
+    The store and the stream's progress lie under ``root``; a later call with the same one resumes there.
+    """
+    return _ingest(spark, folder, root, track_daily=False).fact().select(
         "transaction_id",
         "date_id",
         "amount",
@@ -81,8 +85,11 @@ def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Successful count and value per day, kept current from the export read as a stream."""
-    return _ingest(spark, folder, track_daily=True).daily_totals().select(
+def stream_daily_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Successful count and value per day, kept current from the export read as a stream.
+
+    ``root`` is as in :func:`stream_export_ingest`.
+    """
+    return _ingest(spark, folder, root, track_daily=True).daily_totals().select(
         F.col("date_id").cast("int"), F.col("txn_count").cast("bigint"), F.col("total_value").cast("double")
     )
