@@ -287,6 +287,14 @@ def merchant_rank(spark: SparkSession, folder: str) -> DataFrame:
     return ms.merchant_rank(_star(spark, folder))
 
 
+def merchant_ranks_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    return ms.merchant_ranks_by_device(_star(spark, folder))
+
+
+def monthly_city_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return tm.monthly_city_scorecard(_star(spark, folder))
+
+
 def city_rank(spark: SparkSession, folder: str) -> DataFrame:
     return ms.city_rank(_star(spark, folder))
 

@@ -20,3 +20,10 @@ def checked_broadcast(small: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) ->
     width = sum(texts, F.lit(16 * len(small.columns)))
     size = small.agg(F.sum(width)).first()[0] or 0
     return F.broadcast(small) if size <= max_bytes else small
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys``, of which NULLs match each other; each key is kept once."""
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    matches = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(renamed, matches, "left").drop(*[f"_r_{k}" for k in keys])

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.dates import id_month, id_to_date, id_year, is_weekend
-from paystar.operators.joins import checked_broadcast
+from paystar.operators.joins import checked_broadcast, null_safe_join
 from paystar.operators.ranking import rank_desc
 from paystar.plans.star import Star
 
@@ -269,17 +269,12 @@ def _slice(df: DataFrame, filters: Mapping[str, Sequence]) -> DataFrame:
     return df
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    if not keys:
-        return left.withColumn("_one", F.lit(1)).join(
-            right.withColumn("_one", F.lit(1)), "_one", "left"
-        ).drop("_one")
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
+def _beside(groups: DataFrame, part: DataFrame, keys: list[str]) -> DataFrame:
+    """``groups`` with the columns of ``part``, which has one row per ``keys`` (one row if there are none)."""
+    if keys:
+        return null_safe_join(groups, part, keys)
+    one = F.lit(1)
+    return groups.withColumn("_one", one).join(part.withColumn("_one", one), "_one", "left").drop("_one")
 
 
 def evaluate_measures(
@@ -328,7 +323,7 @@ def evaluate_measures(
         )
         if not ctx_by:
             part = F.broadcast(part)  # one row
-        grid = _null_safe_join(grid, part, list(ctx_by))
+        grid = _beside(grid, part, list(ctx_by))
 
     done: set[str] = set()
     for m in wanted:
@@ -466,6 +461,21 @@ def member_rank(star: Star, column: str, rank_name: str) -> DataFrame:
     return rank_desc(totals, "total_transaction_value", rank_name)
 
 
+def merchant_ranks_by_device(star: Star) -> DataFrame:
+    """Successful value per device type and merchant, with the merchant's rank on the device and over all devices."""
+    paid = star.payments.where(_ok())
+    pairs = paid.groupBy("device_type", "merchant_name").agg(F.sum("amount").alias("_value"))
+    merchants = pairs.groupBy("merchant_name").agg(F.sum("_value").alias("_all"))
+    overall = rank_desc(merchants, "_all", "overall_rank").drop("_all")
+    return null_safe_join(rank_desc(pairs, "_value", "device_rank", ["device_type"]), overall, ["merchant_name"]).select(
+        "device_type",
+        "merchant_name",
+        F.col("_value").cast("double").alias("total_transaction_value"),
+        "device_rank",
+        "overall_rank",
+    )
+
+
 def merchant_rank(star: Star) -> DataFrame:
     return member_rank(star, "merchant_name", "merchant_rank")
 

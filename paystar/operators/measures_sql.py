@@ -164,3 +164,36 @@ SELECT CAST(year(txn_date) AS INTEGER) AS year, purpose,
  (count(*) FILTER (WHERE {_OK}))::DOUBLE / count(*) AS success_rate,
  (count(*) FILTER (WHERE {_FAILED}))::DOUBLE / count(*) AS failure_rate
 FROM m GROUP BY 1, 2"""
+
+MERCHANT_RANKS_BY_DEVICE = f"""{_W}, p AS (SELECT device_type, merchant_name, sum(amount) AS v,
+ sum(sum(amount)) OVER (PARTITION BY merchant_name) AS w FROM fact WHERE {_OK} GROUP BY 1, 2),
+o AS (SELECT merchant_name, rank() OVER (ORDER BY any_value(w) DESC) AS r FROM p GROUP BY merchant_name)
+SELECT device_type, p.merchant_name, v::DOUBLE AS total_transaction_value,
+ rank() OVER (PARTITION BY device_type ORDER BY v DESC) AS device_rank, r AS overall_rank
+FROM p JOIN o ON p.merchant_name IS NOT DISTINCT FROM o.merchant_name"""
+
+# Every city beside every calendar month, each measure straight from its definition.
+MONTHLY_CITY_SCORECARD = f"""{_W}, ok AS (SELECT city, txn_date AS d, purpose, amount FROM fact WHERE {_OK}),
+months AS (SELECT year, month, min(full_date) AS m, max(full_date) AS e FROM dim_date GROUP BY 1, 2),
+totals AS (SELECT city, date_trunc('month', d) AS m, sum(amount) AS v FROM ok GROUP BY 1, 2),
+grid AS (SELECT months.*, city FROM months, (SELECT DISTINCT city FROM fact)),
+leaders AS (SELECT city, m, sum(v) AS top FROM (
+  SELECT city, date_trunc('month', d) AS m, purpose, sum(amount) AS v FROM ok GROUP BY 1, 2, 3
+  QUALIFY rank() OVER (PARTITION BY city, m ORDER BY v DESC) = 1) GROUP BY 1, 2),
+weeks AS (SELECT city, e, avg(v) AS average FROM (SELECT city, d, sum(amount)::DOUBLE AS v FROM ok GROUP BY 1, 2)
+  JOIN months ON d BETWEEN e - 6 AND e GROUP BY 1, 2),
+quarters AS (SELECT g.city, g.m, sum(t.v) AS v FROM grid g JOIN totals t ON t.city IS NOT DISTINCT FROM g.city
+  AND t.m BETWEEN date_trunc('quarter', g.m) AND g.m GROUP BY 1, 2),
+x AS (SELECT g.year, g.month, g.city, t.v, p.v AS prev, y.v AS prior, q.v AS quarter, average, top FROM grid g
+ LEFT JOIN totals t ON t.city IS NOT DISTINCT FROM g.city AND t.m = g.m
+ LEFT JOIN totals p ON p.city IS NOT DISTINCT FROM g.city AND p.m = g.m - INTERVAL 1 MONTH
+ LEFT JOIN totals y ON y.city IS NOT DISTINCT FROM g.city AND y.m = g.m - INTERVAL 1 YEAR
+ LEFT JOIN quarters q ON q.city IS NOT DISTINCT FROM g.city AND q.m = g.m
+ LEFT JOIN weeks w ON w.city IS NOT DISTINCT FROM g.city AND w.e = g.e
+ LEFT JOIN leaders l ON l.city IS NOT DISTINCT FROM g.city AND l.m = g.m)
+SELECT year, month, city, v::DOUBLE AS total_transaction_value, prev::DOUBLE AS previous_month_value,
+ (coalesce(v, 0) - prev)::DOUBLE / nullif(prev, 0)::DOUBLE AS mom_growth,
+ (coalesce(v, 0) - prior)::DOUBLE / nullif(prior, 0)::DOUBLE AS yoy_growth,
+ quarter::DOUBLE AS qtd_value, average AS moving_average_7d, top::DOUBLE AS top_purpose_value,
+ rank() OVER (PARTITION BY year, month ORDER BY coalesce(v, 0) DESC) AS city_rank
+FROM x QUALIFY coalesce(v, prev, (coalesce(v, 0) - prior) / nullif(prior, 0), quarter, average, top) IS NOT NULL"""

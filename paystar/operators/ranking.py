@@ -12,39 +12,41 @@ per partition is ever brought together.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.operators.joins import checked_broadcast
+from paystar.operators.joins import checked_broadcast, null_safe_join
 from paystar.session import ensure_checkpoint_dir
 
 
-def rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
-    """``df`` with ``out``: the SQL ``RANK()`` of ``value``, highest first, NULLs last."""
+def rank_desc(df: DataFrame, value: str, out: str, within: Sequence[str] = ()) -> DataFrame:
+    """``df`` with ``out``: the SQL ``RANK()`` of ``value`` among rows alike in ``within``, highest first, NULLs last."""
     ensure_checkpoint_dir(df.sparkSession)
     order = F.col(value).desc_nulls_last()
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(*within, value).agg(F.count(F.lit(1)).alias("_n"))
     placed = (
-        counts.repartitionByRange(order)
+        counts.repartitionByRange(*within, order)
         .withColumn("_p", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    # One row per range partition: the rows of all partitions before it.
-    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range partition and group: the group's rows of all partitions before it.
+    before = Window.partitionBy(*within).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        placed.groupBy("_p")
+        placed.groupBy(*within, "_p")
         .agg(F.sum("_n").alias("_pn"))
-        .select("_p", F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_offset"))
+        .select(*within, "_p", F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_offset"))
     )
-    larger = Window.partitionBy("_p").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = placed.join(checked_broadcast(offsets), "_p").select(
-        F.col(value).alias("_value"),
+    larger = Window.partitionBy(*within, "_p").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = null_safe_join(placed, checked_broadcast(offsets), [*within, "_p"]).select(
+        *within,
+        value,
         (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(larger), F.lit(0)))
         .cast("int")
         .alias(out),
     )
-    joined = df.join(ranks, df[value].eqNullSafe(ranks["_value"]))
-    return joined.drop("_value")
+    return null_safe_join(df, ranks, [*within, value])
 
 
 def column_total(df: DataFrame, column: str) -> Column:

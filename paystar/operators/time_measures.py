@@ -5,122 +5,165 @@ previous calendar month, the same month a year earlier and a seven-calendar-day
 moving average.  The fact is aggregated to one row per day first; the daily
 totals are laid onto the calendar (days without transactions stay NULL, so they
 neither add to totals nor lower averages) and every window runs over calendar
-rows, never over the fact.
+rows, never over the fact.  With ``by``, each member of those columns, such as each
+city, has a calendar of its own that begins with its first payment.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.plans.star import Star
+from paystar.functions.dates import id_month, id_to_date, id_year
+from paystar.operators.joins import null_safe_join
+from paystar.operators.ranking import rank_desc
+from paystar.plans.star import Star, calendar_columns
 
 
 def _ok():
     return F.col("status") == F.lit("Success")
 
 
-def daily_calendar(star: Star) -> DataFrame:
-    """One row per calendar day with the day's successful value (NULL when none)."""
-    daily = star.payments.where(_ok()).groupBy("date_id").agg(F.sum("amount").alias("day_value"))
-    return star.dim_date.join(daily, "date_id", "left")
+def daily_calendar(star: Star, by: Sequence[str] = ()) -> DataFrame:
+    """One row per calendar day (and member of ``by``) with the day's successful value (NULL when none)."""
+    daily = star.payments.where(_ok()).groupBy(*by, "date_id").agg(F.sum("amount").alias("day_value"))
+    if not by:
+        return star.dim_date.join(daily, "date_id", "left")
+    paid = daily.withColumn("full_date", id_to_date(F.col("date_id"))).drop("date_id")
+    last = star.dim_date.select(F.max("full_date")).scalar()
+    quiet = paid.groupBy(*by).agg(F.min("full_date").alias("first")).select(
+        *by, F.lit(None).cast("decimal(28,2)").alias("day_value"), F.explode(F.sequence("first", last)).alias("full_date")
+    )
+    days = paid.unionByName(quiet).groupBy(*by, "full_date").agg(F.max("day_value").alias("day_value"))
+    return calendar_columns(days, *by, "day_value")
 
 
-def monthly_calendar(star: Star) -> DataFrame:
-    """One row per calendar month with its successful value and the values it is compared with.
+def monthly_calendar(star: Star, by: Sequence[str] = ()) -> DataFrame:
+    """One row per calendar month (and member) with its successful value and the values it is compared with.
 
     ``value`` is NULL for a month without successful rows; ``previous_value`` is
     the calendar month before, ``prior_year_value`` the same month a year
     earlier (NULL before the calendar starts).
     """
-    months = daily_calendar(star).groupBy("year", "month").agg(
+    months = daily_calendar(star, by).groupBy(*by, "year", "month").agg(
         F.sum("day_value").alias("value"), F.max("full_date").alias("month_end")
     )
-    order = Window.orderBy("year", "month")
-    return (
-        months.withColumn("previous_value", F.lag("value", 1).over(order))
-        .withColumn("prior_year_value", F.lag("value", 12).over(order))
-        .withColumn("_seq", F.row_number().over(order))
+    order = Window.partitionBy(*by).orderBy("year", "month")
+    return months.withColumn("previous_value", F.lag("value", 1).over(order)).withColumn(
+        "prior_year_value", F.lag("value", 12).over(order)
     )
 
 
-def _growth(current, base):
+def growth(current, base):
+    """Change against ``base`` as a fraction; an empty ``current`` counts as 0."""
     return F.try_divide(
         (F.coalesce(current, F.lit(0)) - base).cast("double"), F.nullif(base, F.lit(0)).cast("double")
     )
 
 
-def mtd_value(star: Star) -> DataFrame:
+def _to_date(star: Star, period: str, name: str, by: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy(*by, "year", period).orderBy("full_date").rowsBetween(Window.unboundedPreceding, 0)
+    days = daily_calendar(star, by).withColumn(name, F.sum("day_value").over(so_far).cast("double"))
+    return days.where(F.col(name).isNotNull()).select(*by, "full_date", name)
+
+
+def mtd_value(star: Star, by: Sequence[str] = ()) -> DataFrame:
     """Successful value from the first of the month to each calendar day."""
-    w = Window.partitionBy("year", "month").orderBy("full_date").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        daily_calendar(star)
-        .withColumn("mtd_value", F.sum("day_value").over(w).cast("double"))
-        .where(F.col("mtd_value").isNotNull())
-        .select("full_date", "mtd_value")
-    )
+    return _to_date(star, "month", "mtd_value", by)
 
 
-def qtd_value(star: Star) -> DataFrame:
+def qtd_value(star: Star, by: Sequence[str] = ()) -> DataFrame:
     """Successful value from the first day of the quarter to each calendar day."""
-    w = Window.partitionBy("year", "quarter").orderBy("full_date").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        daily_calendar(star)
-        .withColumn("qtd_value", F.sum("day_value").over(w).cast("double"))
-        .where(F.col("qtd_value").isNotNull())
-        .select("full_date", "qtd_value")
-    )
+    return _to_date(star, "quarter", "qtd_value", by)
 
 
-def moving_average_daily(star: Star, days: int = 7) -> DataFrame:
+def moving_average_daily(star: Star, days: int = 7, by: Sequence[str] = ()) -> DataFrame:
     """Mean daily successful value over the ``days`` calendar days ending at each day.
 
     Days without a successful row are skipped, not counted as zero.
     """
-    w = Window.orderBy(F.unix_date("full_date")).rangeBetween(-(days - 1), 0)
-    return daily_calendar(star).withColumn(
+    w = Window.partitionBy(*by).orderBy(F.unix_date("full_date")).rangeBetween(-(days - 1), 0)
+    return daily_calendar(star, by).withColumn(
         "moving_average_7d", F.avg(F.col("day_value").cast("double")).over(w)
     )
 
 
-def moving_average_7d(star: Star) -> DataFrame:
-    return (
-        moving_average_daily(star)
-        .where(F.col("moving_average_7d").isNotNull())
-        .select("full_date", "moving_average_7d")
-    )
+def moving_average_7d(star: Star, by: Sequence[str] = ()) -> DataFrame:
+    """Mean daily successful value over the seven calendar days ending at each day."""
+    days = moving_average_daily(star, by=by)
+    return days.where(F.col("moving_average_7d").isNotNull()).select(*by, "full_date", "moving_average_7d")
 
 
-def previous_month_value(star: Star) -> DataFrame:
+def previous_month_value(star: Star, by: Sequence[str] = ()) -> DataFrame:
     """Successful value of the whole preceding calendar month, per calendar month."""
     return (
-        monthly_calendar(star)
+        monthly_calendar(star, by)
         .where(F.col("previous_value").isNotNull())
-        .select("year", "month", F.col("previous_value").cast("double").alias("previous_month_value"))
+        .select(*by, "year", "month", F.col("previous_value").cast("double").alias("previous_month_value"))
     )
 
 
-def mom_growth_by_month(star: Star) -> DataFrame:
+def mom_growth_by_month(star: Star, by: Sequence[str] = ()) -> DataFrame:
     """Every calendar month with its value and growth against the previous calendar month."""
-    return monthly_calendar(star).withColumn(
-        "mom_growth", _growth(F.col("value"), F.col("previous_value"))
-    )
+    return monthly_calendar(star, by).withColumn("mom_growth", growth(F.col("value"), F.col("previous_value")))
 
 
-def mom_growth(star: Star) -> DataFrame:
+def mom_growth(star: Star, by: Sequence[str] = ()) -> DataFrame:
     """Month-over-month growth of successful value, as a fraction; an empty month after an active one is -1."""
-    return (
-        mom_growth_by_month(star)
-        .where(F.col("mom_growth").isNotNull())
-        .select("year", "month", "mom_growth")
-    )
+    months = mom_growth_by_month(star, by)
+    return months.where(F.col("mom_growth").isNotNull()).select(*by, "year", "month", "mom_growth")
 
 
-def yoy_growth(star: Star) -> DataFrame:
+def yoy_growth(star: Star, by: Sequence[str] = ()) -> DataFrame:
     """Growth of each month's successful value against the same month a year earlier."""
-    return (
-        monthly_calendar(star)
-        .withColumn("yoy_growth", _growth(F.col("value"), F.col("prior_year_value")))
-        .where(F.col("yoy_growth").isNotNull())
-        .select("year", "month", "yoy_growth")
+    months = monthly_calendar(star, by).withColumn("yoy_growth", growth(F.col("value"), F.col("prior_year_value")))
+    return months.where(F.col("yoy_growth").isNotNull()).select(*by, "year", "month", "yoy_growth")
+
+
+def monthly_city_scorecard(star: Star) -> DataFrame:
+    """Every month of every city: value, growth, running quarter, last week's average, leading purpose and rank.
+
+    The quarter and the week end with the month.  Cities without a successful payment have no row.
+    """
+    city = ["city"]
+    days = daily_calendar(star, city)
+    months = days.groupBy("city", "year", "quarter", "month").agg(
+        F.sum("day_value").alias("value"),
+        F.avg(F.when(F.datediff(F.last_day("full_date"), "full_date") < 7, F.col("day_value").cast("double"))).alias(
+            "moving_average_7d"
+        ),
+    )
+    order = Window.partitionBy("city").orderBy("year", "month")
+    quarter = Window.partitionBy("city", "year", "quarter").orderBy("month")
+    leaders = (
+        star.payments.where(_ok())
+        .groupBy("city", id_year(F.col("date_id")).alias("year"), id_month(F.col("date_id")).alias("month"), "purpose")
+        .agg(F.sum("amount").alias("_v"))
+        .withColumn("_r", F.rank().over(Window.partitionBy("city", "year", "month").orderBy(F.desc("_v"))))
+        .where("_r = 1")
+        .groupBy("city", "year", "month")
+        .agg(F.sum("_v").cast("double").alias("top_purpose_value"))
+    )
+    measures = null_safe_join(
+        months.withColumn("_previous", F.lag("value").over(order))
+        .withColumn("_prior", F.lag("value", 12).over(order))
+        .withColumn("_quarter", F.sum("value").over(quarter)),
+        leaders,
+        ["city", "year", "month"],
+    ).select(
+        "year",
+        "month",
+        "city",
+        F.col("value").cast("double").alias("total_transaction_value"),
+        F.col("_previous").cast("double").alias("previous_month_value"),
+        growth(F.col("value"), F.col("_previous")).alias("mom_growth"),
+        growth(F.col("value"), F.col("_prior")).alias("yoy_growth"),
+        F.col("_quarter").cast("double").alias("qtd_value"),
+        "moving_average_7d",
+        "top_purpose_value",
+        F.coalesce("value", F.lit(0)).alias("_value"),
     )
+    shown = measures.where(F.coalesce(*measures.columns[3:-1]).isNotNull())
+    return rank_desc(shown, "_value", "city_rank", ["year", "month"]).drop("_value")

@@ -1,328 +1,236 @@
-"""An upsert store for the export: batches in, the current star out.
-
-The store keeps the newest raw version of every transaction id, partitioned by
-the month of its transaction day (unreadable days share month 0).  Merging a
-batch never rewrites the whole store:
-
-1. the batch is reduced to its newest version per id (partial aggregation);
-2. stored versions of the same ids are found with a semi join;
-3. the newer version wins (same total order as a full build), so merging is
-   idempotent and order-insensitive: loading a batch twice changes nothing;
-4. only the months touched by the batch (where an old version lived, or where a
-   new one lands) are rewritten, into a new generation folder, so nothing is
-   read and written in the same place;
-5. a manifest naming every month's current folder, the bank keys and the
-   committed batches is written last.  A manifest is the commit: a stop before
-   it leaves the previous state intact, and a restart resumes after the last
-   committed batch.
-
-Late rows for old days land in their own month; corrections replace the stored
-version wherever it lives.  Bank ids, once given, never change; new banks are
-numbered after the largest id in order of their identity.
+"""An append-only store for the export: batches in, the current star out.
+
+Each load writes its typed rows into a folder of its own, one subfolder per batch (an export file,
+or a stream's micro-batch), with rows that cannot become a transaction kept apart from the others.
+Nothing stored is rewritten, so a load costs what it brings, however much is stored already.
+Which version of a transaction is the newest is worked out on reading.  So the result does not
+depend on how rows arrive, late rows land in their own day, and loading a row twice changes nothing.
+
+A load counts once its manifest, a few names, is written as the last step.  After a stop before
+that, the load's folder is never read, and the next run loads the same rows again.
+
+Bank ids, once given, never change.  After each batch, banks of the transactions then current that
+have no id yet are numbered after the largest one, in order of their identity.  The calendar grows to
+whole years.  Loads must take turns: two at the same time would write the same manifest.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import uuid
-from collections.abc import Iterable, Sequence
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from paystar.functions.text import clean_text, identity_key
+from paystar.functions.text import identity_key
 from paystar.operators.joins import checked_broadcast
-from paystar.plans.star import (
-    RAW_COLUMNS,
-    attach_bank_ids,
-    conform,
-    domain_spellings,
-    rejection_reason,
-    version_order,
-)
-from paystar.functions.dates import parse_export_date
+from paystar.plans.star import RAW_COLUMNS, Star, attach_bank_ids, build_calendar_for, conform, domain_spellings
 from paystar.sources import fs
 from paystar.sources.schemas import EXPORT_SCHEMA, FACT_COLUMNS
 
-MANIFESTS = "_manifests"
-# At most this many months or batches are listed in one manifest.
-MAX_MANIFEST_ENTRIES = 1_000_000
+# Loads in separate folders before their rows are gathered into one.
+LOADS_BEFORE_COMPACTION = 200
 
 
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    """Rows of a small listing kept in the manifest; too many is an error, never a cut."""
-    rows = df.limit(MAX_MANIFEST_ENTRIES + 1).collect()
-    if len(rows) > MAX_MANIFEST_ENTRIES:
-        raise ValueError(f"more than {MAX_MANIFEST_ENTRIES} {what} for one manifest")
-    return rows
+def export_batch() -> Column:
+    """The batch of an export row: its file."""
+    return F.coalesce(F.nullif("ExportFile", F.lit("")), F.lit("(no file)"))
 
 
-def _month_of(date_col) -> F.Column:
-    return F.coalesce((F.year(date_col) * 100 + F.month(date_col)), F.lit(0)).cast("int")
+def _version() -> Column:
+    """Orders the stored versions of a transaction, the newest last; ``_tie`` settles ties alike each time."""
+    return F.struct("_exported_at", "date_id", "amount", "status", "_tie")
 
 
 class VersionStore:
-    """Newest raw version per transaction id, stored by transaction month with committed batches."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        bank_list: DataFrame,
-        value_domains: DataFrame,
-        track_daily: bool = False,
-    ):
-        self.spark = spark
-        self.track_daily = track_daily
-        self.root = root
-        self.bank_list = bank_list
-        self.spellings = domain_spellings(value_domains)
-        self.manifest = self._latest_manifest()
+    """Every delivered version of every transaction, in the batches that brought them."""
 
-    # ------------------------------------------------------------ manifest
+    def __init__(self, spark: SparkSession, root: str, bank_list: DataFrame, value_domains: DataFrame):
+        self.spark, self.root, self.bank_list = spark, root, bank_list
+        self.spellings = domain_spellings(value_domains)
 
-    def _manifest_dir(self) -> str:
-        return os.path.join(self.root, MANIFESTS)
+    # ------------------------------------------------------------- manifest
 
-    def _latest_manifest(self) -> dict:
-        names = [n for n in fs.list_names(self.spark, self._manifest_dir()) if n.endswith(".json")]
+    @property
+    def manifest(self) -> dict:
+        """What is committed: the loads to read, the last epoch of each stream, and the current lookups."""
+        folder = os.path.join(self.root, "_manifests")
+        names = [n for n in fs.list_names(self.spark, folder) if n.endswith(".json")]
         if not names:
-            return {"seq": 0, "committed": [], "months": {}, "daily": {}, "banks": None}
-        return json.loads(fs.read_text(self.spark, os.path.join(self._manifest_dir(), names[-1])))
+            return {"seq": 0, "loads": [], "streams": {}, "banks": None, "calendar": None}
+        return json.loads(fs.read_text(self.spark, os.path.join(folder, names[-1])))
 
     def _commit(self, manifest: dict) -> None:
-        final = os.path.join(self._manifest_dir(), f"{manifest['seq']:010d}.json")
-        fs.write_text_atomic(self.spark, final, json.dumps(manifest))
-        self.manifest = manifest
-
-    @property
-    def committed(self) -> set[str]:
-        return set(self.manifest["committed"])
+        name = f"{manifest['seq']:010d}.json"
+        fs.write_text_atomic(self.spark, os.path.join(self.root, "_manifests", name), json.dumps(manifest))
 
     # -------------------------------------------------------------- reading
 
-    def _state_schema(self):
-        return StructType(
-            list(EXPORT_SCHEMA.fields)
-            + [StructField("_id", StringType(), True), StructField("_ym", IntegerType(), True)]
-        )
-
-    def versions(self) -> DataFrame:
-        """Every stored newest version (raw columns plus ``_id`` and ``_ym``)."""
-        paths = [os.path.join(self.root, p) for p in self.manifest["months"].values()]
-        if not paths:
-            return self.spark.createDataFrame([], self._state_schema())
-        return self.spark.read.schema(self._state_schema()).parquet(*paths)
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        reason = F.when(F.col("transaction_id").isNull(), "missing_id").otherwise(F.col("_reason"))
+        tie = F.xxhash64(*RAW_COLUMNS)  # also tells apart rows that cleaning makes equal
+        return conform(rows.withColumn("_tie", tie), self.spellings).drop("_date").withColumn("_reason", reason)
+
+    def _read(self, table: str, loads: list[str], schema: str) -> DataFrame:
+        if not loads:
+            return self.spark.createDataFrame([], schema)
+        base = os.path.join(self.root, table)
+        paths = [os.path.join(base, f"load={load}") for load in loads]
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+
+    def rows(self, loads: list[str] | None = None) -> DataFrame:
+        """Typed rows of the given loads, by default of all committed ones."""
+        empty = self._typed(self.spark.createDataFrame([], EXPORT_SCHEMA))
+        columns = ", ".join(f"{name} {kind}" for name, kind in empty.dtypes)
+        loads = self.manifest["loads"] if loads is None else loads
+        return self._read("rows", loads, f"{columns}, load string, rejected boolean, batch string")
+
+    def batches(self, loads: list[str] | None = None) -> DataFrame:
+        """One record per committed batch, with the earliest export time of its rows."""
+        loads = self.manifest["loads"] if loads is None else loads
+        return self._read("batches", loads, "batch string, started timestamp, load string")
 
     def banks(self) -> DataFrame:
         """Bank keys given so far (``bank_id``, ``bank_name``, ``_key``)."""
-        if self.manifest["banks"]:
-            return self.spark.read.parquet(os.path.join(self.root, self.manifest["banks"]))
+        stored = self.manifest["banks"]
+        if stored:
+            return self.spark.read.parquet(os.path.join(self.root, "banks", stored))
         return self.bank_list.select(
             F.col("bank_id").cast("int").alias("bank_id"), "bank_name", identity_key("bank_name").alias("_key")
         )
 
     def fact(self) -> DataFrame:
-        """The current transaction fact: valid stored versions, conformed, with bank ids."""
-        valid = conform(self.versions().select(*RAW_COLUMNS), self.spellings).where(F.col("_reason").isNull())
-        return attach_bank_ids(valid, self.banks()).select(*FACT_COLUMNS)
+        """The current transaction fact: the newest version of each id, if it is valid."""
+        newest = Window.partitionBy("transaction_id").orderBy(F.col("_version").desc())
+        current = (
+            self.rows()
+            .where(F.col("transaction_id").isNotNull())
+            .drop("load", "batch", "_export_file")
+            .withColumn("_version", _version())
+            .withColumn("_place", F.row_number().over(newest))
+            .where((F.col("_place") == 1) & ~F.col("rejected"))
+        )
+        return attach_bank_ids(current, self.banks()).select(*FACT_COLUMNS)
+
+    def star(self) -> Star:
+        """The current fact with its banks and calendar."""
+        calendar = self.manifest["calendar"]
+        fact = self.fact()
+        days = self.spark.read.parquet(os.path.join(self.root, "calendar", calendar)) if calendar else build_calendar_for(fact)
+        return Star(fact, self.banks().select("bank_id", "bank_name"), days)
 
     def daily_totals(self) -> DataFrame:
         """Successful count and unrounded value per transaction day of the current fact."""
-        paths = [os.path.join(self.root, p) for p in self.manifest["daily"].values()]
-        if not paths:
-            return self.spark.createDataFrame([], "date_id int, txn_count bigint, total_value double")
-        return self.spark.read.parquet(*paths).select("date_id", "txn_count", "total_value")
+        paid = self.fact().where(F.col("status") == "Success")
+        return paid.groupBy("date_id").agg(
+            F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("double").alias("total_value")
+        )
 
-    # -------------------------------------------------------------- merging
+    def quarantined(self) -> DataFrame:
+        """Every distinct row that is no current transaction, with the first reason."""
+        rows = self.rows().drop("load", "batch", "rejected").dropDuplicates().withColumn("_version", _version())
+        newest = Window.partitionBy("transaction_id").orderBy(F.col("_version").desc())
+        known = rows.where(F.col("transaction_id").isNotNull()).withColumn("_place", F.row_number().over(newest))
+        judged = known.withColumn("_reason", F.when(F.col("_place") > 1, "superseded").otherwise(F.col("_reason")))
+        unknown = rows.where(F.col("transaction_id").isNull())
+        return judged.drop("_place").unionByName(unknown).where(F.col("_reason").isNotNull()).select(
+            "transaction_id",
+            F.col("_export_file").alias("export_file"),
+            F.col("_exported_at").alias("exported_at"),
+            F.col("_reason").alias("reason"),
+        )
 
-    def merge(self, batch: DataFrame, batch_names: Sequence[str]) -> bool:
-        """Upsert one batch (raw export rows) and commit it; False when already committed."""
-        names = [n for n in batch_names if n not in self.committed]
-        if not names:
+    # -------------------------------------------------------------- loading
+
+    def load_files(self, export: DataFrame) -> bool:
+        """Load the export files that are not stored yet, each as its own batch; False if there are none."""
+        known = checked_broadcast(self.batches().select(F.col("batch").alias("_batch")))
+        pending = export.join(known, export_batch() == F.col("_batch"), "left_anti")
+        if pending.isEmpty():
             return False
-        seq = self.manifest["seq"] + 1
-        gen = f"gen={seq:010d}-{uuid.uuid4().hex[:8]}"
-
-        incoming = (
-            batch.select(clean_text("TransactionID").alias("_id"), version_order().alias("_v"))
-            .where(F.col("_id").isNotNull())
-            .groupBy("_id")
-            .agg(F.max("_v").alias("_v"))
-        )
-        stored = self.versions()
-        stored_keys = stored.select("_id", version_order().alias("_v"), "_ym").join(
-            incoming.select("_id"), "_id", "left_semi"
-        )
-        contest = (
-            incoming.unionByName(stored_keys.select("_id", "_v"))
-            .groupBy("_id")
-            .agg(F.max("_v").alias("_v"))
-        )
-        dated = contest.select(
-            "_id", *[F.col("_v")[c].alias(c) for c in RAW_COLUMNS]
-        ).select(
-            "*",
-            _month_of(parse_export_date(clean_text("TransactionDate"))).alias("_ym"),
-            rejection_reason().alias("_reason"),
-        ).persist()
-        self._quarantine(batch, dated, gen)
-
-        touched = [
-            r["_ym"]
-            for r in _collect_bounded(
-                dated.select("_ym").unionByName(stored_keys.select("_ym")).distinct(), "months"
-            )
-        ]
-        months = dict(self.manifest["months"])
-        if touched:
-            keep = stored.where(F.col("_ym").isin(touched)).join(incoming.select("_id"), "_id", "left_anti")
-            rewritten = keep.unionByName(dated.select(*RAW_COLUMNS, "_id", "_ym"))
-            out = os.path.join(self.root, "data", gen)
-            # Spread each month over several writers so a busy month is not one task.
-            spread = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // len(touched))
-            (
-                rewritten.withColumn("_p", F.col("_ym"))
-                .repartition(F.col("_p"), F.pmod(F.xxhash64("_id"), F.lit(spread)))
-                .write.mode("errorifexists")
-                .partitionBy("_p")
-                .parquet(out)
-            )
-            for ym in touched:
-                months[str(ym)] = os.path.join("data", gen, f"_p={ym}")
-        banks_path = self._extend_banks(dated, gen)
-        manifest = {
-            "seq": seq,
-            "committed": self.manifest["committed"] + names,
-            "months": months,
-            "daily": self.manifest["daily"],
-            "banks": banks_path or self.manifest["banks"],
-        }
-        if self.track_daily:
-            manifest["daily"] = self._refresh_daily(touched, gen, months)
-        self._commit(manifest)
-        dated.unpersist()
+        self._append(pending, export_batch(), self.manifest)
         return True
 
-    def _quarantine(self, batch: DataFrame, dated: DataFrame, gen: str) -> None:
-        """Record the batch's rejected rows: invalid newest versions and superseded rows."""
-        invalid = dated.where(F.col("_reason").isNotNull()).select(
-            F.col("_id").alias("transaction_id"),
-            F.col("ExportFile").alias("export_file"),
-            F.col("ExportedAt").alias("exported_at"),
-            F.col("_reason").alias("reason"),
-        )
-        lost = (
-            batch.dropDuplicates()
-            .withColumn("_id", clean_text("TransactionID"))
-            .withColumn("_v", version_order())
-            .join(dated.select("_id", version_order().alias("_w")), "_id", "left")
-            .where(F.col("_id").isNull() | ~F.col("_v").eqNullSafe(F.col("_w")))
-            .select(
-                F.col("_id").alias("transaction_id"),
-                F.col("ExportFile").alias("export_file"),
-                F.col("ExportedAt").alias("exported_at"),
-                F.when(F.col("_id").isNull(), "missing_id").otherwise("superseded").alias("reason"),
-            )
-        )
-        invalid.unionByName(lost).write.mode("errorifexists").parquet(
-            os.path.join(self.root, "quarantine", gen)
+    def load_epoch(self, rows: DataFrame, stream: str, epoch: int) -> bool:
+        """Load a stream's micro-batch; False if it was loaded before."""
+        manifest = self.manifest
+        if epoch <= manifest["streams"].get(stream, -1):
+            return False
+        manifest["streams"][stream] = epoch
+        self._append(rows, F.lit(f"epoch {epoch} of {stream}"), manifest)
+        return True
+
+    def _append(self, rows: DataFrame, batch: Column, manifest: dict) -> None:
+        manifest["seq"] += 1
+        load = f"{manifest['seq']:010d}-{uuid4().hex[:8]}"
+        typed = self._typed(rows.withColumn("_batch", batch))
+        self._write_rows(
+            typed.withColumn("rejected", F.col("_reason").isNotNull()).withColumnRenamed("_batch", "batch"), load
         )
+        added = self.rows([load])
+        started = added.groupBy("batch").agg(F.min("_exported_at").alias("started"))
+        started.write.parquet(os.path.join(self.root, "batches", f"load={load}"))
+        manifest["banks"] = self._number_banks(added, manifest["loads"], load) or manifest["banks"]
+        manifest["calendar"] = self._extend_calendar(added, manifest["calendar"], load)
+        manifest["loads"].append(load)
+        if len(manifest["loads"]) > LOADS_BEFORE_COMPACTION:
+            manifest["loads"] = [self._compact(manifest["loads"], load)]
+        self._commit(manifest)
 
-    def quarantined(self) -> DataFrame:
-        """Every row rejected by any committed batch, with its reason."""
-        folder = os.path.join(self.root, "quarantine")
-        if not fs.list_names(self.spark, folder):
-            return self.spark.createDataFrame(
-                [], "transaction_id string, export_file string, exported_at timestamp, reason string"
-            )
-        return self.spark.read.parquet(folder)
-
-    def _extend_banks(self, winners: DataFrame, gen: str) -> str | None:
-        """Number bank identities first seen in this batch after the largest id so far."""
-        valid = conform(winners.where(F.col("_reason").isNull()).select(*RAW_COLUMNS), self.spellings)
+    def _write_rows(self, rows: DataFrame, load: str) -> None:
+        # ranges keep a small batch in one file and split one that is much larger than the others
+        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = rows.repartitionByRange(writers, "batch", "transaction_id")
+        spread.write.partitionBy("rejected", "batch").parquet(os.path.join(self.root, "rows", f"load={load}"))
+
+    def _compact(self, loads: list[str], last: str) -> str:
+        """Gather the rows and batch records of many loads in one folder each."""
+        load = f"{last}-all"
+        self._write_rows(self.rows(loads).drop("load").withColumn("batch", F.lit("several")), load)
+        self.batches(loads).drop("load").write.parquet(os.path.join(self.root, "batches", f"load={load}"))
+        return load
+
+    def _number_banks(self, added: DataFrame, earlier: list[str], load: str) -> str | None:
+        """Store the bank keys with those of banks first seen in this load; None if there are none."""
         known = self.banks()
-        seen = (
-            valid.select(F.explode(F.array("_sent_name", "_received_name")).alias("spelling"))
-            .where(F.col("spelling").isNotNull())
-            .groupBy("spelling")
-            .count()
-            .withColumn("_key", F.lower("spelling"))
-            .join(checked_broadcast(known.select("_key")), "_key", "left_anti")
+
+        def unnamed(rows: DataFrame) -> DataFrame:
+            names = rows.where(~F.col("rejected")).withColumn("_name", F.explode(F.array("_sent_name", "_received_name")))
+            return names.withColumn("_key", F.lower("_name")).join(
+                checked_broadcast(known.select("_key")), "_key", "left_anti"
+            ).where(F.col("_key").isNotNull())
+
+        new = unnamed(added)
+        if new.isEmpty():
+            return None
+        # Only versions that were current when their batch ended count, so earlier ones are looked up.
+        arrival = F.struct("load", "started", "batch")
+        history = (
+            self.rows([*earlier, load])
+            .join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
+            .join(checked_broadcast(self.batches([*earlier, load])), ["load", "batch"], "left")
+            .select("*", arrival.alias("_arrival"), _version().alias("_version"))
         )
-        new = _collect_bounded(
-            seen.groupBy("_key")
-            .agg(F.min(F.struct((-F.col("count")).alias("n"), F.col("spelling"))).alias("best"))
-            .select("_key", F.col("best.spelling").alias("bank_name")),
-            "new banks",
+        so_far = Window.partitionBy("transaction_id").orderBy("_arrival")
+        current = history.withColumn("_newest", F.max("_version").over(so_far)).where(
+            (F.col("_version") == F.col("_newest")) & (F.col("load") == load)
         )
-        if not new:
-            return None
-        top = known.agg(F.max("bank_id")).first()[0] or 0
-        rows = [(top + i + 1, r["bank_name"], r["_key"]) for i, r in enumerate(sorted(new, key=lambda r: r["_key"]))]
-        added = self.spark.createDataFrame(rows, "bank_id int, bank_name string, _key string")
-        path = os.path.join("banks", gen)
-        known.unionByName(added).coalesce(1).write.mode("errorifexists").parquet(os.path.join(self.root, path))
-        return path
-
-    def _refresh_daily(self, touched: Iterable[int], gen: str, months: dict) -> dict:
-        """Recompute successful daily totals of the touched months only."""
-        daily = dict(self.manifest["daily"])
-        touched = [m for m in touched if m != 0]
-        if not touched:
-            return daily
-        paths = [os.path.join(self.root, months[str(m)]) for m in touched]
-        versions = self.spark.read.schema(self._state_schema()).parquet(*paths)
-        valid = conform(versions.select(*RAW_COLUMNS), self.spellings).where(F.col("_reason").isNull())
-        totals = (
-            valid.where(F.col("status") == F.lit("Success"))
-            .groupBy("date_id")
-            .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("double").alias("total_value"))
-            .withColumn("_p", (F.col("date_id") / 100).cast("int"))
+        spellings = unnamed(current).groupBy("_key", "_arrival", "_name").count()
+        first = spellings.groupBy("_key").agg(
+            F.min(F.struct("_arrival", (-F.col("count")).alias("n"), "_name")).alias("first")
         )
-        out = os.path.join(self.root, "daily", gen)
-        totals.repartition("_p").write.mode("errorifexists").partitionBy("_p").parquet(out)
-        written = set(fs.list_names(self.spark, out))
-        for m in touched:
-            if f"_p={m}" in written:
-                daily[str(m)] = os.path.join("daily", gen, f"_p={m}")
-            else:
-                daily.pop(str(m), None)
-        return daily
-
-
-def file_name() -> Column:
-    """The export file of a row; rows without one are a batch of their own."""
-    return F.coalesce("ExportFile", F.lit("(no file)"))
-
-
-def batches_in_order(export: DataFrame) -> list[str]:
-    """Export file names in order of their earliest ``ExportedAt``."""
-    rows = _collect_bounded(
-        export.groupBy(file_name().alias("ExportFile")).agg(F.min("ExportedAt").alias("first")).orderBy("first", "ExportFile"),
-        "export files",
-    )
-    return [r["ExportFile"] for r in rows]
-
-
-def group_batches(names: Sequence[str], per_commit: int) -> list[list[str]]:
-    """Consecutive batches committed together (merging is associative, so the end state is the same)."""
-    return [list(names[i : i + per_commit]) for i in range(0, len(names), per_commit)]
-
-
-def load_batches(store: VersionStore, export: DataFrame, per_commit: int = 1, stop_after: int | None = None) -> int:
-    """Load the export file by file in order into the store; returns the commits made.
-
-    Batches already committed are skipped, so calling this again after a stop
-    resumes where it ended.  ``stop_after`` stops early (to exercise restarts).
-    """
-    pending = [n for n in batches_in_order(export) if n not in store.committed]
-    done = 0
-    for group in group_batches(pending, per_commit):
-        if stop_after is not None and done >= stop_after:
-            break
-        if store.merge(export.where(file_name().isin(group)), group):
-            done += 1
-    return done
+        # a window over the few new banks
+        place = F.row_number().over(Window.orderBy("first._arrival", "_key"))
+        top = known.select(F.coalesce(F.max("bank_id"), F.lit(0))).scalar()
+        numbered = first.select((top + place).cast("int").alias("bank_id"), F.col("first._name").alias("bank_name"), "_key")
+        known.unionByName(numbered).coalesce(1).write.parquet(os.path.join(self.root, "banks", load))
+        return load
+
+    def _extend_calendar(self, added: DataFrame, calendar: str | None, load: str) -> str:
+        """Store the calendar of whole years that covers the one before and the added transactions."""
+        days = added.where(~F.col("rejected")).select("date_id")
+        if calendar:
+            days = days.unionByName(self.spark.read.parquet(os.path.join(self.root, "calendar", calendar)).select("date_id"))
+        build_calendar_for(days).coalesce(1).write.parquet(os.path.join(self.root, "calendar", load))
+        return load

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.plans import reports
-from paystar.plans.incremental import VersionStore, load_batches
+from paystar.plans.incremental import VersionStore
 from paystar.plans.star import Star, load_star
 from paystar.session import ensure_checkpoint_dir
 from paystar.sources.schemas import FACT_COLUMNS
@@ -76,21 +76,11 @@ def publish_star(spark: SparkSession, folder: str, target: str | None = None) ->
     return read_star(spark, target).fact
 
 
-def append_period(
-    spark: SparkSession,
-    folder: str,
-    store_root: str | None = None,
-    per_commit: int = 92,
-) -> DataFrame:
-    """Load the export file by file in export order into an upsert store; return the stored fact.
-
-    ``per_commit`` consecutive files are merged and committed together (about a
-    quarter of daily files by default); since merging is associative and
-    idempotent, the end state does not depend on it, only the commit count does.
-    """
+def append_period(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Add the export files that a store doesn't hold yet, each as a batch; return the stored fact."""
     inputs = Inputs.load(spark, folder)
     store = VersionStore(spark, store_root or run_folder(spark, "append-store"), inputs.bank_list, inputs.value_domains)
-    load_batches(store, inputs.export, per_commit=per_commit)
+    store.load_files(inputs.export)
     return store.fact().select(
         "transaction_id",
         "date_id",

@@ -141,20 +141,14 @@ def _canonical(col: Column, lowered: Column, column_name: str) -> Column:
 
 
 def _reason(txn_date: Column, amount: Column, status: Column) -> Column:
+    """First reason a newest version cannot become a fact row; NULL when valid."""
     return (
         F.when(txn_date.isNull(), F.lit("bad_date"))
-        .when(amount.isNull() | (amount < 0), F.lit("bad_amount"))
+        .when(amount.isNull() | (F.col("Amount") < 0), F.lit("bad_amount"))
         .when(status.isNull(), F.lit("missing_status"))
     )
 
 
-def rejection_reason() -> Column:
-    """First reason a newest version (raw columns) cannot become a fact row; NULL when valid."""
-    return _reason(
-        parse_export_date(clean_text("TransactionDate")), to_money("Amount"), clean_text("Status")
-    )
-
-
 _TEXT_COLUMNS = [c for c in EXPORT_COLUMNS if c not in (
     "Amount", "RemainingBalance", "CustomerAge", "CustomerAccountNumber", "MerchantAccountNumber"
 )]
@@ -166,12 +160,14 @@ def conform(versions: DataFrame, spellings: Column) -> DataFrame:
     Returns the fact columns (bank names still as text in ``_sent_name`` and
     ``_received_name``), ``_date`` and ``_reason`` (NULL when valid).  Each text
     column is cleaned once in its own projection, and the rules read the cleaned
-    values, so no regular expression runs twice on a value.
+    values, so no regular expression runs twice on a value.  Columns that are not
+    the export's own pass through.
     """
+    others = [c for c in versions.columns if c not in RAW_COLUMNS]
     cleaned = versions.select(
         *[clean_text(c).alias(f"_c_{c}") for c in _TEXT_COLUMNS],
         *[F.col(c) for c in ("Amount", "RemainingBalance", "CustomerAge", "CustomerAccountNumber",
-                               "MerchantAccountNumber", "ExportFile", "ExportedAt")],
+                               "MerchantAccountNumber", "ExportFile", "ExportedAt", *others)],
     )
     lowered = cleaned.select(
         "*",
@@ -205,12 +201,13 @@ def conform(versions: DataFrame, spellings: Column) -> DataFrame:
         cols[fact_name] = _canonical(
             F.col(f"_c_{raw_name}"), F.col(f"_l_{raw_name}"), raw_name
         )
-    reason = _reason(F.col("_date"), F.least(amount, F.col("Amount")), F.col("_c_Status"))
+    reason = _reason(F.col("_date"), amount, F.col("_c_Status"))
     return lowered.select(
         *[c.alias(n) for n, c in cols.items()],
         reason.alias("_reason"),
         F.col("ExportFile").alias("_export_file"),
         F.col("ExportedAt").alias("_exported_at"),
+        *others,
     ).withColumn("date_id", date_to_id(F.col("_date")))
 
 
@@ -290,10 +287,11 @@ def build_calendar_for(fact: DataFrame) -> DataFrame:
     return calendar_columns(days)
 
 
-def calendar_columns(days: DataFrame) -> DataFrame:
-    """The nine date-dimension columns for a column ``full_date`` of dates."""
+def calendar_columns(days: DataFrame, *others: str) -> DataFrame:
+    """The nine date-dimension columns for a column ``full_date`` of dates, after the ``others``."""
     d = F.col("full_date")
     return days.select(
+        *others,
         date_to_id(d).alias("date_id"),
         d.alias("full_date"),
         F.year(d).alias("year"),
@@ -337,40 +335,32 @@ def quarantine_rows_of(inputs: Inputs) -> DataFrame:
     Reasons: ``missing_id``, ``superseded`` (a newer version, or a tied one that
     sorts higher, exists), ``bad_date``, ``bad_amount``, ``missing_status``.
     """
-    spellings = domain_spellings(inputs.value_domains)
-    distinct_raw = inputs.export.dropDuplicates().withColumn(
-        "_id", clean_text("TransactionID")
-    )
-    missing = distinct_raw.where(F.col("_id").isNull()).select(
-        F.lit(None).cast("string").alias("transaction_id"),
-        F.col("ExportFile").alias("export_file"),
-        F.col("ExportedAt").alias("exported_at"),
-        F.lit("missing_id").alias("reason"),
-    )
-    winners = (
-        distinct_raw.where(F.col("_id").isNotNull())
-        .groupBy("_id")
-        .agg(F.max(version_order()).alias("_w"))
-    )
-    keyed = distinct_raw.where(F.col("_id").isNotNull()).join(winners, "_id")
-    is_winner = version_order().eqNullSafe(F.col("_w"))
-    superseded = keyed.where(~is_winner).select(
-        F.col("_id").alias("transaction_id"),
-        F.col("ExportFile").alias("export_file"),
-        F.col("ExportedAt").alias("exported_at"),
-        F.lit("superseded").alias("reason"),
+    rows = inputs.export.withColumn("_id", clean_text("TransactionID"))
+    # Copies of a row lie next to each other in the order of an id's versions.
+    newest = Window.partitionBy("_id").orderBy(F.col("_version").desc())
+    versions = (
+        rows.where(F.col("_id").isNotNull())
+        .withColumn("_version", version_order())
+        .withColumn("_place", F.row_number().over(newest))
+        .withColumn("_before", F.lag("_version").over(newest))
+        .where((F.col("_place") == 1) | (F.col("_version") != F.col("_before")))
+        .select(*RAW_COLUMNS, "_place")
     )
-    invalid = (
-        conform(keyed.where(is_winner).select(*RAW_COLUMNS), spellings)
-        .where(F.col("_reason").isNotNull())
-        .select(
-            "transaction_id",
-            F.col("_export_file").alias("export_file"),
-            F.col("_exported_at").alias("exported_at"),
-            F.col("_reason").alias("reason"),
+    reason = F.when(F.col("_place") > 1, "superseded").otherwise(F.col("_reason"))
+    judged = conform(versions, domain_spellings(inputs.value_domains)).withColumn("reason", reason)
+    missing = rows.where(F.col("_id").isNull()).dropDuplicates()
+    return (
+        judged.where(F.col("reason").isNotNull())
+        .select("transaction_id", F.col("_export_file").alias("export_file"), F.col("_exported_at").alias("exported_at"), "reason")
+        .unionByName(
+            missing.select(
+                F.col("_id").alias("transaction_id"),
+                F.col("ExportFile").alias("export_file"),
+                F.col("ExportedAt").alias("exported_at"),
+                F.lit("missing_id").alias("reason"),
+            )
         )
     )
-    return missing.unionByName(superseded).unionByName(invalid)
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Incremental loading and streaming end where a full build does, whatever the batching."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from golden import golden_export_rows, write_delivery
-from paystar.plans.incremental import VersionStore, load_batches
+from golden import CORE, export_row, golden_export_rows, write_delivery
+from paystar import jobs
+from paystar.plans import incremental
+from paystar.plans.incremental import VersionStore
 from paystar.plans.publish import append_period, publish_star
-from paystar.plans.star import build_fact
+from paystar.plans.star import build_bank_dimension, build_calendar, build_fact, quarantine_rows
+from paystar.sources.schemas import EXPORT_SCHEMA
 from paystar.sources.tables import Inputs
-from paystar.streaming.ingest import run_ingest
+from paystar.streaming.ingest import file_stream, run_feed, stream_all_sources
 
 APPEND_COLUMNS = [
     "transaction_id", "date_id", "amount", "remaining_balance", "sent_bank_id", "received_bank_id",
@@ -19,36 +23,67 @@ APPEND_COLUMNS = [
 
 
 @pytest.fixture(scope="module")
-def delivery(spark, tmp_path_factory, data_dir):
+def delivery(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
+@pytest.fixture
+def golden(spark, tmp_path):
+    return write_delivery(spark, str(tmp_path / "delivery"), golden_export_rows())
+
+
+def new_store(spark, folder, root):
+    inputs = Inputs.load(spark, folder)
+    return VersionStore(spark, str(root), inputs.bank_list, inputs.value_domains), inputs.export
+
+
+def day(i):
+    return dt.datetime(2024, 5, 1 + i)
+
+
 def same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_append_equals_full_build_and_restarts(spark, delivery, tmp_path):
-    inputs = Inputs.load(spark, delivery)
-    root = str(tmp_path / "store")
-    first = VersionStore(spark, root, inputs.bank_list, inputs.value_domains)
-    assert load_batches(first, inputs.export, per_commit=200, stop_after=1) == 1
-    resumed = VersionStore(spark, root, inputs.bank_list, inputs.value_domains)
-    assert resumed.manifest["seq"] == 1
-    load_batches(resumed, inputs.export, per_commit=200)
-    full = build_fact(spark, delivery)
-    assert same_rows(resumed.fact(), full)
-    seq = resumed.manifest["seq"]
-    assert load_batches(resumed, inputs.export, per_commit=200) == 0
-    batch = inputs.export.where(F.col("ExportFile") == inputs.export.first()["ExportFile"])
-    resumed.merge(batch, ["again"])
-    assert resumed.manifest["seq"] == seq + 1
-    assert same_rows(resumed.fact(), full)
+def test_files_loaded_in_two_runs_equal_a_full_build(spark, delivery, tmp_path):
+    store, export = new_store(spark, delivery, tmp_path)
+    assert store.load_files(export.where(F.hash("ExportFile") % 2 == 0))
+    assert store.load_files(export)
+    assert not store.load_files(export)
+    assert store.batches().count() == export.select("ExportFile").distinct().count()
+    star = store.star()
+    assert same_rows(star.fact, build_fact(spark, delivery))
+    assert same_rows(star.dim_date, build_calendar(spark, delivery))
+    assert same_rows(star.dim_bank, build_bank_dimension(spark, delivery))
+    assert same_rows(store.quarantined(), quarantine_rows(spark, delivery))
 
 
-def test_append_period_job_matches_build(spark, tmp_path_factory):
-    folder = write_delivery(spark, str(tmp_path_factory.mktemp("append")), golden_export_rows())
-    got = append_period(spark, folder, per_commit=1)
-    assert same_rows(got, build_fact(spark, folder).select(*APPEND_COLUMNS))
+def test_rows_without_a_file_name_are_kept(spark, tmp_path):
+    rows = [export_row(spec, day(i), name) for i, (spec, name) in enumerate(zip(CORE, [None, "", *"fffffff"]))]
+    folder = write_delivery(spark, str(tmp_path / "delivery"), rows)
+    assert append_period(spark, folder).count() == 9
+
+
+def test_new_banks_are_numbered_as_they_arrive(spark, tmp_path):
+    # Made-up banks: Zeta comes in the first file, Alpha in the second, and Gone is corrected within the first.
+    specs = [("T1", "Zeta", 1, "a"), ("T2", "Gone", 1, "a"), ("T2", "Zeta", 2, "a"), ("T3", "Alpha", 3, "b")]
+    rows = [export_row((t, *CORE[0][1:4], bank, *CORE[0][5:]), day(i), name) for t, bank, i, name in specs]
+    folder = write_delivery(spark, str(tmp_path / "delivery"), rows)
+    store, export = new_store(spark, folder, tmp_path / "store")
+    store.load_files(export)
+    top = Inputs.load(spark, folder).bank_list.agg(F.max("bank_id")).first()[0]
+    new = {r.bank_name: r.bank_id for r in store.banks().where(F.col("bank_id") > top).collect()}
+    assert new == {"Zeta": top + 1, "Alpha": top + 2}
+
+
+def test_many_loads_are_gathered(spark, golden, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "LOADS_BEFORE_COMPACTION", 1)
+    store, export = new_store(spark, golden, tmp_path / "store")
+    first = export.agg(F.min("ExportFile")).first()[0]
+    store.load_files(export.where(F.col("ExportFile") == first))
+    store.load_files(export)
+    assert len(store.manifest["loads"]) == 1 and not store.load_files(export)
+    assert same_rows(store.fact().select(*APPEND_COLUMNS), build_fact(spark, golden).select(*APPEND_COLUMNS))
 
 
 def test_publish_round_trip_is_lossless(spark, delivery, tmp_path):
@@ -60,17 +95,18 @@ def test_publish_round_trip_is_lossless(spark, delivery, tmp_path):
     assert spark.sql("SELECT count(*) AS n FROM fact").first()["n"] == n
 
 
-def test_stream_result_does_not_depend_on_micro_batches(spark, delivery, tmp_path):
-    inputs = Inputs.load(spark, delivery)
-    files = str(tmp_path / "arriving")
-    inputs.export.withColumn("_f", F.pmod(F.hash("ExportFile"), F.lit(5))).repartition(5, "_f").drop("_f").write.parquet(files)
-    results = []
-    for per_trigger in (1, None):
-        root = str(tmp_path / f"s{per_trigger}")
-        store = VersionStore(spark, os.path.join(root, "store"), inputs.bank_list, inputs.value_domains, track_daily=True)
-        run_ingest(spark, files, store, os.path.join(root, "checkpoint"), max_files_per_trigger=per_trigger)
-        results.append((store.fact(), store.daily_totals(), store.manifest["seq"]))
-    assert results[0][2] > results[1][2]
-    assert same_rows(results[0][0], results[1][0])
-    assert same_rows(results[0][1], results[1][1])
-    assert same_rows(results[0][0], build_fact(spark, delivery))
+def test_stream_stops_restarts_and_takes_a_second_stream(spark, delivery, tmp_path):
+    store, export = new_store(spark, delivery, tmp_path / "store")
+    parts = export.withColumn("_part", F.pmod(F.hash("TransactionID", "ExportFile"), F.lit(3)))
+    for part, checkpoint in [(0, "one"), (1, "one"), (2, "two")]:
+        source = str(tmp_path / f"from-{checkpoint}")
+        parts.where(F.col("_part") == part).drop("_part").repartition(2).write.mode("append").parquet(source)
+        run_feed(file_stream(spark, source, EXPORT_SCHEMA, 1), store, str(tmp_path / checkpoint))
+    assert same_rows(store.fact(), build_fact(spark, delivery))
+    # an epoch that Spark runs again is not stored twice
+    assert not store.load_epoch(export, str(tmp_path / "two"), 0)
+
+
+def test_two_feeds_equal_one_build(spark, delivery, tmp_path):
+    both = stream_all_sources(spark, delivery, str(tmp_path))
+    assert same_rows(both, jobs.build_fact_all_sources(spark, delivery))
