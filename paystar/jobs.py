@@ -15,15 +15,16 @@ from paystar.operators import measures as ms
 from paystar.operators import time_measures as tm
 from paystar.plans import analyses as an
 from paystar.plans import reports as rp
+from paystar.plans.publish import store_fact
 from paystar.plans.star import (
     build_bank_dimension,
     build_calendar,
     build_fact,
-    build_star,
     load_star,
     quarantine_rows,
     quarantine_rows_of,
 )
+from paystar.session import run_folder
 from paystar.sources.tables import Inputs, read_table
 from paystar.sources.workbooks import read_workbooks_of, unreadable_workbooks_of, workbooks_as_export
 
@@ -56,8 +57,8 @@ def _all_sources(spark: SparkSession, folder: str) -> Inputs:
 
 
 def build_fact_all_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """One transaction fact from the flat export and the workbooks together."""
-    return build_star(_all_sources(spark, folder)).fact.select(
+    """One transaction fact from the flat export and the workbooks together, stored with its quarantined rows."""
+    return store_fact(_all_sources(spark, folder), run_folder(spark, "fact-all-sources")).select(
         "transaction_id",
         "date_id",
         "amount",

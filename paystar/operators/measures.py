@@ -269,6 +269,41 @@ def _slice(df: DataFrame, filters: Mapping[str, Sequence]) -> DataFrame:
     return df
 
 
+class SlicedStar(Star):
+    """A star over the fact rows that a slice keeps; its banks and calendar stay whole."""
+
+    def __init__(self, star: Star, filters: Mapping[str, Sequence], role: str = "sender"):
+        self.star, self.filters, self.role = star, dict(filters), role
+
+    def _rows(self, *columns: str) -> DataFrame:
+        return _slice(modelled_fact(self.star, {*self.filters, *columns}, self.role), self.filters)
+
+    @property
+    def payments(self) -> DataFrame:
+        return self._rows()
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._rows("sent_bank_id")
+
+    @property
+    def dim_bank(self) -> DataFrame:
+        return self.star.dim_bank
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self.star.dim_date
+
+
+def slice_star(star: Star, filters: Mapping[str, Sequence], role: str = "sender") -> Star:
+    """The star that measures of successful payments see under a slice (column -> allowed values).
+
+    They fix the status themselves, so a slice on it is left out.
+    """
+    kept = {column: values for column, values in filters.items() if column != "status"}
+    return SlicedStar(star, kept, role) if kept else star
+
+
 def _beside(groups: DataFrame, part: DataFrame, keys: list[str]) -> DataFrame:
     """``groups`` with the columns of ``part``, which has one row per ``keys`` (one row if there are none)."""
     if keys:

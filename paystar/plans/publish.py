@@ -14,15 +14,16 @@ Rewriting a star replaces it (overwrite), never duplicates it.
 from __future__ import annotations
 
 import os
-import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.plans import reports
 from paystar.plans.incremental import VersionStore
-from paystar.plans.star import Star, load_star
-from paystar.session import ensure_checkpoint_dir
+from paystar.plans.quality import assert_publishable, quality_gate
+from paystar.plans.star import Star, build_star, load_star, quarantine_rows_of
+from paystar.session import run_folder
 from paystar.sources.schemas import FACT_COLUMNS
 from paystar.sources.tables import Inputs
 
@@ -33,17 +34,34 @@ def with_year_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("year_month", (F.col("date_id") / 100).cast("int"))
 
 
-def write_star(star: Star, path: str, max_records_per_file: int = 5_000_000) -> None:
-    """Write the fact (by month, sorted for lookups) and both dimensions under ``path``."""
-    fact = with_year_month(star.fact)
+def _write_fact(fact: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
     (
-        fact.repartitionByRange(*FACT_SORT)
+        with_year_month(fact)
+        .repartitionByRange(*FACT_SORT)
         .sortWithinPartitions(*FACT_SORT)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("year_month")
         .parquet(os.path.join(path, "fact"))
     )
+
+
+def store_fact(inputs: Inputs, target: str) -> DataFrame:
+    """Write the fact of an export by month, and beside it the rows that are none; return the stored fact."""
+    spark = inputs.export.sparkSession
+    _write_fact(build_star(inputs).fact, target)
+    quarantine_rows_of(inputs).write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
+    return spark.read.parquet(os.path.join(target, "fact")).select(*FACT_COLUMNS)
+
+
+def store_export_fact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the typed, deduplicated transactions of a delivery by month, with its quarantined rows."""
+    return store_fact(Inputs.load(spark, folder), target or run_folder(spark, "fact"))
+
+
+def write_star(star: Star, path: str, max_records_per_file: int = 5_000_000) -> None:
+    """Write the fact (by month, sorted for lookups) and both dimensions under ``path``."""
+    _write_fact(star.fact, path, max_records_per_file)
     star.dim_bank.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "dim_bank"))
     star.dim_date.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "dim_date"))
 
@@ -63,14 +81,15 @@ def read_star(spark: SparkSession, path: str, register: bool = True) -> Star:
     return star
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's output under the session's shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, name, uuid.uuid4().hex)
-
+def publish_star(
+    spark: SparkSession, folder: str, target: str | None = None, must_pass: Sequence[str] = ()
+) -> DataFrame:
+    """Build the star of a delivery folder, store it and read the stored fact back.
 
-def publish_star(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Build the star of a delivery folder, store it and read the stored fact back."""
+    If one of the quality checks named in ``must_pass`` fails, nothing is published.
+    """
+    if must_pass:
+        assert_publishable(quality_gate(spark, folder), must_pass)
     target = target or run_folder(spark, "published-star")
     write_star(load_star(spark, folder), target)
     return read_star(spark, target).fact
@@ -95,20 +114,22 @@ def append_period(spark: SparkSession, folder: str, store_root: str | None = Non
     )
 
 
-def dashboard_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, folder: str, target: str | None = None, filters: Mapping[str, Sequence] | None = None
+) -> DataFrame:
     """Rebuild the star and write all sixteen report tables; returns what was written.
 
     The star is built and stored once, and every report reads the stored one.  The result
-    lists each report table with its folder and row count.
+    lists each report table with its folder and row count.  ``filters`` slices every report.
     """
     target = target or run_folder(spark, "dashboard")
     stored = run_folder(spark, "published-star")
     write_star(load_star(spark, folder), stored)
     star = read_star(spark, stored, register=False)
     written = []
-    for name, build in reports.REPORTS.items():
+    for name in reports.REPORTS:
         out = os.path.join(target, name)
-        build(star).write.mode("overwrite").parquet(out)
+        reports.report(star, name, filters).write.mode("overwrite").parquet(out)
         written.append((name, out))
     listing = spark.createDataFrame(written, "report string, path string")
     counts = [

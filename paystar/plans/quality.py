@@ -21,6 +21,7 @@ from paystar.functions.money import cents
 from paystar.functions.text import clean_text
 from paystar.operators.joins import checked_broadcast
 from paystar.plans.star import DOMAIN_COLUMNS, Star, load_star, quarantine_rows_of
+from paystar.session import run_folder
 from paystar.sources.tables import Inputs, read_table
 
 CATEGORY_COLUMNS = (
@@ -46,7 +47,10 @@ def _as_strings(df: DataFrame, columns) -> DataFrame:
 
 def profile_columns_of(export: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct non-null values and uniqueness of every column."""
-    per_value = _as_strings(export, export.columns).groupBy("column_name", "value").count()
+    # as text, equal numbers and equal times must look alike
+    alike = {"double": lambda c: F.col(c) + 0.0, "timestamp": F.unix_micros}
+    values = export.select(*[alike.get(kind, F.col)(c).alias(c) for c, kind in export.dtypes])
+    per_value = _as_strings(values, export.columns).groupBy("column_name", "value").count()
     non_null_count = F.when(F.col("value").isNotNull(), F.col("count"))
     return per_value.groupBy("column_name").agg(
         F.sum("count").cast("bigint").alias("rows"),
@@ -272,11 +276,11 @@ def write_findings(findings: dict[str, DataFrame], folder: str) -> None:
 
 
 def quality_gate(spark: SparkSession, folder: str, findings_folder: str | None = None) -> DataFrame:
-    """Run the checks together; optionally write their findings as tables."""
+    """Run the checks together, write the findings of each as a table, and sum them up."""
+    findings_folder = findings_folder or run_folder(spark, "quality-findings")
     findings = quality_findings(spark, folder)
-    if findings_folder:
-        write_findings(findings, findings_folder)
-    return summarize_findings(findings)
+    write_findings(findings, findings_folder)
+    return summarize_findings({name: spark.read.parquet(os.path.join(findings_folder, name)) for name in findings})
 
 
 def assert_publishable(summary: DataFrame, blocking=BLOCKING_CHECKS) -> None:

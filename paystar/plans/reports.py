@@ -7,11 +7,12 @@ their year.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystar.operators import time_measures as tm
-from paystar.operators.joins import checked_broadcast
 from paystar.operators.measures import (
     AVERAGE_TICKET_SIZE,
     EXCEEDS_BALANCE_COUNT,
@@ -24,12 +25,17 @@ from paystar.operators.measures import (
     TOTAL_TRANSACTION_VALUE,
     TOTAL_TRANSACTIONS,
     bank_flows,
+    SlicedStar,
     evaluate_measures,
+    slice_star,
 )
 from paystar.operators.ranking import column_total, rank_desc
 from paystar.plans.analyses import age_band, day_type
 from paystar.plans.star import Star
 
+# Allowed values by column.
+Filters = Mapping[str, Sequence] | None
+
 GENDER_COLUMNS = ("Female", "Male", "Other")
 
 
@@ -48,11 +54,12 @@ def _ok_value_by(star: Star, *keys) -> DataFrame:
 # ------------------------------------------------------------------ overview
 
 
-def overview_kpis(star: Star) -> DataFrame:
+def overview_kpis(star: Star, filters: Filters = None) -> DataFrame:
     """Cards: successful value and count, success rate, average ticket and failed value."""
     return evaluate_measures(
         star,
         [TOTAL_TRANSACTION_VALUE, TOTAL_TRANSACTIONS, SUCCESS_RATE, AVERAGE_TICKET_SIZE, TOTAL_FAILED_VALUE],
+        filters=filters,
         keep_empty=True,
     )
 
@@ -143,11 +150,12 @@ def spending_age_gender_matrix(star: Star) -> DataFrame:
 # ------------------------------------------------------------------- quality
 
 
-def quality_kpis(star: Star) -> DataFrame:
+def quality_kpis(star: Star, filters: Filters = None) -> DataFrame:
     """Cards: flagged count and rate, foreign-currency share and failure rate."""
     return evaluate_measures(
         star,
         [EXCEEDS_BALANCE_COUNT, EXCEEDS_BALANCE_RATE, FOREIGN_CURRENCY_SHARE, FAILURE_RATE],
+        filters=filters,
         keep_empty=True,
     )
 
@@ -170,17 +178,9 @@ def quality_breach_table(star: Star) -> DataFrame:
     )
 
 
-def quality_bank_failures(star: Star) -> DataFrame:
+def quality_bank_failures(star: Star, filters: Filters = None) -> DataFrame:
     """Failure rate (a fraction) per sending bank."""
-    grouped = (
-        star.fact.where(F.col("sent_bank_id").isNotNull())
-        .groupBy("sent_bank_id")
-        .agg(F.count_if(F.col("status") == F.lit("Failed")).alias("_f"), F.count(F.lit(1)).alias("_n"))
-    )
-    dim = checked_broadcast(star.dim_bank.withColumnRenamed("bank_id", "sent_bank_id"))
-    return grouped.join(dim, "sent_bank_id").select(
-        "bank_name", (F.col("_f") / F.col("_n")).alias("failure_rate")
-    )
+    return evaluate_measures(star, [FAILURE_RATE], by=["bank_name"], filters=filters)
 
 
 def quality_by_currency(star: Star, home: str = HOME_CURRENCY) -> DataFrame:
@@ -254,3 +254,13 @@ REPORTS = {
     "flow_quarterly_by_type": flow_quarterly_by_type,
     "flow_mtd_vs_previous": flow_mtd_vs_previous,
 }
+
+
+def report(star: Star, name: str, filters: Filters = None) -> DataFrame:
+    """A report table, sliced if ``filters`` are given, with each measure's own filter rules."""
+    build = REPORTS[name]
+    if not filters:
+        return build(star)
+    if build in (overview_kpis, quality_kpis, quality_bank_failures):
+        return build(star, filters)  # measures of which a part follows a slice on the status
+    return build(SlicedStar(star, filters) if build is quality_breach_table else slice_star(star, filters))

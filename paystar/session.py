@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +50,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return local
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's output under the session's shared checkpoint folder."""
+    return os.path.join(ensure_checkpoint_dir(spark), name, uuid.uuid4().hex)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paystar.plans.incremental import VersionStore
-from paystar.plans.publish import run_folder
+from paystar.session import run_folder
 from paystar.sources import fs
 from paystar.sources.schemas import EXPORT_SCHEMA, WORKBOOK_FILE_SCHEMA
 from paystar.sources.tables import Inputs, table_path
