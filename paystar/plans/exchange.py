@@ -37,24 +37,32 @@ def write_star_csv(star: Star, target: str) -> None:
         table.write.mode("overwrite").options(**CSV).csv(os.path.join(target, name))
 
 
-def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    reader = spark.read.options(**CSV).option("columnNameOfCorruptRecord", "misfit").option("multiLine", name == "dim_bank")
-    return reader.schema(f"{SCHEMAS[name]}, misfit string").csv(os.path.join(folder, name))
+def _read(spark: SparkSession, folder: str, name: str, misfits: bool = False) -> DataFrame:
+    # every column is parsed, whichever a query uses, so that the same lines fit each time
+    reader = spark.read.options(**CSV, columnPruning=False, multiLine=name == "dim_bank")
+    if misfits:
+        reader = reader.option("columnNameOfCorruptRecord", "misfit").schema(f"{SCHEMAS[name]}, misfit string")
+        return reader.csv(os.path.join(folder, name))
+    key = SCHEMAS[name].split()[0]  # asking for a column keeps a plain count from counting unparsed lines
+    fitting = reader.option("mode", "DROPMALFORMED").schema(SCHEMAS[name]).csv(os.path.join(folder, name))
+    return fitting.where(F.col(key).isNotNull())
 
 
 def read_star_csv(spark: SparkSession, folder: str) -> Star:
-    """The star from CSV files under their declared types, without the rows of :func:`misfits`."""
-    fact, banks, days = (_read(spark, folder, name).where("misfit is null").drop("misfit") for name in SCHEMAS)
+    """The star from CSV files under their declared types, without the lines that :func:`misfits` lists."""
+    fact, banks, days = (_read(spark, folder, name) for name in SCHEMAS)
     return Star(fact, banks, days.withColumn("full_date", F.to_date(F.substring("full_date", 1, 10))))
 
 
 def misfits(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the CSV files that do not fit the declared types, by table."""
-    fact, banks, days = (
-        _read(spark, folder, name).where("misfit is not null").select(F.lit(name).alias("table_name"), "misfit")
-        for name in SCHEMAS
+    """Lines of the CSV files that do not fit the declared types, with their table and its first column."""
+    fact, banks, days = (_read(spark, folder, name, misfits=True) for name in SCHEMAS)
+    return (
+        fact.select(F.lit("fact").alias("table_name"), F.col("transaction_id").alias("id"), "misfit")
+        .unionByName(banks.select(F.lit("dim_bank").alias("table_name"), F.col("bank_id").cast("string").alias("id"), "misfit"))
+        .unionByName(days.select(F.lit("dim_date").alias("table_name"), F.col("date_id").cast("string").alias("id"), "misfit"))
+        .where("misfit is not null")
     )
-    return fact.unionByName(banks).unionByName(days)
 
 
 def exchange_star_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

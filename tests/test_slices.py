@@ -56,7 +56,10 @@ def test_csv_keeps_odd_texts_and_reports_misfits(spark, tmp_path):
     for part in ("fact", "dim_bank", "dim_date"):
         assert sorted(map(str, getattr(loaded, part).collect())) == sorted(map(str, getattr(star, part).collect()))
     (tmp_path / "out/dim_bank/more.csv").write_text("bank_id,bank_name\nseven,X\n")
-    assert exchange.misfits(spark, target).select("misfit").first()[0].strip() == "seven,X"
+    (found,) = exchange.misfits(spark, target).collect()
+    assert (found.table_name, found.misfit.strip()) == ("dim_bank", "seven,X")
+    banks = exchange.read_star_csv(spark, target).dim_bank
+    assert banks.count() == len(banks.collect()) == banks.select("bank_name").distinct().count() == star.dim_bank.count()
 
 
 def test_a_failed_check_stops_publishing(spark, folder, tmp_path):
