@@ -332,5 +332,8 @@ def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return read_calendar_dimension_of(read_table(spark, folder, "calendar_days"))
+def read_calendar_dimension(spark: SparkSession, folder: str, misfits_folder: str | None = None) -> DataFrame:
+    """The published calendar under its declared types; rows that contradict themselves are also written apart."""
+    days = read_calendar_dimension_of(read_table(spark, folder, "calendar_days"))
+    calendar_schema_violations(days).write.parquet(misfits_folder or run_folder(spark, "calendar-misfits"))
+    return days

@@ -8,6 +8,7 @@ from paystar.operators.measures import slice_star
 from paystar.plans import exchange, publish, quality
 from paystar.plans.reports import REPORTS, report
 from paystar.plans.star import load_star
+from paystar.sources.schemas import CALENDAR_DAYS_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,11 @@ def test_fact_is_stored_by_month_with_its_quarantine(spark, folder, tmp_path):
 def test_equal_numbers_are_one_value(spark):
     row = quality.profile_columns_of(spark.createDataFrame([(0.0,), (-0.0,)], "x double")).first()
     assert (row["distinct"], row.is_unique) == (1, False)
+
+
+def test_calendar_rows_that_contradict_themselves_are_written(spark, tmp_path):
+    # Made up: the second day carries the wrong month name.
+    days = [(20240101, "2024-01-01 00:00:00", 2024, 1, 1, "Jan", 1, "Mon", 0), (20240102, "2024-01-02 00:00:00", 2024, 1, 1, "Feb", 2, "Tue", 0)]
+    spark.createDataFrame(days, CALENDAR_DAYS_SCHEMA).write.parquet(str(tmp_path / "calendar_days.parquet"))
+    assert quality.read_calendar_dimension(spark, str(tmp_path), str(tmp_path / "misfits")).count() == 2
+    assert [r.date_id for r in spark.read.parquet(str(tmp_path / "misfits")).collect()] == [20240102]
