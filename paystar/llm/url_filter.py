@@ -25,13 +25,19 @@ def page_of(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_replace(path, r"[/\s]+$", ""))
 
 
+def _entry(entry: Column) -> Column:
+    """A list entry with its host in lower case; a path keeps its capitals, as in :func:`page_of`."""
+    host = F.substring_index(entry, "/", 1)
+    return F.concat(F.lower(host), F.substring(entry, F.length(host) + 1, F.length(entry)))
+
+
 def validity_intervals(history: DataFrame) -> DataFrame:
     """Turn a history (``entry``, ``day``, ``listed``) into intervals: ``entry``, ``since``, ``until``.
 
     An entry is active from ``since`` up to, but not on, ``until``, which is null if it was never removed.
     If an entry is both added and removed on one day it stays listed.  Rows with a null are left out.
     """
-    days = history.select(F.lower("entry").alias("entry"), F.col("day").cast("date").alias("day"), "listed").dropna()
+    days = history.select(_entry(F.col("entry")).alias("entry"), F.col("day").cast("date").alias("day"), "listed").dropna()
     changes = days.groupBy("entry", "day").agg(F.max("listed").alias("listed"))
     following = F.lead("day").over(Window.partitionBy("entry").orderBy("day"))
     return changes.select("entry", F.col("day").alias("since"), following.alias("until"), "listed").where("listed").drop("listed")

@@ -36,6 +36,13 @@ def test_captures_against_brute_force(spark):
     assert 50 < sum(r.kept for r in found.values()) < 250
 
 
+def test_capitals_count_in_paths_only(spark):
+    history = spark.createDataFrame([("Example.COM/About", START, True), ("b.org/p", START, True)], HISTORY)
+    urls = ["http://example.com/About", "http://EXAMPLE.com/About/?q", "http://example.com/about", "http://B.org/p", "http://b.org/P"]
+    found = by_id(filter_captures(spark.createDataFrame([(i, u, START, "", "", "") for i, u in enumerate(urls)], CAPTURES), history), "page_id")
+    assert [found[i].entries for i in range(5)] == [["example.com/About"], ["example.com/About"], [], ["b.org/p"], []]
+
+
 def test_odd_rows(spark):
     history = spark.createDataFrame([("a.com", START, True), (None, START, True), ("b.com", None, True), ("", START, True)], HISTORY)
     urls = [None, "", "a.com", "http://", "http:///a.com", "http://a.com", "http://a.com", "http://" + "a." * 50_000 + "a.com"]
