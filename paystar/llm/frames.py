@@ -66,6 +66,13 @@ def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 32)) < int(share * (1 << 32)))
 
 
+def sampled_of_each(rows: DataFrame, group: str, key: str, most: int) -> DataFrame:
+    """As :func:`sampled`, but about ``most`` rows of every group at the most, so a rare group is drawn whole."""
+    shares = rows.groupBy(group).agg(F.least(F.lit(1.0), most / F.count("*")).alias("_share"))
+    draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 32))
+    return rows.join(F.broadcast(shares), group).where(draw < F.col("_share") * (1 << 32)).drop("_share")
+
+
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``PORTION_BYTES`` of text, or one longer text.
 

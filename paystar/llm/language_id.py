@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm.frames import crc_fold, sampled, scored_rows, table
+from paystar.llm.frames import crc_fold, sampled_of_each, scored_rows, table
 from paystar.llm.hashed_features import SLOTS, gram_slots
 from paystar.llm.text_arrays import CHUNK_CHARACTERS, TextChunk, cut, decoded
 
-#: Labelled documents to learn from, at the most.
+#: Labelled documents to learn each language from, at the most.
 TRAINING_DOCUMENTS = 8_000
 #: Share of the pooled trigrams in every language's own, so that none is impossible.
 POOLED = 0.02
@@ -140,12 +140,12 @@ def _mixture(words: np.ndarray, begin: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn the trigrams of every ``lang`` from up to ``most`` rows of ``docs`` (``doc_id``, ``text``, ``lang``).
+    """Learn the trigrams of every ``lang`` from up to ``most`` of its rows in ``docs`` (``doc_id``, ``text``, ``lang``).
 
     Rows with a null are left out.  Without any row the model knows no language.
     """
-    chosen = F.broadcast(sampled(docs.select("doc_id", "lang").dropna(), "doc_id", most).select("doc_id").distinct())
-    texts = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang").join(chosen, "doc_id")
+    labelled = docs.select("doc_id", "text", "lang").dropna()
+    texts = sampled_of_each(labelled, "lang", "doc_id", most)
     counts = texts.select("text", "lang").mapInArrow(_count, "lang string, slot long, n long")
     found = counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
     names = found["lang"].combine_chunks().dictionary_encode()

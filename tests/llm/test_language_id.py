@@ -35,6 +35,15 @@ def test_single_and_mixed_texts(spark, model):
         assert abs(r.score - (0.7 if i % 3 == 0 else 1)) < 0.05
 
 
+def test_a_rare_language_is_learned(spark):
+    draw = random.Random(9)
+    rows = [(i, text(draw, "cc" if i < 3 else ("aa", "bb")[i % 2], 40), "cc" if i < 3 else ("aa", "bb")[i % 2], "s") for i in range(3_000)]
+    model = fit_languages(documents(spark, rows), most=20)
+    assert model.languages == ["aa", "bb", "cc"]
+    found = identify_languages(documents(spark, [(i, text(draw, "cc", 40)) for i in range(20)]), model).collect()
+    assert {r.lang_pred for r in found} == {"cc"}
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "123 $ \n"), (4, "ka" * 100_000), (5, "東京"), (None, "shamitu"), (6, "gräf")]
     found = by_id(identify_languages(documents(spark, rows), model))
