@@ -1,4 +1,10 @@
-"""Texts of short, common software licences, without their copyright lines, by SPDX identifier."""
+"""Texts of common licences by SPDX identifier, and the other forms in which each is handed on.
+
+Short texts stand here, without their copyright lines; long ones are the files in ``licenses``.  A text
+doesn't say whether later versions may be chosen, so the GNU licences have identifiers without that part.
+"""
+
+from importlib.resources import files
 
 _NO_WARRANTY = """\
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
@@ -8,6 +14,33 @@ OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER T
 OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
 """
 
+_BSD_START = """\
+Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+"""
+_BSD_NAMES = """\
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission.
+
+"""
+_BSD_END = """\
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR
+ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED
+TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE.
+"""
+
 KNOWN_LICENSES = {
     "MIT": """\
 MIT License
@@ -53,4 +86,45 @@ original software.
 
 3. This notice may not be removed or altered from any source distribution.
 """,
+    "BSD-2-Clause": _BSD_START + _BSD_END,
+    "BSD-3-Clause": _BSD_START + _BSD_NAMES + _BSD_END,
+}
+KNOWN_LICENSES |= {
+    f.name.removesuffix(".txt"): f.read_text("utf-8")
+    for f in sorted((files("paystar.llm") / "licenses").iterdir(), key=lambda f: f.name)
+}
+
+#: Headings under which the short texts are found; each is found without a heading as well.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "Expat License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "Zlib": ["zlib License", "The zlib License", "The zlib/libpng License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "BSD License"],
+}
+#: Wordings that are in use beside those above: the text of a licence, and what stands in its place.
+WORDINGS = {
+    "ISC": [("modify, and/or distribute", "modify, and distribute")],
+    "BSD-2-Clause": [("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR")],
+    "BSD-3-Clause": [
+        ("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR"),
+        ("BY THE COPYRIGHT HOLDERS AND", "BY THE REGENTS AND"),
+        ("the copyright holder nor", "the University nor"),
+    ],
 }
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Identifier and text of every known form: each wording, under each heading, with and without an appendix."""
+    forms = []
+    for name, text in KNOWN_LICENSES.items():
+        bodies = [text.removeprefix("MIT License\n")]
+        for usual, other in WORDINGS.get(name, []):
+            bodies += [b.replace(usual, other) for b in bodies]
+        if _END_OF_TERMS in text:
+            terms = text[: text.index(_END_OF_TERMS)]
+            bodies += [terms, terms + _END_OF_TERMS]
+        forms += [(name, f"{heading}\n\n{body}") for heading in ["", *HEADINGS.get(name, [])] for body in bodies]
+    return forms

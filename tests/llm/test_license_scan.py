@@ -1,5 +1,5 @@
 from paystar.llm.license_scan import canonical, find_licenses
-from paystar.llm.license_texts import KNOWN_LICENSES
+from paystar.llm.license_texts import KNOWN_LICENSES, known_texts
 from rows import by_id, documents
 
 
@@ -22,3 +22,15 @@ def test_layouts_and_spellings(spark):
 def test_known_licenses_differ():
     assert len({canonical(t) for t in KNOWN_LICENSES.values()}) == len(KNOWN_LICENSES)
     assert canonical("The  Licence,\nwhilst") == canonical("the license: while") == "the license while"
+
+
+def license_ids(spark, texts):
+    known = spark.createDataFrame(known_texts(), "license_id string, text string")
+    found = by_id(find_licenses(documents(spark, list(enumerate(texts))).repartition(16), known))
+    return [found[i].license_id for i in range(len(texts))]
+
+
+def test_common_licenses_with_and_without_heading(spark):
+    mit = KNOWN_LICENSES["MIT"].removeprefix("MIT License\n")
+    texts = [mit, "The ISC License\n\n" + KNOWN_LICENSES["ISC"], *map(KNOWN_LICENSES.get, ["Apache-2.0", "BSD-3-Clause", "GPL-3.0", "CC0-1.0"])]
+    assert license_ids(spark, texts) == ["MIT", "ISC", "Apache-2.0", "BSD-3-Clause", "GPL-3.0", "CC0-1.0"]
