@@ -1,3 +1,5 @@
+import textwrap
+
 from paystar.llm.license_scan import canonical, find_licenses
 from paystar.llm.license_texts import KNOWN_LICENSES, known_texts
 from rows import by_id, documents
@@ -34,3 +36,23 @@ def test_common_licenses_with_and_without_heading(spark):
     mit = KNOWN_LICENSES["MIT"].removeprefix("MIT License\n")
     texts = [mit, "The ISC License\n\n" + KNOWN_LICENSES["ISC"], *map(KNOWN_LICENSES.get, ["Apache-2.0", "BSD-3-Clause", "GPL-3.0", "CC0-1.0"])]
     assert license_ids(spark, texts) == ["MIT", "ISC", "Apache-2.0", "BSD-3-Clause", "GPL-3.0", "CC0-1.0"]
+
+
+def test_every_license_at_any_width_and_on_one_line(spark):
+    notices = ["", "Copyright (c) 2024 Jane Doe and Others, Inc. All rights reserved.\n\n", "Copyright The Example Authors\n\n"]  # made up
+    cases = []
+    for name, text in KNOWN_LICENSES.items():
+        for notice in notices:
+            flat = " ".join((notice + text).split())
+            cases += [(name, notice + text), (name, flat)]
+            cases += [(name, textwrap.fill(flat, width, break_long_words=False)) for width in range(20, 121, 4)]
+    assert license_ids(spark, [text for _, text in cases]) == [name for name, _ in cases]
+
+
+def test_headings_and_further_terms(spark):
+    mit, isc = KNOWN_LICENSES["MIT"].removeprefix("MIT License\n"), KNOWN_LICENSES["ISC"]
+    notice = "Copyright (c) 2024 Jane Doe"  # made up, as are the terms below
+    texts = [mit, f"The MIT License (MIT)\n\n{notice}\n{mit}", f"ISC License {notice} {isc}", KNOWN_LICENSES["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2024 Jane Doe")]
+    assert license_ids(spark, texts) == ["MIT", "MIT", "ISC", "Apache-2.0"]
+    changed = [f"{notice}. You must not sell it. {mit}", f"{notice}\nCommercial use is forbidden.\n{mit}", f"{mit}\n{notice}\n\nOne more condition."]
+    assert license_ids(spark, changed) == [None] * 3
