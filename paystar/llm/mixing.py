@@ -84,19 +84,24 @@ def mix_sources(
     )
 
 
-def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
+def mixed_texts(docs: DataFrame, whole: bool = False, **settings) -> DataFrame:
     """The documents of the mix, with all their columns: as often as the mix takes them.
 
     ``settings`` are those of :func:`mix_sources`.  Documents that the mix doesn't take, among them those
     without words, are left out.  Where a source's budget ends inside a document, its last copy has only
-    the words up to there; a column ``n_chars``, if there is one, follows.
+    the words up to there; a column ``n_chars``, if there is one, follows.  With ``whole`` that copy is whole
+    or left out, whichever comes nearer to the budget.
     """
     keyed = docs.withColumn("_row_key", F.struct(row_key(), "source"))
     mixed = mix_sources(keyed.select(F.col("_row_key").alias("doc_id"), "text", "source"), **settings)
     # equal rows are interchangeable, so what they take together is dealt out again
     words = mixed.where("taken > 0").groupBy(F.col("doc_id").alias("_row_key")).agg(F.sum("taken").alias("_words"), F.first("size").alias("_size"))
     taken = keyed.join(words, "_row_key").dropDuplicates(["_row_key"])
-    copies = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_words") / F.col("_size")))))
+    times = F.col("_words") / F.col("_size")
+    if whole:
+        repeated = taken.withColumn("_times", F.round(times).cast("int")).where("_times > 0")
+        return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*(f"`{c}`" for c in docs.columns))
+    copies = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(times))))
     left = F.col("_words") - (F.col("_copy") - 1) * F.col("_size")
     pieces = F.split("text", WORD_BEGINS)  # each word with the white space after it
     ahead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)

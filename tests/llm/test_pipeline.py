@@ -36,6 +36,14 @@ def test_mixed_texts_hold_the_words_of_the_mix(spark):
     assert 0 <= 1.5 * sum(sizes.values()) - sum(total.values()) < 3
 
 
+def test_the_mix_stage_passes_on_whole_texts(spark):
+    for sizes in ([10, 10, 10], [7], [5, 1_000], [1, 2, 3, 500]):
+        rows = [(i, "w " * n, "en", "s") for i, n in enumerate(sizes)]
+        found = corpus_pipeline.mix_to_weights(spark, documents(spark, rows), "").collect()
+        assert all(r.text == rows[r.doc_id][1] and r.n_chars == len(r.text) for r in found)
+        assert abs(sum(len(r.text.split()) for r in found) - 1.5 * sum(sizes)) <= max(sizes) / 2 + 1
+
+
 def test_stages_keep_columns_and_take_effect(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
