@@ -105,7 +105,7 @@ def hand_down(levels: Sequence[DataFrame], roots: DataFrame, fan_out: int) -> Da
     """``siblings`` of every leaf: one entry for each level of its line, from the leaf up, then those of its root in ``roots``."""
     above = roots.withColumn("slot", F.lit(0).cast("long"))
     for level in reversed(levels):
-        parents = above.withColumnRenamed("slot", "_parent")
+        parents = settled(above).withColumnRenamed("slot", "_parent")  # keeps each level a small job of its own
         own = F.when(F.col("size") > 1, F.array(F.struct("left", "right"))).otherwise(F.array().cast(_SIBLINGS))
         above = level.withColumn("_parent", F.floor(F.col("slot") / fan_out)).join(parents, ["group", "_parent"]).select(
             "group", "slot", F.concat(own, "siblings").alias("siblings"), *[c for c in roots.columns if c not in ("group", "siblings")]
