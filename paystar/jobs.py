@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystar.operators import evaluation
 from paystar.operators import measures as ms
 from paystar.operators import time_measures as tm
 from paystar.plans import analyses as an
@@ -184,7 +185,7 @@ def method_success_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _monthly(spark: SparkSession, folder: str, measure: str) -> DataFrame:
-    return ms.evaluate_measures(_star(spark, folder), [measure], by=MONTH)
+    return evaluation.evaluate_measures(_star(spark, folder), [measure], by=MONTH)
 
 
 def total_transaction_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,11 +233,11 @@ def foreign_currency_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekend_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return ms.evaluate_measures(_star(spark, folder), ["weekend_spend"], by=["year"])
+    return evaluation.evaluate_measures(_star(spark, folder), ["weekend_spend"], by=["year"])
 
 
 def weekday_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return ms.evaluate_measures(_star(spark, folder), ["weekday_spend"], by=["year"])
+    return evaluation.evaluate_measures(_star(spark, folder), ["weekday_spend"], by=["year"])
 
 
 def mtd_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,7 +306,7 @@ def city_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def receiver_bank_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Successful value, count and success rate per receiving bank (receiver role)."""
-    return ms.evaluate_measures(
+    return evaluation.evaluate_measures(
         _star(spark, folder),
         ["total_transaction_value", "total_transactions", "success_rate"],
         by=["bank_name"],
@@ -316,7 +317,7 @@ def receiver_bank_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def transfer_value_by_type_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Successful transfer value under each transaction-type slice (the measure's filter wins)."""
-    return ms.evaluate_measures(
+    return evaluation.evaluate_measures(
         _star(spark, folder), [ms.TRANSFER_VALUE], by=["transaction_type"], keep_empty=True
     )
 
@@ -324,7 +325,7 @@ def transfer_value_by_type_slice(spark: SparkSession, folder: str) -> DataFrame:
 def status_sliced_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Overview cards per status slice; only the denominators follow the slice."""
     rows = ms.Measure("rows_in_slice", "count", zero_is_null=False)
-    return ms.evaluate_measures(
+    return evaluation.evaluate_measures(
         _star(spark, folder),
         [
             rows,
@@ -349,7 +350,7 @@ def purpose_share_within_city(spark: SparkSession, folder: str) -> DataFrame:
         value,
         city_value,
     )
-    return ms.evaluate_measures(
+    return evaluation.evaluate_measures(
         _star(spark, folder),
         [value, city_value, share],
         by=["city", "purpose"],
@@ -360,7 +361,7 @@ def purpose_share_within_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_bank_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and sending bank: successful value and count, rates and failed value."""
-    return ms.evaluate_measures(
+    return evaluation.evaluate_measures(
         _star(spark, folder),
         [
             "total_transaction_value",
@@ -376,7 +377,7 @@ def monthly_bank_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_measures(spark: SparkSession, folder: str) -> DataFrame:
     """A sample evaluation: core measures per year and purpose, sliced to mobile devices."""
-    return ms.evaluate_measures(
+    return evaluation.evaluate_measures(
         _star(spark, folder),
         ["total_transaction_value", "total_transactions", "average_ticket_size", "success_rate", "failure_rate"],
         by=["year", "purpose"],
@@ -392,7 +393,7 @@ def derived_measure(spark: SparkSession, folder: str) -> DataFrame:
         ms.TOTAL_FAILED_VALUE,
         ms.ALL_VALUE,
     )
-    return ms.evaluate_measures(_star(spark, folder), [at_risk_share], by=MONTH)
+    return evaluation.evaluate_measures(_star(spark, folder), [at_risk_share], by=MONTH)
 
 
 # ------------------------------------------------------------------- reports

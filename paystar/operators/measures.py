@@ -259,7 +259,7 @@ def modelled_fact(star: Star, columns: set[str], role: str = "sender") -> DataFr
     return df
 
 
-def _slice(df: DataFrame, filters: Mapping[str, Sequence]) -> DataFrame:
+def slice_rows(df: DataFrame, filters: Mapping[str, Sequence]) -> DataFrame:
     for col, values in filters.items():
         vals = [v for v in values if v is not None]
         cond = F.col(col).isin(vals) if vals else F.lit(False)
@@ -276,7 +276,7 @@ class SlicedStar(Star):
         self.star, self.filters, self.role = star, dict(filters), role
 
     def _rows(self, *columns: str) -> DataFrame:
-        return _slice(modelled_fact(self.star, {*self.filters, *columns}, self.role), self.filters)
+        return slice_rows(modelled_fact(self.star, {*self.filters, *columns}, self.role), self.filters)
 
     @property
     def payments(self) -> DataFrame:
@@ -312,7 +312,7 @@ def _beside(groups: DataFrame, part: DataFrame, keys: list[str]) -> DataFrame:
     return groups.withColumn("_one", one).join(part.withColumn("_one", one), "_one", "left").drop("_one")
 
 
-def evaluate_measures(
+def evaluate_row_measures(
     star: Star,
     measures: Sequence[Measure | Derived | str],
     by: Sequence[str] = (),
@@ -320,7 +320,7 @@ def evaluate_measures(
     role: str = "sender",
     keep_empty: bool = False,
 ) -> DataFrame:
-    """Evaluate measures under a grouping and a slice.
+    """Evaluate measures that are aggregates of the fact's rows, under a grouping and a slice.
 
     Returns one row per group of ``by`` present in the sliced fact, with one
     column per requested measure.  Groups where every requested measure is NULL
@@ -348,12 +348,12 @@ def evaluate_measures(
         contexts.setdefault((ctx_by, ctx_filters), []).append(b)
 
     full_key = (tuple(by), tuple(sorted((c, tuple(v)) for c, v in filters.items())))
-    grid = _slice(fact, filters).groupBy(*by).agg(
+    grid = slice_rows(fact, filters).groupBy(*by).agg(
         F.count(F.lit(1)).alias("_grid_rows"),
         *[b.aggregate().alias(b.name) for b in contexts.pop(full_key, [])],
     )
     for (ctx_by, ctx_filters), ms in contexts.items():
-        part = _slice(fact, dict(ctx_filters)).groupBy(*ctx_by).agg(
+        part = slice_rows(fact, dict(ctx_filters)).groupBy(*ctx_by).agg(
             *[b.aggregate().alias(b.name) for b in ms]
         )
         if not ctx_by:

@@ -1,25 +1,23 @@
 """Time-intelligence measures over the gap-free calendar.
 
-These look outside the current day: month- and quarter-to-date totals, the
-previous calendar month, the same month a year earlier and a seven-calendar-day
-moving average.  The fact is aggregated to one row per day first; the daily
-totals are laid onto the calendar (days without transactions stay NULL, so they
-neither add to totals nor lower averages) and every window runs over calendar
-rows, never over the fact.  With ``by``, each member of those columns, such as each
-city, has a calendar of its own that begins with its first payment.
+These look outside the period in scope: month- and quarter-to-date totals, the previous calendar month, the same
+period a year earlier and an average of seven calendar days.  The fact is aggregated to one row per member and day
+first; running totals over these rows then give the value of any range of days.  No window runs over the fact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.dates import id_month, id_to_date, id_year
 from paystar.operators.joins import null_safe_join
+from paystar.operators.measures import SlicedStar, modelled_fact, slice_rows
 from paystar.operators.ranking import rank_desc
-from paystar.plans.star import Star, calendar_columns
+from paystar.plans.star import RawStar, Star, build_calendar_for, calendar_columns
+from paystar.session import ensure_checkpoint_dir
 
 
 def _ok():
@@ -40,20 +38,26 @@ def daily_calendar(star: Star, by: Sequence[str] = ()) -> DataFrame:
     return calendar_columns(days, *by, "day_value")
 
 
-def monthly_calendar(star: Star, by: Sequence[str] = ()) -> DataFrame:
-    """One row per calendar month (and member) with its successful value and the values it is compared with.
+#: The stretches of days that time measures look at, from the first and last day in scope.
+RANGES = ("value", "month", "quarter", "previous", "prior", "week")
 
-    ``value`` is NULL for a month without successful rows; ``previous_value`` is
-    the calendar month before, ``prior_year_value`` the same month a year
-    earlier (NULL before the calendar starts).
-    """
-    months = daily_calendar(star, by).groupBy(*by, "year", "month").agg(
-        F.sum("day_value").alias("value"), F.max("full_date").alias("month_end")
-    )
-    order = Window.partitionBy(*by).orderBy("year", "month")
-    return months.withColumn("previous_value", F.lag("value", 1).over(order)).withColumn(
-        "prior_year_value", F.lag("value", 12).over(order)
-    )
+
+def _range(name: str) -> tuple[Column, Column]:
+    first, last = F.col("_first"), F.col("_last")
+    if name == "value":
+        return first, last
+    if name == "month":
+        return F.trunc(last, "month"), last
+    if name == "quarter":
+        return F.trunc(last, "quarter"), last
+    if name == "previous":
+        return F.add_months(F.trunc(first, "month"), -1), F.date_sub(F.trunc(first, "month"), 1)
+    if name == "week":
+        return F.date_sub(last, 6), last
+    # whole months compare with whole months, so February with all days of February
+    whole = (first == F.trunc(first, "month")) & (last == F.last_day(last))
+    a_year_before = F.add_months(last, -12)
+    return F.add_months(first, -12), F.when(whole, F.last_day(a_year_before)).otherwise(a_year_before)
 
 
 def growth(current, base):
@@ -63,63 +67,128 @@ def growth(current, base):
     )
 
 
-def _to_date(star: Star, period: str, name: str, by: Sequence[str]) -> DataFrame:
-    so_far = Window.partitionBy(*by, "year", period).orderBy("full_date").rowsBetween(Window.unboundedPreceding, 0)
-    days = daily_calendar(star, by).withColumn(name, F.sum("day_value").over(so_far).cast("double"))
-    return days.where(F.col(name).isNotNull()).select(*by, "full_date", name)
+#: Each time measure: the ranges it needs, and its value from their totals.
+TIME_MEASURES: dict[str, tuple[tuple[str, ...], Callable[[], Column]]] = {
+    "mtd_value": (("month",), lambda: F.col("_month").cast("double")),
+    "qtd_value": (("quarter",), lambda: F.col("_quarter").cast("double")),
+    "previous_month_value": (("previous",), lambda: F.col("_previous").cast("double")),
+    "mom_growth": (("value", "previous"), lambda: growth(F.col("_value"), F.col("_previous"))),
+    "yoy_growth": (("value", "prior"), lambda: growth(F.col("_value"), F.col("_prior"))),
+    "moving_average_7d": (("week",), lambda: F.try_divide(F.col("_week").cast("double"), F.col("_week_days").cast("double"))),
+}
 
+DATE_COLUMNS = ("year", "quarter", "month", "full_date", "is_weekend", "day_type", "date_id")
 
-def mtd_value(star: Star, by: Sequence[str] = ()) -> DataFrame:
-    """Successful value from the first of the month to each calendar day."""
-    return _to_date(star, "month", "mtd_value", by)
 
+def periods_in_scope(days: DataFrame, by: Sequence[str], filters: Mapping[str, Sequence]) -> DataFrame:
+    """First and last day of every period that ``by`` makes of the days that a slice shows.
 
-def qtd_value(star: Star, by: Sequence[str] = ()) -> DataFrame:
-    """Successful value from the first day of the quarter to each calendar day."""
-    return _to_date(star, "quarter", "qtd_value", by)
+    The days of a period must follow each other: "until the last day in scope" has no meaning for Mondays only.
+    """
+    day_type = F.when(F.col("is_weekend") == 1, "Weekend").otherwise("Weekday")
+    shown = slice_rows(days.withColumn("day_type", day_type), filters)
+    periods = shown.groupBy(*by).agg(
+        F.min("full_date").alias("_first"), F.max("full_date").alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    if not periods.where(F.col("_n") <= F.datediff("_last", "_first")).isEmpty():
+        raise ValueError("time measures need periods without gaps: group or slice by whole days, months, quarters or years")
+    return periods.where(F.col("_first").isNotNull()).drop("_n")
 
 
-def moving_average_daily(star: Star, days: int = 7, by: Sequence[str] = ()) -> DataFrame:
-    """Mean daily successful value over the ``days`` calendar days ending at each day.
+def range_totals(daily: DataFrame, members: Sequence[str], periods: DataFrame, ranges: Sequence[str]) -> DataFrame:
+    """Totals of each member over ranges of days that follow from each period.
 
-    Days without a successful row are skipped, not counted as zero.
+    ``daily`` has one row per member and day with ``day_value``.  Running totals are read at the days where a range
+    begins or ends, so a range of any length is the difference of two look-ups: ``_name`` is its value (NULL without
+    a day that has one) and ``_name_days`` the number of such days.  Rows are members times look-up days, not times
+    the days of their ranges.
     """
-    w = Window.partitionBy(*by).orderBy(F.unix_date("full_date")).rangeBetween(-(days - 1), 0)
-    return daily_calendar(star, by).withColumn(
-        "moving_average_7d", F.avg(F.col("day_value").cast("double")).over(w)
+    period = [c for c in periods.columns if c not in ("_first", "_last")]
+    edges = []
+    for name in ranges:
+        first, last = _range(name)
+        edges += [F.struct(F.lit(name).alias("range"), F.lit(-1).alias("sign"), F.date_sub(first, 1).alias("day"))]
+        edges += [F.struct(F.lit(name).alias("range"), F.lit(1).alias("sign"), last.alias("day"))]
+    edges = periods.select(*period, F.explode(F.array(*edges)).alias("_edge")).select(*period, "_edge.*")
+    days = edges.agg(F.sort_array(F.collect_set("day"))).scalar()
+    begins = daily.groupBy(*members).agg(F.min("full_date").alias("_begin"))
+    looks = begins.select(*members, "_begin", F.explode(days).alias("day")).where("day >= _begin").drop("_begin")
+    nothing = F.lit(None)
+    points = daily.select(*members, F.col("full_date").alias("day"), "day_value", F.lit(1).alias("_one"), F.lit(False).alias("_look")).union(
+        looks.select(*members, "day", nothing.cast(daily.schema["day_value"].dataType), nothing.cast("int"), F.lit(True))
     )
+    so_far = Window.partitionBy(*members).orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
+    totals = points.withColumns({"_total": F.sum("day_value").over(so_far), "_days": F.sum("_one").over(so_far)}).where("_look")
+    # a few rows for each day of the calendar, however much data there is
+    met = totals.join(F.broadcast(edges), "day")
 
+    def part(name: str, column: str) -> Column:
+        return F.sum(F.when(F.col("range") == name, F.col("sign") * F.col(column)))
 
-def moving_average_7d(star: Star, by: Sequence[str] = ()) -> DataFrame:
-    """Mean daily successful value over the seven calendar days ending at each day."""
-    days = moving_average_daily(star, by=by)
-    return days.where(F.col("moving_average_7d").isNotNull()).select(*by, "full_date", "moving_average_7d")
+    sums = met.groupBy(*members, *period).agg(
+        *[part(n, "_total").alias(f"_{n}") for n in ranges], *[part(n, "_days").alias(f"_{n}_days") for n in ranges]
+    )
+    return sums.withColumns({f"_{n}": F.when(F.col(f"_{n}_days") > 0, F.col(f"_{n}")) for n in ranges})
 
 
-def previous_month_value(star: Star, by: Sequence[str] = ()) -> DataFrame:
-    """Successful value of the whole preceding calendar month, per calendar month."""
-    return (
-        monthly_calendar(star, by)
-        .where(F.col("previous_value").isNotNull())
-        .select(*by, "year", "month", F.col("previous_value").cast("double").alias("previous_month_value"))
+def evaluate_time_measures(
+    star: Star, names: Sequence[str], by: Sequence[str] = (), filters: Mapping[str, Sequence] | None = None, role: str = "sender"
+) -> DataFrame:
+    """Time measures under any grouping and slice.
+
+    A slice on dates chooses the periods that are shown; all other slices choose the payments that count.  So March
+    alone still shows February's value.  Groups without a value have no row.
+    """
+    if isinstance(star, SlicedStar):
+        star, filters, role = star.star, {**star.filters, **(filters or {})}, star.role
+    filters = {c: v for c, v in (filters or {}).items() if c != "status"}
+    members = [c for c in by if c not in DATE_COLUMNS]
+    others = {c: v for c, v in filters.items() if c not in DATE_COLUMNS}
+    fact = modelled_fact(star, {*members, *others}, role)
+    # every day of the fact is there, so the calendar needs no second look at it
+    ensure_checkpoint_dir(star.payments.sparkSession)
+    daily = fact.groupBy(*dict.fromkeys([*members, *others]), "date_id").agg(F.sum(F.when(_ok(), F.col("amount"))).alias("day_value")).checkpoint()
+    days = build_calendar_for(daily) if isinstance(star, RawStar) else star.dim_date
+    periods = periods_in_scope(days, [c for c in by if c in DATE_COLUMNS], {c: v for c, v in filters.items() if c in DATE_COLUMNS})
+    paid = slice_rows(daily, others).where("day_value is not null")
+    if "bank_name" in members:
+        paid = paid.where("bank_name is not null")
+    paid = paid.groupBy(*members, id_to_date(F.col("date_id")).alias("full_date")).agg(
+        F.sum("day_value").alias("day_value")
     )
+    needed = [r for r in RANGES if any(r in TIME_MEASURES[n][0] for n in names)]
+    found = range_totals(paid, members, periods, needed).select(*by, *[TIME_MEASURES[n][1]().alias(n) for n in names])
+    return found.where(F.coalesce(*names).isNotNull())
+
+
+def mtd_value(star: Star, by: Sequence[str] = ()) -> DataFrame:
+    """Successful value from the first of the month to each calendar day."""
+    return evaluate_time_measures(star, ["mtd_value"], [*by, "full_date"])
+
+
+def qtd_value(star: Star, by: Sequence[str] = ()) -> DataFrame:
+    """Successful value from the first day of the quarter to each calendar day."""
+    return evaluate_time_measures(star, ["qtd_value"], [*by, "full_date"])
 
 
-def mom_growth_by_month(star: Star, by: Sequence[str] = ()) -> DataFrame:
-    """Every calendar month with its value and growth against the previous calendar month."""
-    return monthly_calendar(star, by).withColumn("mom_growth", growth(F.col("value"), F.col("previous_value")))
+def moving_average_7d(star: Star, by: Sequence[str] = ()) -> DataFrame:
+    """Mean daily successful value over the seven calendar days ending at each day; days without one are skipped."""
+    return evaluate_time_measures(star, ["moving_average_7d"], [*by, "full_date"])
+
+
+def previous_month_value(star: Star, by: Sequence[str] = ()) -> DataFrame:
+    """Successful value of the whole preceding calendar month, per calendar month."""
+    return evaluate_time_measures(star, ["previous_month_value"], [*by, "year", "month"])
 
 
 def mom_growth(star: Star, by: Sequence[str] = ()) -> DataFrame:
     """Month-over-month growth of successful value, as a fraction; an empty month after an active one is -1."""
-    months = mom_growth_by_month(star, by)
-    return months.where(F.col("mom_growth").isNotNull()).select(*by, "year", "month", "mom_growth")
+    return evaluate_time_measures(star, ["mom_growth"], [*by, "year", "month"])
 
 
 def yoy_growth(star: Star, by: Sequence[str] = ()) -> DataFrame:
     """Growth of each month's successful value against the same month a year earlier."""
-    months = monthly_calendar(star, by).withColumn("yoy_growth", growth(F.col("value"), F.col("prior_year_value")))
-    return months.where(F.col("yoy_growth").isNotNull()).select(*by, "year", "month", "yoy_growth")
+    return evaluate_time_measures(star, ["yoy_growth"], [*by, "year", "month"])
 
 
 def monthly_city_scorecard(star: Star) -> DataFrame:

@@ -8,11 +8,12 @@ their year.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from inspect import signature
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystar.operators import time_measures as tm
+from paystar.operators.evaluation import evaluate_measures
 from paystar.operators.measures import (
     AVERAGE_TICKET_SIZE,
     EXCEEDS_BALANCE_COUNT,
@@ -26,10 +27,9 @@ from paystar.operators.measures import (
     TOTAL_TRANSACTIONS,
     bank_flows,
     SlicedStar,
-    evaluate_measures,
     slice_star,
 )
-from paystar.operators.ranking import column_total, rank_desc
+from paystar.operators.ranking import column_total
 from paystar.plans.analyses import age_band, day_type
 from paystar.plans.star import Star
 
@@ -64,22 +64,9 @@ def overview_kpis(star: Star, filters: Filters = None) -> DataFrame:
     )
 
 
-def overview_monthly(star: Star) -> DataFrame:
+def overview_monthly(star: Star, filters: Filters = None) -> DataFrame:
     """Monthly successful value beside the 7-day moving average read at each month's last day."""
-    months = tm.monthly_calendar(star).select("year", "month", "value", "month_end")
-    ma = tm.moving_average_daily(star).select(
-        F.col("full_date").alias("month_end"), "moving_average_7d"
-    )
-    return (
-        months.join(ma, "month_end", "left")
-        .where(F.col("value").isNotNull() | F.col("moving_average_7d").isNotNull())
-        .select(
-            "year",
-            "month",
-            F.col("value").cast("double").alias("total_transaction_value"),
-            "moving_average_7d",
-        )
-    )
+    return evaluate_measures(star, ["total_transaction_value", "moving_average_7d"], ["year", "month"], filters)
 
 
 def overview_by_type(star: Star) -> DataFrame:
@@ -106,24 +93,10 @@ def spending_by_purpose(star: Star) -> DataFrame:
     return _ok_value_by(star, "purpose")
 
 
-def spending_merchant_table(star: Star) -> DataFrame:
-    """Per merchant: successful count, value, average ticket and rank by value."""
-    stats = star.payments.groupBy("merchant_name").agg(
-        F.nullif(F.count_if(_ok()), F.lit(0)).alias("total_transactions"),
-        F.sum(F.when(_ok(), F.col("amount"))).cast("double").alias("total_transaction_value"),
-    )
-    ranked = rank_desc(
-        stats.withColumn("_value", F.coalesce("total_transaction_value", F.lit(0.0))), "_value", "merchant_rank"
-    )
-    return ranked.select(
-        "merchant_name",
-        "total_transactions",
-        "total_transaction_value",
-        F.try_divide(F.col("total_transaction_value"), F.col("total_transactions").cast("double")).alias(
-            "average_ticket_size"
-        ),
-        "merchant_rank",
-    )
+def spending_merchant_table(star: Star, filters: Filters = None) -> DataFrame:
+    """Per merchant: successful count, value, average ticket and rank by value among all merchants."""
+    columns = ["total_transactions", "total_transaction_value", "average_ticket_size", "merchant_rank"]
+    return evaluate_measures(star, columns, ["merchant_name"], filters)
 
 
 def spending_day_type(star: Star) -> DataFrame:
@@ -198,18 +171,9 @@ def flow_by_bank(star: Star) -> DataFrame:
     return bank_flows(star)
 
 
-def flow_mom_growth(star: Star) -> DataFrame:
+def flow_mom_growth(star: Star, filters: Filters = None) -> DataFrame:
     """Monthly successful value and month-over-month growth against the calendar month before."""
-    return (
-        tm.mom_growth_by_month(star)
-        .where(F.col("value").isNotNull() | F.col("mom_growth").isNotNull())
-        .select(
-            "year",
-            "month",
-            F.col("value").cast("double").alias("total_transaction_value"),
-            "mom_growth",
-        )
-    )
+    return evaluate_measures(star, ["total_transaction_value", "mom_growth"], ["year", "month"], filters)
 
 
 def flow_quarterly_by_type(star: Star) -> DataFrame:
@@ -222,18 +186,9 @@ def flow_quarterly_by_type(star: Star) -> DataFrame:
     )
 
 
-def flow_mtd_vs_previous(star: Star) -> DataFrame:
+def flow_mtd_vs_previous(star: Star, filters: Filters = None) -> DataFrame:
     """Month-to-date value at each month's end beside the previous month's value."""
-    return (
-        tm.monthly_calendar(star)
-        .where(F.col("value").isNotNull() | F.col("previous_value").isNotNull())
-        .select(
-            "year",
-            "month",
-            F.col("value").cast("double").alias("mtd_value"),
-            F.col("previous_value").cast("double").alias("previous_month_value"),
-        )
-    )
+    return evaluate_measures(star, ["mtd_value", "previous_month_value"], ["year", "month"], filters)
 
 
 REPORTS = {
@@ -261,6 +216,6 @@ def report(star: Star, name: str, filters: Filters = None) -> DataFrame:
     build = REPORTS[name]
     if not filters:
         return build(star)
-    if build in (overview_kpis, quality_kpis, quality_bank_failures):
-        return build(star, filters)  # measures of which a part follows a slice on the status
+    if "filters" in signature(build).parameters:
+        return build(star, filters)  # each measure decides which parts of the slice it follows
     return build(SlicedStar(star, filters) if build is quality_breach_table else slice_star(star, filters))

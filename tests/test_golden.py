@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from golden import golden_export_rows, write_delivery
 from paystar import jobs
 from paystar.operators import measures as ms
+from paystar.operators.evaluation import evaluate_measures
 from paystar.operators import time_measures as tm
 from paystar.plans import analyses as an
 from paystar.plans import quality
@@ -59,7 +60,7 @@ def test_calendar_is_whole_years(star):
 
 
 def test_core_measures(star):
-    r = ms.evaluate_measures(
+    r = evaluate_measures(
         star,
         ["total_transaction_value", "total_transactions", "average_ticket_size", "success_rate", "failure_rate", "total_failed_value"],
         keep_empty=True,
@@ -71,7 +72,7 @@ def test_core_measures(star):
 
 
 def test_measure_filter_replaces_status_slice(star):
-    r = ms.evaluate_measures(
+    r = evaluate_measures(
         star, ["total_transaction_value", "success_rate"], filters={"status": ["Failed"]}, keep_empty=True
     ).first()
     assert r["total_transaction_value"] == 600
@@ -81,7 +82,7 @@ def test_measure_filter_replaces_status_slice(star):
 def test_strict_balance_flag_and_breach_order(star):
     ids = [r["transaction_id"] for r in an.top_balance_breaches(star).collect()]
     assert ids == ["T5", "T7", "T9", "T3"]
-    r = ms.evaluate_measures(star, ["exceeds_balance_rate"], keep_empty=True).first()
+    r = evaluate_measures(star, ["exceeds_balance_rate"], keep_empty=True).first()
     assert math.isclose(r["exceeds_balance_rate"], 4 / 9)
 
 
@@ -111,21 +112,21 @@ def test_failure_rate_by_sending_bank(star):
 
 
 def test_day_type_split(star):
-    r = ms.evaluate_measures(star, ["weekend_spend", "weekday_spend"], keep_empty=True).first()
+    r = evaluate_measures(star, ["weekend_spend", "weekday_spend"], keep_empty=True).first()
     assert (r["weekend_spend"], r["weekday_spend"]) == (230.0, 370.0)
 
 
 def test_transfer_share_by_count_and_by_value(star):
     by_count = {r["transaction_type"]: r["pct_of_txns"] for r in an.spend_by_type(star).collect()}
     assert by_count["Transfer"] == 42.86
-    r = ms.evaluate_measures(star, ["transfer_share"], keep_empty=True).first()
+    r = evaluate_measures(star, ["transfer_share"], keep_empty=True).first()
     assert math.isclose(r["transfer_share"], 370 / 600)
 
 
 def test_foreign_currency_by_rows_and_by_measure(star):
     got = {r["currency"]: r["total_amount"] for r in an.foreign_currency_spend(star).collect()}
     assert got == {"GBP": 150.0, "USD": 10.0}
-    r = ms.evaluate_measures(star, ["foreign_currency_value", "foreign_currency_share"], keep_empty=True).first()
+    r = evaluate_measures(star, ["foreign_currency_value", "foreign_currency_share"], keep_empty=True).first()
     assert r["foreign_currency_value"] == 590
     assert math.isclose(r["foreign_currency_share"], 590 / 1400)
 

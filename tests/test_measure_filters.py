@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.money import to_money
 from paystar.operators import measures as ms
+from paystar.operators.evaluation import evaluate_measures
 from paystar.plans.star import Star
 
 
@@ -18,14 +19,14 @@ def star(spark):
 def test_own_condition_wins_over_an_added_one(star):
     failed = ms.with_filter(ms.TOTAL_TRANSACTION_VALUE, "status", lambda: F.col("status") == "Failed", "kept")
     transfers = ms.with_filter(ms.TOTAL_TRANSACTION_VALUE, "transaction_type", lambda: F.col("transaction_type") == "Transfer", "transfers")
-    row = ms.evaluate_measures(star, [failed, transfers]).first()
+    row = evaluate_measures(star, [failed, transfers]).first()
     assert (row.kept, row.transfers) == (140, 100)
 
 
 def test_different_measures_of_one_name_are_refused(star):
     a, b = (ms.with_filter(ms.TOTAL_TRANSACTION_VALUE, "transaction_type", lambda t=t: F.col("transaction_type") == t) for t in ("Transfer", "Payment"))
     with pytest.raises(ValueError, match="two different measures"):
-        ms.evaluate_measures(star, [a, b])
+        evaluate_measures(star, [a, b])
 
 
 def test_amount_beyond_the_type_is_null(spark):
