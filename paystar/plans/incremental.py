@@ -1,23 +1,22 @@
-"""An append-only store for the export: batches in, the current star out.
+"""An incremental store for the export: batches in, the current star out.
 
-Each load writes its typed rows into a folder of its own, one subfolder per batch (an export file,
-or a stream's micro-batch), with rows that cannot become a transaction kept apart from the others.
-Nothing stored is rewritten, so a load costs what it brings, however much is stored already.
-Which version of a transaction is the newest is worked out on reading.  So the result does not
-depend on how rows arrive, late rows land in their own day, and loading a row twice changes nothing.
+A batch is an export file or a stream's micro-batch.  Its typed rows fill one partition of the table ``rows``, written
+with Spark's dynamic partition overwrite, so loading a batch again replaces it and touches no other.  A
+batch counts once it is listed in the small table ``batches``, which is written last; what a stopped load has
+left behind is not read, and replaced by the next run.  So a load costs what it brings, however much is stored.
 
-A load counts once its manifest, a few names, is written as the last step.  After a stop before
-that, the load's folder is never read, and the next run loads the same rows again.
+Which version of a transaction is the newest is worked out on reading.  So the result does not depend on how rows
+arrive, late rows land in their own day, and loading a row twice changes nothing.
 
 Bank ids, once given, never change.  After each batch, banks of the transactions then current that
 have no id yet are numbered after the largest one, in order of their identity.  The calendar grows to
-whole years.  Loads must take turns: two at the same time would write the same manifest.
+whole years.  Loads must take turns: two at the same time could give one bank id twice.
 """
 
 from __future__ import annotations
 
-import json
 import os
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,16 +25,13 @@ from pyspark.sql import functions as F
 from paystar.functions.text import identity_key
 from paystar.operators.joins import checked_broadcast
 from paystar.plans.star import RAW_COLUMNS, Star, attach_bank_ids, build_calendar_for, conform, domain_spellings
+from paystar.session import ensure_checkpoint_dir
 from paystar.sources import fs
 from paystar.sources.schemas import EXPORT_SCHEMA, FACT_COLUMNS
 
-# Loads in separate folders before their rows are gathered into one.
-LOADS_BEFORE_COMPACTION = 200
-
-
-def export_batch() -> Column:
-    """The batch of an export row: its file."""
-    return F.coalesce(F.nullif("ExportFile", F.lit("")), F.lit("(no file)"))
+# Rows that name no export file form batches of their own, whose names begin like this.
+NO_FILE = "(no file)"
+BATCHES = "batch string, load long, started timestamp, first_day int, last_day int"
 
 
 def _version() -> Column:
@@ -43,62 +39,41 @@ def _version() -> Column:
     return F.struct("_exported_at", "date_id", "amount", "status", "_tie")
 
 
-class VersionStore:
+class BatchStore:
     """Every delivered version of every transaction, in the batches that brought them."""
 
     def __init__(self, spark: SparkSession, root: str, bank_list: DataFrame, value_domains: DataFrame):
         self.spark, self.root, self.bank_list = spark, root, bank_list
         self.spellings = domain_spellings(value_domains)
 
-    # ------------------------------------------------------------- manifest
-
-    @property
-    def manifest(self) -> dict:
-        """What is committed: the loads to read, the last epoch of each stream, and the current lookups."""
-        folder = os.path.join(self.root, "_manifests")
-        names = [n for n in fs.list_names(self.spark, folder) if n.endswith(".json")]
-        if not names:
-            return {"seq": 0, "loads": [], "streams": {}, "banks": None, "calendar": None}
-        return json.loads(fs.read_text(self.spark, os.path.join(folder, names[-1])))
-
-    def _commit(self, manifest: dict) -> None:
-        name = f"{manifest['seq']:010d}.json"
-        fs.write_text_atomic(self.spark, os.path.join(self.root, "_manifests", name), json.dumps(manifest))
-
     # -------------------------------------------------------------- reading
 
+    def _table(self, name: str, schema: str) -> DataFrame:
+        path = os.path.join(self.root, name)
+        return self.spark.read.schema(schema).parquet(path) if fs.exists(self.spark, path) else self.spark.createDataFrame([], schema)
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         reason = F.when(F.col("transaction_id").isNull(), "missing_id").otherwise(F.col("_reason"))
         tie = F.xxhash64(*RAW_COLUMNS)  # also tells apart rows that cleaning makes equal
         return conform(rows.withColumn("_tie", tie), self.spellings).drop("_date").withColumn("_reason", reason)
 
-    def _read(self, table: str, loads: list[str], schema: str) -> DataFrame:
-        if not loads:
-            return self.spark.createDataFrame([], schema)
-        base = os.path.join(self.root, table)
-        paths = [os.path.join(base, f"load={load}") for load in loads]
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
-
-    def rows(self, loads: list[str] | None = None) -> DataFrame:
-        """Typed rows of the given loads, by default of all committed ones."""
-        empty = self._typed(self.spark.createDataFrame([], EXPORT_SCHEMA))
-        columns = ", ".join(f"{name} {kind}" for name, kind in empty.dtypes)
-        loads = self.manifest["loads"] if loads is None else loads
-        return self._read("rows", loads, f"{columns}, load string, rejected boolean, batch string")
-
-    def batches(self, loads: list[str] | None = None) -> DataFrame:
-        """One record per committed batch, with the earliest export time of its rows."""
-        loads = self.manifest["loads"] if loads is None else loads
-        return self._read("batches", loads, "batch string, started timestamp, load string")
+    def _written(self) -> DataFrame:
+        """All rows, also those of batches that don't count yet."""
+        columns = self._typed(self.spark.createDataFrame([], EXPORT_SCHEMA)).dtypes
+        return self._table("rows", ", ".join(f"{name} {kind}" for name, kind in columns) + ", batch string")
+
+    def batches(self) -> DataFrame:
+        """The batches that count: the load that brought each, its earliest export time, and its first and last day."""
+        return self._table("batches", BATCHES).dropDuplicates(["batch"])
+
+    def rows(self) -> DataFrame:
+        """Typed rows of all batches that count."""
+        return self._written().join(checked_broadcast(self.batches().select("batch")), "batch", "left_semi")
 
     def banks(self) -> DataFrame:
         """Bank keys given so far (``bank_id``, ``bank_name``, ``_key``)."""
-        stored = self.manifest["banks"]
-        if stored:
-            return self.spark.read.parquet(os.path.join(self.root, "banks", stored))
-        return self.bank_list.select(
-            F.col("bank_id").cast("int").alias("bank_id"), "bank_name", identity_key("bank_name").alias("_key")
-        )
+        listed = self.bank_list.select(F.col("bank_id").cast("int").alias("bank_id"), "bank_name", identity_key("bank_name").alias("_key"))
+        return listed.unionByName(self._table("banks", "bank_id int, bank_name string, _key string"))
 
     def fact(self) -> DataFrame:
         """The current transaction fact: the newest version of each id, if it is valid."""
@@ -106,19 +81,17 @@ class VersionStore:
         current = (
             self.rows()
             .where(F.col("transaction_id").isNotNull())
-            .drop("load", "batch", "_export_file")
+            .drop("batch", "_export_file")
             .withColumn("_version", _version())
             .withColumn("_place", F.row_number().over(newest))
-            .where((F.col("_place") == 1) & ~F.col("rejected"))
+            .where((F.col("_place") == 1) & F.col("_reason").isNull())
         )
         return attach_bank_ids(current, self.banks()).select(*FACT_COLUMNS)
 
     def star(self) -> Star:
         """The current fact with its banks and calendar."""
-        calendar = self.manifest["calendar"]
-        fact = self.fact()
-        days = self.spark.read.parquet(os.path.join(self.root, "calendar", calendar)) if calendar else build_calendar_for(fact)
-        return Star(fact, self.banks().select("bank_id", "bank_name"), days)
+        days = self.batches().select(F.explode(F.array("first_day", "last_day")).alias("date_id"))
+        return Star(self.fact(), self.banks().select("bank_id", "bank_name"), build_calendar_for(days))
 
     def daily_totals(self) -> DataFrame:
         """Successful count and unrounded value per transaction day of the current fact."""
@@ -129,7 +102,7 @@ class VersionStore:
 
     def quarantined(self) -> DataFrame:
         """Every distinct row that is no current transaction, with the first reason."""
-        rows = self.rows().drop("load", "batch", "rejected").dropDuplicates().withColumn("_version", _version())
+        rows = self.rows().drop("batch").dropDuplicates().withColumn("_version", _version())
         newest = Window.partitionBy("transaction_id").orderBy(F.col("_version").desc())
         known = rows.where(F.col("transaction_id").isNotNull()).withColumn("_place", F.row_number().over(newest))
         judged = known.withColumn("_reason", F.when(F.col("_place") > 1, "superseded").otherwise(F.col("_reason")))
@@ -144,78 +117,68 @@ class VersionStore:
     # -------------------------------------------------------------- loading
 
     def load_files(self, export: DataFrame) -> bool:
-        """Load the export files that are not stored yet, each as its own batch; False if there are none."""
+        """Load the export files that are not stored yet, each as its own batch; False if there is nothing new.
+
+        Rows that name no file are new if no equal row without a file is stored.
+        """
+        file = F.nullif("ExportFile", F.lit(""))
         known = checked_broadcast(self.batches().select(F.col("batch").alias("_batch")))
-        pending = export.join(known, export_batch() == F.col("_batch"), "left_anti")
-        if pending.isEmpty():
-            return False
-        self._append(pending, export_batch(), self.manifest)
-        return True
+        named = export.withColumn("_batch", file).where(F.col("_batch").isNotNull()).join(known, "_batch", "left_anti")
+        stored = self.rows().where(F.col("batch").startswith(NO_FILE)).select("_tie")
+        nameless = export.where(file.isNull()).withColumn("_tie", F.xxhash64(*RAW_COLUMNS)).join(stored, "_tie", "left_anti").drop("_tie")
+        return self._append(named.unionByName(nameless.withColumn("_batch", F.lit(f"{NO_FILE} {uuid4().hex}"))))
 
     def load_epoch(self, rows: DataFrame, stream: str, epoch: int) -> bool:
         """Load a stream's micro-batch; False if it was loaded before."""
-        manifest = self.manifest
-        if epoch <= manifest["streams"].get(stream, -1):
+        batch = f"stream {sha256(stream.encode()).hexdigest()[:16]} epoch {epoch}"
+        if not self.batches().where(F.col("batch") == batch).isEmpty():
             return False
-        manifest["streams"][stream] = epoch
-        self._append(rows, F.lit(f"epoch {epoch} of {stream}"), manifest)
-        return True
+        return self._append(rows.withColumn("_batch", F.lit(batch)))
 
-    def _append(self, rows: DataFrame, batch: Column, manifest: dict) -> None:
-        manifest["seq"] += 1
-        load = f"{manifest['seq']:010d}-{uuid4().hex[:8]}"
-        typed = self._typed(rows.withColumn("_batch", batch))
-        self._write_rows(
-            typed.withColumn("rejected", F.col("_reason").isNotNull()).withColumnRenamed("_batch", "batch"), load
-        )
-        added = self.rows([load])
-        started = added.groupBy("batch").agg(F.min("_exported_at").alias("started"))
-        started.write.parquet(os.path.join(self.root, "batches", f"load={load}"))
-        manifest["banks"] = self._number_banks(added, manifest["loads"], load) or manifest["banks"]
-        manifest["calendar"] = self._extend_calendar(added, manifest["calendar"], load)
-        manifest["loads"].append(load)
-        if len(manifest["loads"]) > LOADS_BEFORE_COMPACTION:
-            manifest["loads"] = [self._compact(manifest["loads"], load)]
-        self._commit(manifest)
-
-    def _write_rows(self, rows: DataFrame, load: str) -> None:
+    def _append(self, rows: DataFrame) -> bool:
+        """Write rows as the batches that ``_batch`` names, then their banks, then list the batches."""
+        names = [r[0] for r in rows.select("_batch").distinct().collect()]  # one for each delivered file
+        if not names:
+            return False
         # ranges keep a small batch in one file and split one that is much larger than the others
         writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = rows.repartitionByRange(writers, "batch", "transaction_id")
-        spread.write.partitionBy("rejected", "batch").parquet(os.path.join(self.root, "rows", f"load={load}"))
-
-    def _compact(self, loads: list[str], last: str) -> str:
-        """Gather the rows and batch records of many loads in one folder each."""
-        load = f"{last}-all"
-        self._write_rows(self.rows(loads).drop("load").withColumn("batch", F.lit("several")), load)
-        self.batches(loads).drop("load").write.parquet(os.path.join(self.root, "batches", f"load={load}"))
-        return load
-
-    def _number_banks(self, added: DataFrame, earlier: list[str], load: str) -> str | None:
-        """Store the bank keys with those of banks first seen in this load; None if there are none."""
+        typed = self._typed(rows).withColumnRenamed("_batch", "batch").repartitionByRange(writers, "batch", "transaction_id")
+        typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(os.path.join(self.root, "rows"))
+        added = self._written().where(F.col("batch").isin(names))
+        load = (self.batches().agg(F.max("load")).first()[0] or 0) + 1
+        valid_day = F.when(F.col("_reason").isNull(), F.col("date_id"))
+        listed = added.groupBy("batch").agg(
+            F.lit(load).cast("long").alias("load"), F.min("_exported_at").alias("started"), F.min(valid_day).alias("first_day"), F.max(valid_day).alias("last_day")
+        )
+        ensure_checkpoint_dir(self.spark)
+        listed = listed.checkpoint()
+        self._number_banks(added, listed)
+        listed.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "batches"))
+        return True
+
+    def _number_banks(self, added: DataFrame, listed: DataFrame) -> None:
+        """Number the banks first seen in the added rows; ``listed`` describes their batches."""
         known = self.banks()
 
         def unnamed(rows: DataFrame) -> DataFrame:
-            names = rows.where(~F.col("rejected")).withColumn("_name", F.explode(F.array("_sent_name", "_received_name")))
+            names = rows.where(F.col("_reason").isNull()).withColumn("_name", F.explode(F.array("_sent_name", "_received_name")))
             return names.withColumn("_key", F.lower("_name")).join(
                 checked_broadcast(known.select("_key")), "_key", "left_anti"
             ).where(F.col("_key").isNotNull())
 
         new = unnamed(added)
         if new.isEmpty():
-            return None
+            return
         # Only versions that were current when their batch ended count, so earlier ones are looked up.
         arrival = F.struct("load", "started", "batch")
         history = (
-            self.rows([*earlier, load])
+            self.rows().select(added.columns).unionByName(added)
             .join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
-            .join(checked_broadcast(self.batches([*earlier, load])), ["load", "batch"], "left")
+            .join(checked_broadcast(self.batches().unionByName(listed)), "batch")
             .select("*", arrival.alias("_arrival"), _version().alias("_version"))
         )
         so_far = Window.partitionBy("transaction_id").orderBy("_arrival")
-        current = history.withColumn("_newest", F.max("_version").over(so_far)).where(
-            (F.col("_version") == F.col("_newest")) & (F.col("load") == load)
-        )
+        current = history.withColumn("_newest", F.max("_version").over(so_far)).where(F.col("_version") == F.col("_newest"))
         spellings = unnamed(current).groupBy("_key", "_arrival", "_name").count()
         first = spellings.groupBy("_key").agg(
             F.min(F.struct("_arrival", (-F.col("count")).alias("n"), "_name")).alias("first")
@@ -224,13 +187,4 @@ class VersionStore:
         place = F.row_number().over(Window.orderBy("first._arrival", "_key"))
         top = known.select(F.coalesce(F.max("bank_id"), F.lit(0))).scalar()
         numbered = first.select((top + place).cast("int").alias("bank_id"), F.col("first._name").alias("bank_name"), "_key")
-        known.unionByName(numbered).coalesce(1).write.parquet(os.path.join(self.root, "banks", load))
-        return load
-
-    def _extend_calendar(self, added: DataFrame, calendar: str | None, load: str) -> str:
-        """Store the calendar of whole years that covers the one before and the added transactions."""
-        days = added.where(~F.col("rejected")).select("date_id")
-        if calendar:
-            days = days.unionByName(self.spark.read.parquet(os.path.join(self.root, "calendar", calendar)).select("date_id"))
-        build_calendar_for(days).coalesce(1).write.parquet(os.path.join(self.root, "calendar", load))
-        return load
+        numbered.checkpoint().coalesce(1).write.mode("append").parquet(os.path.join(self.root, "banks"))

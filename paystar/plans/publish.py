@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.plans import reports
-from paystar.plans.incremental import VersionStore
+from paystar.plans.incremental import BatchStore
 from paystar.plans.quality import assert_publishable, quality_gate
 from paystar.plans.star import Star, build_star, load_star, quarantine_rows_of
 from paystar.session import run_folder
@@ -98,7 +98,7 @@ def publish_star(
 def append_period(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Add the export files that a store doesn't hold yet, each as a batch; return the stored fact."""
     inputs = Inputs.load(spark, folder)
-    store = VersionStore(spark, store_root or run_folder(spark, "append-store"), inputs.bank_list, inputs.value_domains)
+    store = BatchStore(spark, store_root or run_folder(spark, "append-store"), inputs.bank_list, inputs.value_domains)
     store.load_files(inputs.export)
     return store.fact().select(
         "transaction_id",

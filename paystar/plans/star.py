@@ -7,8 +7,8 @@ transaction.  The rules, in order:
 1. Every text column is trimmed, inner white-space runs collapse to one space and
    blanks become NULL (:func:`paystar.functions.text.clean_text`).
 2. Per cleaned ``TransactionID`` the version with the latest ``ExportedAt`` wins.
-   Exact copies count once.  Differing rows that tie are ordered by their full
-   content, so the winner is deterministic from run to run.
+   Exact copies count once.  Of differing rows that tie one wins; whether it is valid
+   is the same in every run.
 3. The winning version becomes a fact row when it is valid: a real date, a
    non-negative amount and a status.  Everything else is quarantined with the
    first reason that applies.
@@ -107,12 +107,8 @@ class RawStar(Star):
 
 
 def version_order() -> Column:
-    """Total order of versions: latest export first, then full row content."""
-    return F.struct(
-        F.col("ExportedAt").alias("_exported_at"),
-        *[F.col(c) for c in RAW_COLUMNS if c != "ExportedAt"],
-        F.col("ExportedAt"),
-    )
+    """Total order of versions, the newest last: as :data:`NEWEST_FIRST` says, then by all other columns."""
+    return F.struct(*NEWEST_FIRST, *[c for c in RAW_COLUMNS if c not in NEWEST_FIRST])
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small-file helpers over Spark's Hadoop file system, so manifests work on any shared store."""
+"""Small-file helpers over Spark's Hadoop file system, so they work on any shared store."""
 
 from __future__ import annotations
 
@@ -16,42 +16,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder (empty when it does not exist)."""
-    fs, p, _ = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p, jvm = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file under a hidden name, then rename it into place."""
-    fs, p, jvm = _fs(spark, path)
-    staging = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
-    out = fs.create(staging, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(staging, p):
-        raise OSError(f"could not commit {path}")
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

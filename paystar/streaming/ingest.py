@@ -1,7 +1,7 @@
 """Structured Streaming ingestion of payment feeds into the append-only store.
 
 Each feed, the flat export or the spreadsheet workbooks, is a file stream with a checkpoint folder
-of its own.  Every micro-batch goes into a :class:`~paystar.plans.incremental.VersionStore`, where the
+of its own.  Every micro-batch goes into a :class:`~paystar.plans.incremental.BatchStore`, where the
 newest version per transaction id wins however late it arrives.  So no watermark is used and no late
 or corrected row is ever dropped, and the result does not depend on how rows are split into
 micro-batches or on which feed runs first.  A micro-batch that Spark runs again after a restart is
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paystar.plans.incremental import VersionStore
+from paystar.plans.incremental import BatchStore
 from paystar.session import run_folder
 from paystar.sources import fs
 from paystar.sources.schemas import EXPORT_SCHEMA, WORKBOOK_FILE_SCHEMA
@@ -40,7 +40,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
 
 def run_feed(
     rows: DataFrame,
-    store: VersionStore,
+    store: BatchStore,
     checkpoint: str,
     as_export: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
@@ -54,9 +54,9 @@ def run_feed(
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _stored_export(spark: SparkSession, folder: str, root: str) -> VersionStore:
+def _stored_export(spark: SparkSession, folder: str, root: str) -> BatchStore:
     inputs = Inputs.load(spark, folder)
-    store = VersionStore(spark, os.path.join(root, "store"), inputs.bank_list, inputs.value_domains)
+    store = BatchStore(spark, os.path.join(root, "store"), inputs.bank_list, inputs.value_domains)
     export = file_stream(spark, table_path(folder, "payment_export"), EXPORT_SCHEMA)
     run_feed(export, store, os.path.join(root, "stream-checkpoint"))
     return store

@@ -1,11 +1,12 @@
 """Hand-checked values on a small made-up delivery with dirty rows."""
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from golden import golden_export_rows, write_delivery
+from golden import CORE, export_row, golden_export_rows, write_delivery
 from paystar import jobs
 from paystar.operators import measures as ms
 from paystar.operators.evaluation import evaluate_measures
@@ -199,3 +200,12 @@ def test_histogram_puts_maximum_in_last_bin(star):
     hist = quality.amount_histogram_of(star.fact, bins=10).orderBy("bin").collect()
     assert [r["bin"] for r in hist] == list(range(1, 12))
     assert hist[-1]["count"] == 2 and sum(r["count"] for r in hist) == 9
+
+
+def test_tied_versions_are_a_fact_row_or_quarantined(spark, tmp_path):
+    """Made-up versions of one export time, which differ in bank and status; whichever wins, no row is lost or doubled."""
+    at = dt.datetime(2024, 5, 1)
+    valid, invalid = (CORE[0][:4] + (bank, "B", status) + CORE[0][7:] for bank, status in (("A", "Success"), ("Z", None)))
+    folder = write_delivery(spark, str(tmp_path), [export_row(v, at) for v in (valid, invalid)])
+    reasons = [r.reason for r in quarantine_rows(spark, folder).collect()]
+    assert load_star(spark, folder).fact.count() + len(reasons) == 2

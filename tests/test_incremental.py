@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from golden import CORE, export_row, golden_export_rows, write_delivery
 from paystar import jobs
-from paystar.plans import incremental
-from paystar.plans.incremental import VersionStore
+from paystar.plans.incremental import BatchStore
 from paystar.plans.publish import append_period, publish_star
 from paystar.plans.star import build_bank_dimension, build_calendar, build_fact, quarantine_rows
 from paystar.sources.schemas import EXPORT_SCHEMA
@@ -34,7 +33,7 @@ def golden(spark, tmp_path):
 
 def new_store(spark, folder, root):
     inputs = Inputs.load(spark, folder)
-    return VersionStore(spark, str(root), inputs.bank_list, inputs.value_domains), inputs.export
+    return BatchStore(spark, str(root), inputs.bank_list, inputs.value_domains), inputs.export
 
 
 def day(i):
@@ -64,6 +63,16 @@ def test_rows_without_a_file_name_are_kept(spark, tmp_path):
     assert append_period(spark, folder).count() == 9
 
 
+def test_a_later_delivery_without_file_names_is_kept(spark, tmp_path):
+    first, second = ([export_row((i, *CORE[0][1:]), day(n), None) for i in ids] for n, ids in enumerate([["N1"], ["N2", "N1", "N3"]]))
+    store, export = new_store(spark, write_delivery(spark, str(tmp_path / "one"), first), tmp_path / "store")
+    assert store.load_files(export)
+    later = new_store(spark, write_delivery(spark, str(tmp_path / "two"), first + second), tmp_path / "store")[1]
+    assert store.load_files(later) and not store.load_files(later)
+    assert sorted(r.transaction_id for r in store.fact().collect()) == ["N1", "N2", "N3"]
+    assert store.rows().count() == 4
+
+
 def test_new_banks_are_numbered_as_they_arrive(spark, tmp_path):
     # Made-up banks: Zeta comes in the first file, Alpha in the second, and Gone is corrected within the first.
     specs = [("T1", "Zeta", 1, "a"), ("T2", "Gone", 1, "a"), ("T2", "Zeta", 2, "a"), ("T3", "Alpha", 3, "b")]
@@ -76,13 +85,17 @@ def test_new_banks_are_numbered_as_they_arrive(spark, tmp_path):
     assert new == {"Zeta": top + 1, "Alpha": top + 2}
 
 
-def test_many_loads_are_gathered(spark, golden, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "LOADS_BEFORE_COMPACTION", 1)
+def test_a_stopped_load_is_replaced(spark, golden, tmp_path, monkeypatch):
     store, export = new_store(spark, golden, tmp_path / "store")
     first = export.agg(F.min("ExportFile")).first()[0]
     store.load_files(export.where(F.col("ExportFile") == first))
-    store.load_files(export)
-    assert len(store.manifest["loads"]) == 1 and not store.load_files(export)
+    before = store.fact().collect()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(BatchStore, "_number_banks", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.load_files(export)
+    assert store.fact().collect() == before
+    assert store.load_files(export) and not store.load_files(export)
     assert same_rows(store.fact().select(*APPEND_COLUMNS), build_fact(spark, golden).select(*APPEND_COLUMNS))
 
 
