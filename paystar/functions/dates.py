@@ -71,3 +71,10 @@ def hour_of_day(text: Column) -> Column:
         .when(t.rlike(CLOCK_12H), hour12)
         .cast("int")
     )
+
+
+def second_of_day(text: Column) -> Column:
+    """Seconds since midnight of a cleaned clock time in either exported spelling; NULL otherwise."""
+    minutes = F.regexp_extract(text, r":([0-9]{2})", 1).cast("int")
+    seconds = F.when(text.rlike(CLOCK_24H), F.substring(text, 7, 2).cast("int")).otherwise(0)
+    return hour_of_day(text) * 3600 + minutes * 60 + seconds

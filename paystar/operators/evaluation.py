@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.operators.joins import null_safe_join
+from paystar.operators.joins import checked_broadcast, null_safe_join
 from paystar.operators.measures import (
     MEASURES,
     ROLE_KEYS,
@@ -139,7 +139,8 @@ def evaluate_measures(
     if len(plain) == len(wanted):
         return evaluate_row_measures(star, plain, by, filters, role, keep_empty)
     needed = {*by, *filters, *(m.column for m in wanted if isinstance(m, RankOf | LeadersOf))}
-    star = settled_star(star, *needed, *(["bank_name"] if any(isinstance(m, InRole) for m in wanted) else []))
+    if not isinstance(star, SettledStar):
+        star = settled_star(star, *needed, *(["bank_name"] if any(isinstance(m, InRole) for m in wanted) else []))
 
     parts, beside = [], []
     if plain:
@@ -215,3 +216,16 @@ def leading_value(star: Star, measure: LeadersOf, by: Sequence[str], filters: Fi
     within = [c for c in by if c != measure.column]
     best = leaders(_seen(star, measure.column, by, filters, role), measure.column, measure.n, within)
     return best.groupBy(*within).agg(F.sum("_value").cast("double").alias(measure.name))
+
+
+def with_leaders(star: Star, column: str, n: int, within: Sequence[str] = (), others: Sequence[str] = ()) -> Star:
+    """A star for measures of leading members: ``is_leader`` tells payments of the ``n`` leading members of ``column``.
+
+    Members lead by successful value within each group of ``within``; ties stay.  Any measure can be grouped or sliced by
+    ``is_leader``, and by ``column``, ``within`` and ``others``.  Leaders are those of the whole star, whatever a slice hides.
+    """
+    settled = settled_star(star, column, *within, *others)
+    best = leaders(settled.fact, column, n, within).select(*within, column, F.lit(True).alias("is_leader")).checkpoint()
+    marked = null_safe_join(settled.fact, checked_broadcast(best), [*within, column])
+    settled.fact = marked.withColumn("is_leader", F.coalesce("is_leader", F.lit(False)))
+    return settled

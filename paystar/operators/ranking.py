@@ -21,8 +21,11 @@ from paystar.operators.joins import checked_broadcast, null_safe_join
 from paystar.session import ensure_checkpoint_dir
 
 
-def rank_desc(df: DataFrame, value: str, out: str, within: Sequence[str] = ()) -> DataFrame:
-    """``df`` with ``out``: the SQL ``RANK()`` of ``value`` among rows alike in ``within``, highest first, NULLs last."""
+def rank_desc(df: DataFrame, value: str, out: str, within: Sequence[str] = (), running: str | None = None) -> DataFrame:
+    """``df`` with ``out``: the SQL ``RANK()`` of ``value`` among rows alike in ``within``, highest first, NULLs last.
+
+    ``running`` names a further column: the sum of ``value`` over all rows with this rank or a better one.
+    """
     ensure_checkpoint_dir(df.sparkSession)
     order = F.col(value).desc_nulls_last()
     counts = df.groupBy(*within, value).agg(F.count(F.lit(1)).alias("_n"))
@@ -35,16 +38,24 @@ def rank_desc(df: DataFrame, value: str, out: str, within: Sequence[str] = ()) -
     before = Window.partitionBy(*within).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         placed.groupBy(*within, "_p")
-        .agg(F.sum("_n").alias("_pn"))
-        .select(*within, "_p", F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_offset"))
+        .agg(F.sum("_n").alias("_pn"), F.sum(F.col(value) * F.col("_n")).alias("_pv"))
+        .select(
+            *within,
+            "_p",
+            F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_offset"),
+            F.coalesce(F.sum("_pv").over(before), F.lit(0)).alias("_ahead"),
+        )
     )
-    larger = Window.partitionBy(*within, "_p").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*within, "_p").orderBy(order)
+    larger = inside.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = F.sum(F.col(value) * F.col("_n")).over(inside.rowsBetween(Window.unboundedPreceding, 0))
     ranks = null_safe_join(placed, checked_broadcast(offsets), [*within, "_p"]).select(
         *within,
         value,
         (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(larger), F.lit(0)))
         .cast("int")
         .alias(out),
+        *([(F.col("_ahead") + F.coalesce(so_far, F.lit(0))).alias(running)] if running else []),
     )
     return null_safe_join(df, ranks, [*within, value])
 

@@ -16,9 +16,11 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystar.functions.dates import id_to_date
+from paystar.operators.joins import checked_broadcast
 from paystar.plans import reports
 from paystar.plans.incremental import BatchStore
 from paystar.plans.quality import assert_publishable, quality_gate
@@ -95,6 +97,42 @@ def publish_star(
     return read_star(spark, target).fact
 
 
+BANK_EXTRACT = (
+    "transaction_id string, direction string, other_bank string, full_date date, txn_time string, "
+    "amount decimal(18,2), currency string, status string, bank_name string"
+)
+
+
+def write_bank_extracts(star: Star, path: str) -> None:
+    """Write one extract a bank: every transaction that it sent or received, in a folder of its own.
+
+    A payment between two banks is in both extracts; one within a bank is in its extract once.  Rows are spread by range, so a
+    large bank fills many files, and writing again replaces all extracts.
+    """
+    banks = checked_broadcast(star.dim_bank)
+    named = star.fact.join(banks.toDF("sent_bank_id", "_sent"), "sent_bank_id", "left").join(
+        banks.toDF("received_bank_id", "_received"), "received_bank_id", "left"
+    )
+
+    def side(bank: str, direction: str, other: str) -> Column:
+        return F.struct(F.col(bank).alias("bank_name"), F.lit(direction).alias("direction"), F.col(other).alias("other_bank"))
+
+    sides = F.when(F.col("_sent") == F.col("_received"), F.array(side("_sent", "internal", "_sent"))).otherwise(
+        F.array(side("_sent", "sent", "_received"), side("_received", "received", "_sent"))
+    )
+    rows = named.withColumn("full_date", id_to_date(F.col("date_id"))).select("*", F.inline(sides)).where("bank_name is not null")
+    columns = [part.split()[0] for part in BANK_EXTRACT.split(", ")]
+    spread = rows.select(*columns).repartitionByRange("bank_name", "full_date", "transaction_id").sortWithinPartitions("bank_name", "full_date", "transaction_id")
+    spread.write.mode("overwrite").partitionBy("bank_name").parquet(path)
+
+
+def bank_extracts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One extract a bank, for reconciling with its own books; returns the rows of all."""
+    target = target or run_folder(spark, "bank-extracts")
+    write_bank_extracts(load_star(spark, folder), target)
+    return spark.read.schema(BANK_EXTRACT).parquet(target).select("bank_name", *[p.split()[0] for p in BANK_EXTRACT.split(", ")[:-1]])
+
+
 def append_period(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Add the export files that a store doesn't hold yet, each as a batch; return the stored fact."""
     inputs = Inputs.load(spark, folder)

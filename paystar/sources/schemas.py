@@ -104,6 +104,10 @@ VALUE_DOMAINS_SCHEMA = StructType(
     ]
 )
 
+EXPORT_LINES_SCHEMA = "line_id bigint, source_file string, line string"
+
+CUSTOMER_SEGMENTS_SCHEMA = "CustomerAccountNumber bigint, Segment string, ValidFrom date"
+
 FACT_SCHEMA_DDL = (
     "transaction_id string, date_id int, txn_time string, amount decimal(18,2), "
     "remaining_balance decimal(18,2), sent_bank_id int, received_bank_id int, city string, "

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from paystar.sources.schemas import (
     BANK_LIST_SCHEMA,
     CALENDAR_DAYS_SCHEMA,
+    CUSTOMER_SEGMENTS_SCHEMA,
+    EXPORT_LINES_SCHEMA,
     EXPORT_SCHEMA,
     VALUE_DOMAINS_SCHEMA,
     WORKBOOK_FILE_SCHEMA,
@@ -21,6 +23,8 @@ _SCHEMAS = {
     "calendar_days": CALENDAR_DAYS_SCHEMA,
     "value_domains": VALUE_DOMAINS_SCHEMA,
     "export_workbooks": WORKBOOK_FILE_SCHEMA,
+    "export_lines": EXPORT_LINES_SCHEMA,
+    "customer_segments": CUSTOMER_SEGMENTS_SCHEMA,
 }
 
 
@@ -36,14 +40,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a flat payment export (parquet or headered CSV) under the export schema."""
-    reader = spark.read.schema(EXPORT_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return reader.format(fmt).load(path)
-
-
 @dataclass(frozen=True)
 class Inputs:
     """The raw inputs of one build: the export and the published lookups."""

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("payment_export", "bank_list", "calendar_days", "value_domains", "export_workbooks")
+TABLES = ("payment_export", "bank_list", "calendar_days", "value_domains", "export_workbooks", "customer_segments")
 
 
 def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

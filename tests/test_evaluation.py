@@ -106,3 +106,12 @@ def test_the_leading_purpose_ignores_a_slice_on_purpose(star):
     assert rows(found, ["purpose"]) == {("Travel",): (50, 130)}
     top_two = ev.LeadersOf("two", "purpose", 2)
     assert ev.evaluate_measures(star, [top_two], (), travel).collect() == [(190,)]
+
+
+def test_any_measure_of_leading_members(star):
+    """Food (170) and the payment without a purpose (60) lead; a slice on the purpose doesn't change who does."""
+    marked = ev.with_leaders(star, "purpose", 2, others=["city"])
+    rates = ev.evaluate_measures(marked, ["success_rate", "total_transactions"], ["is_leader"])
+    assert rows(rates, ["is_leader"]) == {(True,): (1.0, 5), (False,): (0.5, 1)}
+    travel = ev.evaluate_measures(marked, ["total_transaction_value"], ["is_leader"], {"purpose": ["Travel"]})
+    assert rows(travel, ["is_leader"]) == {(False,): (50,)}
