@@ -17,10 +17,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.llm.frames import settled
+from paystar.session import run_folder
 
 #: Nodes under one parent.
 FAN_OUT = 2
+#: How levels are joined.  A broadcast table takes some 30 MB of Spark's driver however few rows it has, and a tall tree has many levels.
+JOIN = "merge"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder.
+
+    A checkpoint would carry over what Spark has inferred of the columns, which doubles from level to level.
+    """
+    path = run_folder(df.sparkSession, "merkle")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def hex_text(*digests: Column) -> Column:
@@ -46,17 +58,17 @@ def row_digest(*columns: Column) -> Column:
 def number_leaves(leaves: DataFrame) -> DataFrame:
     """Add ``slot``, the row's place by ``order`` in its ``group`` from 0 without gaps, and ``size``, the rows of the group.
 
-    Rows are range-partitioned over all groups and settled, so that each keeps its part; a slot is the rows of
+    Rows are range-partitioned over all groups and stored, so that each keeps its part; a slot is the rows of
     the group in earlier parts plus those before it in its own.  A large group fills many parts.
     """
-    parts = settled(leaves.repartitionByRange("group", "order").withColumn("_part", F.spark_partition_id()))
+    parts = stored(leaves.repartitionByRange("group", "order").withColumn("_part", F.spark_partition_id()))
     whole = Window.partitionBy("group")
     ahead = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.groupBy("group", "_part").agg(F.count("*").alias("_n")).select(
         "group", "_part", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_start"), F.sum("_n").over(whole).alias("size")
     )
     inside = F.row_number().over(Window.partitionBy("group", "_part").orderBy("order")) - 1
-    placed = parts.withColumn("_inside", inside).join(starts, ["group", "_part"])
+    placed = parts.withColumn("_inside", inside).join(starts.hint(JOIN), ["group", "_part"])
     return placed.withColumn("slot", F.col("_start") + F.col("_inside")).drop("_part", "_inside", "_start")
 
 
@@ -67,7 +79,7 @@ def with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
     for step in range(1, fan_out):
         beside = F.col("slot").bitwiseXOR(F.lit(1)) if fan_out == 2 else F.col("slot") - place + (place + step) % fan_out
         others = nodes.select("group", F.col("slot").alias("_beside"), F.col("digest").alias(f"_step{step}"))
-        found = found.withColumn("_beside", beside).join(others, ["group", "_beside"], "left").drop("_beside")
+        found = found.withColumn("_beside", beside).join(others.hint(JOIN), ["group", "_beside"], "left").drop("_beside")
         # a step beyond the end of the run comes round to its start
         later.append(F.when(place + step < fan_out, F.col(f"_step{step}")))
         earlier.append(F.when(place + step >= fan_out, F.col(f"_step{step}")))
@@ -88,7 +100,7 @@ def build_levels(leaves: DataFrame, fan_out: int) -> tuple[list[DataFrame], Data
     nodes = leaves.select("group", "slot", "size", "digest")
     widest, levels = nodes.agg(F.max("size")).first()[0] or 1, []
     while widest > 1:
-        level = settled(with_siblings(nodes, fan_out))
+        level = stored(with_siblings(nodes, fan_out))
         levels.append(level)
         hashed = node_digest(F.col("left"), F.col("digest"), F.col("right"))
         nodes = level.where(F.col("slot") % fan_out == 0).select(
@@ -105,9 +117,9 @@ def hand_down(levels: Sequence[DataFrame], roots: DataFrame, fan_out: int) -> Da
     """``siblings`` of every leaf: one entry for each level of its line, from the leaf up, then those of its root in ``roots``."""
     above = roots.withColumn("slot", F.lit(0).cast("long"))
     for level in reversed(levels):
-        parents = settled(above).withColumnRenamed("slot", "_parent")  # keeps each level a small job of its own
+        parents = stored(above).withColumnRenamed("slot", "_parent")  # keeps each level a small job of its own
         own = F.when(F.col("size") > 1, F.array(F.struct("left", "right"))).otherwise(F.array().cast(_SIBLINGS))
-        above = level.withColumn("_parent", F.floor(F.col("slot") / fan_out)).join(parents, ["group", "_parent"]).select(
+        above = level.withColumn("_parent", F.floor(F.col("slot") / fan_out)).join(parents.hint(JOIN), ["group", "_parent"]).select(
             "group", "slot", F.concat(own, "siblings").alias("siblings"), *[c for c in roots.columns if c not in ("group", "siblings")]
         )
     return above
@@ -131,9 +143,9 @@ def manifest(leaves: DataFrame, order: Sequence[str], fan_out: int = FAN_OUT) ->
         "digest",
         F.struct("*").alias("row"),
     )
-    numbered = settled(number_leaves(keyed))
+    numbered = stored(number_leaves(keyed))
     levels, subroots = build_levels(numbered, fan_out)
-    ranked = settled(number_leaves(settled(subroots.select(F.lit("").alias("group"), F.col("group").alias("order"), "digest"))))
+    ranked = stored(number_leaves(stored(subroots.select(F.lit("").alias("group"), F.col("group").alias("order"), "digest"))))
     top_levels, root = build_levels(ranked, fan_out)
     start = root.select("group", F.array().cast(_SIBLINGS).alias("siblings"), F.col("digest").alias("root"))
     above = ranked.select("slot", F.col("order").alias("group"), F.col("digest").alias("subroot")).join(
@@ -141,7 +153,7 @@ def manifest(leaves: DataFrame, order: Sequence[str], fan_out: int = FAN_OUT) ->
     )
     lines = hand_down(levels, above.drop("slot"), fan_out)
     own = ["slot", "subroot", "root", "siblings"]
-    return numbered.join(lines, ["group", "slot"]).select(*(F.col(f"row.`{c}`") for c in leaves.columns if c not in own), *own)
+    return numbered.join(lines.hint(JOIN), ["group", "slot"]).select(*(F.col(f"row.`{c}`") for c in leaves.columns if c not in own), *own)
 
 
 def fold(leaf: Column, siblings: Column) -> Column:
