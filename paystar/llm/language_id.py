@@ -39,12 +39,20 @@ def _letters() -> np.ndarray:
     return np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)])
 
 
+@lru_cache(maxsize=1)
+def _marks() -> np.ndarray:
+    """For every code point whether it is a combining mark."""
+    return np.array([unicodedata.category(chr(c))[0] == "M" for c in range(0x110000)])
+
+
 def _trigrams(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Slots of the trigrams around each letter; where each word begins among them; the text of each word.
 
     Words are runs of letters here; what stands between them counts as one space.
     """
     letter = _letters()[chunk.codes]
+    real = chunk.per_text(letter & ~_marks()[chunk.codes])  # marks alone, as on emoji, are no language
+    letter &= (real > 0)[chunk.text_of]
     at = np.flatnonzero(letter)
     padded = np.concatenate([[0x20], np.where(letter, chunk.codes, 0x20), [0x20]]).astype(np.uint32)
     first = np.flatnonzero(np.diff(at, prepend=-2) > 1)

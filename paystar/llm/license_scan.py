@@ -78,6 +78,13 @@ _TERMS = frozenset(
     "are be commercial conditions except forbidden is license licensed must no not only permitted prohibited provided "
     "require requires shall subject terms under use without you".split()
 )
+#: Words of notices that are written in small letters: what joins names, and what stands for them in a template.
+_IN_NOTICES = frozenset(
+    "a al and at author authors by c contributor contributors copyright copyrighted de der et for from holder holders inc llc ltd "
+    "name of or others organization owner owners present project rights team the to van von year years yyyy".split()
+)
+#: Other words in small letters that a notice may have, such as an unusual name, and words of one in capitals only.
+OTHER_WORDS, CAPITALS = 2, 20
 #: Words by which the place is known where a licence begins, or goes on after a notice.
 OPENING_WORDS = 4
 
@@ -107,14 +114,27 @@ def _notice_end(text: str, start: int, openings: Set[str]) -> int:
     return len(text)
 
 
+def _is_notice(written: str) -> bool:
+    """Whether a stretch from "copyright" on has only years, names and addresses, and no prose or code."""
+    small = [w for w in written.split() if not re.search(r"[\d@©]|://|www\.", w) and w == w.lower() and _WORD.search(w)]
+    if not re.search(r"[^\W\d_]", written) or written in (written.lower(), written.upper()):
+        return len(_WORD.findall(written)) <= CAPITALS  # the case tells nothing
+    return sum(not _IN_NOTICES.issuperset(_WORD.findall(w)) for w in small) <= OTHER_WORDS
+
+
 def _parts(text: str, openings: Set[str]) -> list[list[str]]:
     """Words of a text, apart where a copyright notice stood between them."""
-    text = text.replace("\r\n", "\n").replace("\r", "\n").lower()
-    text = _RESERVED.sub(" ", text)
+    written = text.replace("\r\n", "\n").replace("\r", "\n")
+    text = written.lower()
+    if len(text) != len(written):  # a few capitals become two characters
+        written = text
+    text = _RESERVED.sub(lambda found: " " * len(found[0]), text)
     parts, at = [], 0
     while notice := _NOTICE.search(text, at):
         parts.append(_words(text[at : notice.start()]))
         at = _notice_end(text, notice.end(), openings)
+        if not _is_notice(written[notice.start() : at]):
+            parts[-1] += _words(text[notice.start() : at])
     return [*parts, _words(text[at:])]
 
 

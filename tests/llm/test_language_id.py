@@ -45,9 +45,9 @@ def test_a_rare_language_is_learned(spark):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (3, "123 $ \n"), (4, "ka" * 100_000), (5, "東京"), (None, "shamitu"), (6, "gräf")]
+    rows = [(1, None), (2, ""), (3, "123 $ \n"), (4, "ka" * 100_000), (5, "東京"), (None, "shamitu"), (6, "gräf"), (7, "\u2764\ufe0f" * 9)]
     found = by_id(identify_languages(documents(spark, rows), model))
-    assert all((found[i].lang_pred, found[i].score, found[i].languages) == ("und", 0, []) for i in (1, 2, 3))
+    assert all((found[i].lang_pred, found[i].score, found[i].languages) == ("und", 0, []) for i in (1, 2, 3, 7))
     assert found[4].lang_pred == found[None].lang_pred == "aa" and found[6].lang_pred == "bb"
     assert found[5].lang_pred in model.languages and 0 < found[5].score <= 1
     assert identify_languages(documents(spark, []), model).collect() == []

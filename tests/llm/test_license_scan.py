@@ -56,3 +56,14 @@ def test_headings_and_further_terms(spark):
     assert license_ids(spark, texts) == ["MIT", "MIT", "ISC", "Apache-2.0"]
     changed = [f"{notice}. You must not sell it. {mit}", f"{notice}\nCommercial use is forbidden.\n{mit}", f"{mit}\n{notice}\n\nOne more condition."]
     assert license_ids(spark, changed) == [None] * 3
+
+
+def test_prose_and_code_after_a_notice_are_no_notice(spark):
+    mit, notice = KNOWN_LICENSES["MIT"], "Copyright (c) 2020 Jane Doe"  # made up, as are the texts below
+    more = [
+        f"{mit}\nCopyright 2020 Jane Doe wrote this long story about dragons and the people who feed them",
+        f"{mit}\n{notice}\nint main(void) {{ puts(\"hello\"); return 0; }}",
+        f"{notice}. This tool converts images from one format to another.\n\n{mit}",
+        f"{notice} <jane@example.com>, https://example.com/jane and contributors\n\n{mit}",
+    ]
+    assert license_ids(spark, more) == [None, None, None, "MIT"]
