@@ -1,4 +1,4 @@
-"""Structured Streaming ingestion of payment feeds into the append-only store.
+"""Structured Streaming ingestion of payment feeds into the incremental store.
 
 Each feed, the flat export or the spreadsheet workbooks, is a file stream with a checkpoint folder
 of its own.  Every micro-batch goes into a :class:`~paystar.plans.incremental.BatchStore`, where the
