@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from paystar.llm.frames import settled
 
+#: Hubs at the most whose neighbours are found by broadcast.
+LARGE_HUBS = 1_000
+
 
 def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For places 0 to n - 1 linked by pairs (a, b): the smallest place that each one reaches."""
@@ -23,6 +26,21 @@ def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _hung(edges: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """``edges`` with ``least``, the smallest of ``high`` and its neighbours; and that of each ``high`` alone.
+
+    ``count`` is the number of edges at the most.  The hubs that have more than their share of them, ``LARGE_HUBS`` at
+    the most, are broadcast, so that their neighbours stay spread; all others are joined by a shuffle.
+    """
+    nearest = edges.groupBy(F.col("high").alias("hub")).agg(F.min("low").alias("least"), F.count("*").alias("degree"))
+    nearest = nearest.withColumn("least", F.least("least", "hub"))
+    at_hub = F.col("high") == F.col("hub")
+    large = F.broadcast(nearest.where(F.col("degree") > count / LARGE_HUBS))
+    near_large = edges.join(large, at_hub)
+    others = edges.join(large, at_hub, "left_anti").join(nearest.where(F.col("degree") <= count / LARGE_HUBS), at_hub)
+    return near_large.union(others).select("high", "low", "least"), nearest.select("hub", "least")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Component of every linked id.
 
@@ -45,11 +63,6 @@ def components(links: DataFrame) -> DataFrame:
             )
         state = now
         both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        nearest = both.groupBy(F.col("high").alias("hub")).agg(F.min("low").alias("least"))
-        nearest = nearest.withColumn("least", F.least("least", "hub"))
-        above = both.where("low > high").join(nearest, F.col("high") == F.col("hub")).select(
-            F.col("low").alias("high"), F.col("least").alias("low")
-        )
-        lowest = above.groupBy(F.col("high").alias("hub")).agg(F.min("low").alias("least"))
-        below = above.join(lowest, F.col("high") == F.col("hub")).select(F.col("low").alias("high"), "least")
-        edges = settled(below.where("high != least").union(lowest).toDF("high", "low").distinct())
+        above = _hung(both, 2 * now[0])[0].where("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        below, lowest = _hung(above, 2 * now[0])
+        edges = settled(below.where("low != least").select("low", "least").union(lowest).toDF("high", "low").distinct())
