@@ -387,8 +387,8 @@ def _add_derived(df: DataFrame, m: Measure | Derived, done: set[str]) -> DataFra
 # ------------------------------------------------------------ special measures
 
 
-def bank_flows(star: Star) -> DataFrame:
-    """Successful value sent, received and net per bank, in one pass over the fact.
+def bank_flows(star: Star, within: Sequence[str] = ()) -> DataFrame:
+    """Successful value sent, received and net per bank (and group of ``within``), in one pass over the fact.
 
     Each transaction contributes a sending leg and a receiving leg; the legs are
     aggregated by bank id (partial aggregation absorbs the few hot banks) and only
@@ -398,6 +398,7 @@ def bank_flows(star: Star) -> DataFrame:
     legs = (
         star.fact.where(_ok())
         .select(
+            *within,
             F.inline(
                 F.array(
                     F.struct(F.col("sent_bank_id").alias("bank_id"), F.lit(True).alias("sent"), F.col("amount")),
@@ -407,12 +408,13 @@ def bank_flows(star: Star) -> DataFrame:
         )
         .where(F.col("bank_id").isNotNull())
     )
-    flows = legs.groupBy("bank_id").agg(
+    flows = legs.groupBy(*within, "bank_id").agg(
         F.sum(F.when(F.col("sent"), F.col("amount"))).alias("_sent"),
         F.sum(F.when(~F.col("sent"), F.col("amount"))).alias("_received"),
     )
     named = flows.join(checked_broadcast(star.dim_bank), "bank_id")
     return named.select(
+        *within,
         "bank_name",
         F.col("_sent").cast("double").alias("value_sent"),
         F.col("_received").cast("double").alias("value_received"),

@@ -3,9 +3,11 @@
 Layout of a published star (under one folder):
 
 * ``fact/`` partitioned by ``year_month`` (``yyyyMM``) so date filters prune
-  folders, and range-partitioned then sorted by purpose and sending bank within
+  folders, and range-partitioned then sorted by purpose and bank pair within
   each month, so Parquet row-group statistics skip data for bank and purpose
-  lookups.  A busy month is spread over many files rather than one writer.
+  lookups.  The bits of both bank ids are interleaved, so a look-up by the receiving bank
+  skips about as much as one by the sending bank.  A busy month is spread over many files
+  rather than one writer.
 * ``dim_bank/`` and ``dim_date/``: small single-file tables.
 
 Rewriting a star replaces it (overwrite), never duplicates it.
@@ -15,12 +17,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paystar.functions.dates import id_to_date
-from paystar.operators.joins import checked_broadcast
+from paystar.operators.joins import checked_broadcast, null_safe_join
 from paystar.plans import reports
 from paystar.plans.incremental import BatchStore
 from paystar.plans.quality import assert_publishable, quality_gate
@@ -29,7 +33,24 @@ from paystar.session import run_folder
 from paystar.sources.schemas import FACT_COLUMNS
 from paystar.sources.tables import Inputs
 
-FACT_SORT = ("year_month", "purpose", "sent_bank_id", "transaction_id")
+#: Bits of a bank id that take part in the order; ids count up from 1.
+BANK_BITS = 16
+
+
+def interleaved(*keys: str, bits: int = BANK_BITS) -> Column:
+    """One order for several small whole numbers: their bits in turn, highest first, NULL as 0.
+
+    Rows that are near in this order are near in each key.
+    """
+    taken = [
+        F.shiftleft(F.shiftright(F.coalesce(F.col(key), F.lit(0)).cast("long"), bit).bitwiseAND(F.lit(1)), bit * len(keys) + place)
+        for bit in range(bits)
+        for place, key in enumerate(reversed(keys))
+    ]
+    return reduce(Column.bitwiseOR, taken)
+
+
+FACT_SORT = ("year_month", "purpose", "_bank_pair", "sent_bank_id", "received_bank_id", "transaction_id")
 
 
 def with_year_month(fact: DataFrame) -> DataFrame:
@@ -39,8 +60,10 @@ def with_year_month(fact: DataFrame) -> DataFrame:
 def _write_fact(fact: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
     (
         with_year_month(fact)
+        .withColumn("_bank_pair", interleaved("sent_bank_id", "received_bank_id"))
         .repartitionByRange(*FACT_SORT)
         .sortWithinPartitions(*FACT_SORT)
+        .drop("_bank_pair")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("year_month")
@@ -178,3 +201,48 @@ def dashboard_refresh(
     for more in counts[1:]:
         total = total.unionByName(more)
     return listing.join(total, "report")
+
+
+def write_reports_by(star: Star, column: str, path: str) -> None:
+    """Write all sixteen report tables for every member of a column of the fact, each as if the member's rows were all.
+
+    One run over the fact serves all members of a report.  Each table is partitioned by ``for_<column>``, so a page reads
+    the folder of the member it shows, and a large member fills many files.
+    """
+    member = f"for_{column}"
+    marked = Star(star.fact.withColumn(member, F.col(column)), star.dim_bank, star.dim_date)
+    for name in reports.REPORTS:
+        table = reports.report(marked, name, within=[member])
+        if name == "quality_breach_table":
+            order = (F.col(member), F.col("excess").desc(), F.col("transaction_id"))
+            table = table.repartitionByRange(*order).sortWithinPartitions(*order)
+        table.write.mode("overwrite").partitionBy(member).parquet(os.path.join(path, name))
+
+
+def dashboard_by_city(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every report table of every city; return the cards of each city.
+
+    Spelling variants of a city are cities of their own, and payments without a city are one more.
+    """
+    target = target or run_folder(spark, "dashboard-by-city")
+    stored = run_folder(spark, "published-star")
+    write_star(load_star(spark, folder), stored)
+    write_reports_by(read_star(spark, stored, register=False), "city", target)
+
+    def cards(name: str) -> DataFrame:
+        path = os.path.join(target, name)
+        columns = [f for f in spark.read.parquet(path).schema if f.name != "for_city"]
+        return spark.read.schema(StructType([*columns, StructField("for_city", StringType())])).parquet(path)
+
+    return null_safe_join(cards("overview_kpis"), cards("quality_kpis"), ["for_city"]).select(
+        F.col("for_city").alias("city"),
+        "total_transaction_value",
+        "total_transactions",
+        "success_rate",
+        "average_ticket_size",
+        "total_failed_value",
+        "exceeds_balance_count",
+        "exceeds_balance_rate",
+        "foreign_currency_share",
+        "failure_rate",
+    )

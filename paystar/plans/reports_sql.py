@@ -69,3 +69,12 @@ __all__ = [
     "FLOW_MTD_VS_PREVIOUS",
     "OVERVIEW_MONTHLY",
 ]
+
+CARDS_BY_CITY = f"""{_W} SELECT city, sum(amount) FILTER (WHERE {_OK})::DOUBLE AS total_transaction_value,
+ nullif(count(*) FILTER (WHERE {_OK}), 0) AS total_transactions, (count(*) FILTER (WHERE {_OK}))::DOUBLE / count(*) AS success_rate,
+ sum(amount) FILTER (WHERE {_OK})::DOUBLE / nullif(count(*) FILTER (WHERE {_OK}), 0) AS average_ticket_size,
+ sum(amount) FILTER (WHERE status = 'Failed')::DOUBLE AS total_failed_value,
+ nullif(count(*) FILTER (WHERE amount_exceeds_balance = 1), 0) AS exceeds_balance_count,
+ nullif(count(*) FILTER (WHERE amount_exceeds_balance = 1), 0)::DOUBLE / count(*) AS exceeds_balance_rate,
+ coalesce(sum(amount) FILTER (WHERE currency IS DISTINCT FROM 'INR'), 0)::DOUBLE / nullif(sum(amount), 0)::DOUBLE AS foreign_currency_share,
+ (count(*) FILTER (WHERE status = 'Failed'))::DOUBLE / count(*) AS failure_rate FROM fact GROUP BY 1"""
