@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -21,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import normalizers
 
 from paystar.llm.frames import portions, table
 
@@ -152,8 +152,9 @@ class WordBpe:
         return out + self._plain(text[at:])
 
     def _plain(self, text: str) -> list[str]:
+        # Python's own tables order some newer combining marks that this vocabulary's texts keep as they are
         # lower case letter by letter: a sigma at the end of a word is no special case
-        text = text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        text = text if text.isascii() else normalizers.NFC().normalize_str(text).replace("Σ", "σ")
         return self.pieces.findall(text.lower())
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[bytes, str]]:

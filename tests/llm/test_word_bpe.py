@@ -10,6 +10,7 @@ from rows import by_id, documents
 ODD = [
     None, "", " \n\t", "Hello  WORLD", "it's we'LL don't", "<|endoftext|>a<|startoftext|> b", "< |endoftext|", "ΑΣ Σ σς",
     "İstanbul ǅ ß ﬁ", "é é", "東京 12345 ١٢٣", "a b c​d", "👩‍👩‍👧 🏳️‍🌈", "$$$ %%% a$$$", "x" * 3_000, "ab " * 20_000, "\0\x01\x1f\x7f",
+    "a\u08dd\u08d0", "\u0628\u08d0\u08dd\u064b", "e\u0323\u0301 e\u0301\u0323",
 ]
 
 
