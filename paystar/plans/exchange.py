@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.plans.star import Star, load_star
+from paystar.plans.star import Star, StoredStar
 from paystar.session import run_folder
 from paystar.sources.schemas import FACT_SCHEMA_DDL
+from paystar.sources.tables import Inputs
 
 CSV = {
     "header": True,
@@ -68,6 +69,6 @@ def misfits(spark: SparkSession, folder: str) -> DataFrame:
 def exchange_star_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the star of a delivery as CSV, with a table of lines that don't fit; return the fact as loaded."""
     target = target or run_folder(spark, "star-csv")
-    write_star_csv(load_star(spark, folder), target)
+    write_star_csv(StoredStar(Inputs.load(spark, folder)), target)
     misfits(spark, target).write.mode("overwrite").parquet(os.path.join(target, "misfits"))
     return read_star_csv(spark, target).fact

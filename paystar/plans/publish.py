@@ -28,7 +28,7 @@ from paystar.operators.joins import checked_broadcast, null_safe_join
 from paystar.plans import reports
 from paystar.plans.incremental import BatchStore
 from paystar.plans.quality import assert_publishable, quality_gate
-from paystar.plans.star import Star, build_star, load_star, quarantine_rows_of
+from paystar.plans.star import Star, StoredStar, load_star
 from paystar.session import run_folder
 from paystar.sources.schemas import FACT_COLUMNS
 from paystar.sources.tables import Inputs
@@ -74,8 +74,9 @@ def _write_fact(fact: DataFrame, path: str, max_records_per_file: int = 5_000_00
 def store_fact(inputs: Inputs, target: str) -> DataFrame:
     """Write the fact of an export by month, and beside it the rows that are none; return the stored fact."""
     spark = inputs.export.sparkSession
-    _write_fact(build_star(inputs).fact, target)
-    quarantine_rows_of(inputs).write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
+    star = StoredStar(inputs)
+    _write_fact(star.fact, target)
+    star.quarantine.write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
     return spark.read.parquet(os.path.join(target, "fact")).select(*FACT_COLUMNS)
 
 
@@ -116,7 +117,7 @@ def publish_star(
     if must_pass:
         assert_publishable(quality_gate(spark, folder), must_pass)
     target = target or run_folder(spark, "published-star")
-    write_star(load_star(spark, folder), target)
+    write_star(StoredStar(Inputs.load(spark, folder)), target)
     return read_star(spark, target).fact
 
 
@@ -185,7 +186,7 @@ def dashboard_refresh(
     """
     target = target or run_folder(spark, "dashboard")
     stored = run_folder(spark, "published-star")
-    write_star(load_star(spark, folder), stored)
+    write_star(StoredStar(Inputs.load(spark, folder)), stored)
     star = read_star(spark, stored, register=False)
     written = []
     for name in reports.REPORTS:
@@ -226,7 +227,7 @@ def dashboard_by_city(spark: SparkSession, folder: str, target: str | None = Non
     """
     target = target or run_folder(spark, "dashboard-by-city")
     stored = run_folder(spark, "published-star")
-    write_star(load_star(spark, folder), stored)
+    write_star(StoredStar(Inputs.load(spark, folder)), stored)
     write_reports_by(read_star(spark, stored, register=False), "city", target)
 
     def cards(name: str) -> DataFrame:

@@ -37,7 +37,7 @@ from paystar.functions.dates import (
 from paystar.functions.money import to_money
 from paystar.functions.text import clean_text, identity_key
 from paystar.operators.joins import checked_broadcast
-from paystar.session import ensure_checkpoint_dir
+from paystar.session import ensure_checkpoint_dir, run_folder
 from paystar.sources.schemas import EXPORT_COLUMNS, FACT_COLUMNS
 from paystar.sources.tables import Inputs
 
@@ -106,6 +106,25 @@ class RawStar(Star):
         return build_calendar_for(self.payments)
 
 
+class StoredStar(RawStar):
+    """A star to be written out: the export is read once, and all parts come from its stored, judged versions."""
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        spark = self.inputs.export.sparkSession
+        path = run_folder(spark, "versions")
+        judged_versions(self.inputs).write.parquet(path)
+        return spark.read.parquet(path)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return self.versions.where(F.col("reason").isNull())
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return quarantined(self.versions)
+
+
 def version_order() -> Column:
     """Total order of versions, the newest last: as :data:`NEWEST_FIRST` says, then by all other columns."""
     return F.struct(*NEWEST_FIRST, *[c for c in RAW_COLUMNS if c not in NEWEST_FIRST])
@@ -325,38 +344,41 @@ def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return load_star(spark, folder).dim_date
 
 
-def quarantine_rows_of(inputs: Inputs) -> DataFrame:
-    """Every distinct raw row that does not become a fact row, with the first reason.
+def judged_versions(inputs: Inputs) -> DataFrame:
+    """Every distinct raw row, conformed, with the first ``reason`` that keeps it out of the fact (NULL for fact rows).
 
     Reasons: ``missing_id``, ``superseded`` (a newer version, or a tied one that
     sorts higher, exists), ``bad_date``, ``bad_amount``, ``missing_status``.
     """
-    rows = inputs.export.withColumn("_id", clean_text("TransactionID"))
-    # Copies of a row lie next to each other in the order of an id's versions.
-    newest = Window.partitionBy("_id").orderBy(F.col("_version").desc())
+    rows = inputs.export.select(*RAW_COLUMNS).withColumn("_id", clean_text("TransactionID"))
+    # Copies of a row lie next to each other in the order of an id's versions; rows without an id are spread by content.
+    spread = F.when(F.col("_id").isNull(), F.xxhash64(*RAW_COLUMNS))
+    newest = Window.partitionBy("_id", "_spread").orderBy(F.col("_version").desc())
     versions = (
-        rows.where(F.col("_id").isNotNull())
-        .withColumn("_version", version_order())
+        rows.withColumns({"_spread": spread, "_version": version_order()})
         .withColumn("_place", F.row_number().over(newest))
         .withColumn("_before", F.lag("_version").over(newest))
         .where((F.col("_place") == 1) | (F.col("_version") != F.col("_before")))
         .select(*RAW_COLUMNS, "_place")
     )
-    reason = F.when(F.col("_place") > 1, "superseded").otherwise(F.col("_reason"))
-    judged = conform(versions, domain_spellings(inputs.value_domains)).withColumn("reason", reason)
-    missing = rows.where(F.col("_id").isNull()).dropDuplicates()
-    return (
-        judged.where(F.col("reason").isNotNull())
-        .select("transaction_id", F.col("_export_file").alias("export_file"), F.col("_exported_at").alias("exported_at"), "reason")
-        .unionByName(
-            missing.select(
-                F.col("_id").alias("transaction_id"),
-                F.col("ExportFile").alias("export_file"),
-                F.col("ExportedAt").alias("exported_at"),
-                F.lit("missing_id").alias("reason"),
-            )
-        )
+    reason = (
+        F.when(F.col("transaction_id").isNull(), "missing_id")
+        .when(F.col("_place") > 1, "superseded")
+        .otherwise(F.col("_reason"))
     )
+    return conform(versions, domain_spellings(inputs.value_domains)).withColumn("reason", reason).drop("_place", "_reason")
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    """The rows of :func:`judged_versions` that are no fact rows, with where they came from and why."""
+    return judged.where(F.col("reason").isNotNull()).select(
+        "transaction_id", F.col("_export_file").alias("export_file"), F.col("_exported_at").alias("exported_at"), "reason"
+    )
+
+
+def quarantine_rows_of(inputs: Inputs) -> DataFrame:
+    """Every distinct raw row that does not become a fact row, with the first reason."""
+    return quarantined(judged_versions(inputs))
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:

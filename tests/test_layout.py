@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from golden import golden_export_rows, write_delivery
 from paystar.plans import publish
 from paystar.plans.reports import REPORTS, report
-from paystar.plans.star import Star, load_star
+from paystar.plans.star import Star, StoredStar, load_star
+from paystar.sources.tables import Inputs
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +63,13 @@ def test_each_city_has_its_own_report_files(spark, star, tmp_path):
     assert {p.name for p in tmp_path.iterdir()} == set(REPORTS)
     north = spark.read.parquet(str(tmp_path / "overview_by_city" / "for_city=North")).collect()
     assert [r.city for r in north] == ["North"]
+
+
+def test_all_parts_of_a_stored_star_come_from_one_read_of_the_export(spark, tmp_path):
+    folder = write_delivery(spark, str(tmp_path / "in"), golden_export_rows())
+    stored, plain = StoredStar(Inputs.load(spark, folder)), load_star(spark, folder)
+    for part in ("fact", "dim_bank", "dim_date"):
+        assert sorted(map(str, getattr(stored, part).collect())) == sorted(map(str, getattr(plain, part).collect()))
+    assert stored.quarantine.count() == 5
+    for part in (stored.fact, stored.dim_date, stored.quarantine):
+        assert part.inputFiles() and not any("payment_export" in file for file in part.inputFiles())
