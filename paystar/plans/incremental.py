@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.text import identity_key
 from paystar.operators.joins import checked_broadcast
-from paystar.plans.star import RAW_COLUMNS, Star, attach_bank_ids, build_calendar_for, conform, domain_spellings
+from paystar.plans.star import RAW_COLUMNS, Star, attach_bank_ids, build_calendar_for, by_id, conform, domain_spellings
 from paystar.session import ensure_checkpoint_dir
 from paystar.sources import fs
 from paystar.sources.schemas import EXPORT_SCHEMA, FACT_COLUMNS
@@ -77,7 +77,7 @@ class BatchStore:
 
     def fact(self) -> DataFrame:
         """The current transaction fact: the newest version of each id, if it is valid."""
-        newest = Window.partitionBy("transaction_id").orderBy(F.col("_version").desc())
+        newest = Window.partitionBy(*by_id("transaction_id")).orderBy(F.col("_version").desc())
         current = (
             self.rows()
             .where(F.col("transaction_id").isNotNull())
@@ -103,7 +103,7 @@ class BatchStore:
     def quarantined(self) -> DataFrame:
         """Every distinct row that is no current transaction, with the first reason."""
         rows = self.rows().drop("batch").dropDuplicates().withColumn("_version", _version())
-        newest = Window.partitionBy("transaction_id").orderBy(F.col("_version").desc())
+        newest = Window.partitionBy(*by_id("transaction_id")).orderBy(F.col("_version").desc())
         known = rows.where(F.col("transaction_id").isNotNull()).withColumn("_place", F.row_number().over(newest))
         judged = known.withColumn("_reason", F.when(F.col("_place") > 1, "superseded").otherwise(F.col("_reason")))
         unknown = rows.where(F.col("transaction_id").isNull())

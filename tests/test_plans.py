@@ -2,8 +2,14 @@
 
 import os
 
+import pytest
+
+from paystar import jobs
+from paystar.functions.dates import ISO_DAY
 from paystar.plans import analyses as an
+from paystar.plans import quality
 from paystar.plans.star import load_star
+from paystar.sources.tables import Inputs
 
 
 def plan_of(df):
@@ -34,3 +40,16 @@ def test_filters_reach_the_parquet_scan(spark, data_dir, tmp_path):
     q = stored.fact.where("year_month = 202401 AND purpose = 'Food'").select("amount")
     p = plan_of(q)
     assert "PartitionFilters" in p and "PushedFilters" in p and "purpose" in p
+
+
+def logical_plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "job, reads", [(jobs.weekday_spend, 1), (quality.quarantine_rows_of, 1)]
+)
+def test_dates_are_parsed_once_a_read(spark, data_dir, job, reads):
+    folder = os.path.join(data_dir, "sf0.001")
+    df = job(Inputs.load(spark, folder)) if job is quality.quarantine_rows_of else job(spark, folder)
+    assert logical_plan_of(df).count(ISO_DAY) == reads
