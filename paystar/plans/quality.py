@@ -148,25 +148,20 @@ def duplicate_keys_of(export: DataFrame) -> DataFrame:
 
 def orphan_keys_of(fact: DataFrame, calendar_days: DataFrame, bank_list: DataFrame) -> DataFrame:
     """Fact foreign keys without a row in the published date table or bank lookup."""
-    dates = checked_broadcast(calendar_days.select(F.col("date_id").alias("key")).distinct())
-    banks = checked_broadcast(bank_list.select(F.col("bank_id").alias("key")).distinct())
-    parts = []
-    for relationship, column, published in (
-        ("date", "date_id", dates),
-        ("sender", "sent_bank_id", banks),
-        ("receiver", "received_bank_id", banks),
-    ):
-        counts = (
-            fact.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).cast("int").alias("key"))
-            .agg(F.count(F.lit(1)).alias("count"))
-        )
-        parts.append(
-            counts.join(published, "key", "left_anti").select(
-                F.lit(relationship).alias("relationship"), "key", "count"
-            )
-        )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    columns = {"date": "date_id", "sender": "sent_bank_id", "receiver": "received_bank_id"}
+    # few groups, so the fact is read once for all three relationships
+    groups = fact.groupBy(*columns.values()).agg(F.count(F.lit(1)).alias("_n"))
+    keys = [F.struct(F.lit(name).alias("relationship"), F.col(c).cast("int").alias("key")) for name, c in columns.items()]
+    counts = (
+        groups.select("_n", F.inline(F.array(*keys)))
+        .where(F.col("key").isNotNull())
+        .groupBy("relationship", "key")
+        .agg(F.sum("_n").alias("count"))
+    )
+    days = calendar_days.select(F.lit("date").alias("relationship"), F.col("date_id").alias("key"))
+    roles = F.explode(F.array(F.lit("sender"), F.lit("receiver")))
+    published = days.union(bank_list.select(roles, "bank_id")).distinct()
+    return counts.join(checked_broadcast(published), ["relationship", "key"], "left_anti")
 
 
 def calendar_gaps_of(calendar_days: DataFrame) -> DataFrame:

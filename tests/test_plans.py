@@ -53,3 +53,7 @@ def test_dates_are_parsed_once_a_read(spark, data_dir, job, reads):
     folder = os.path.join(data_dir, "sf0.001")
     df = job(Inputs.load(spark, folder)) if job is quality.quarantine_rows_of else job(spark, folder)
     assert logical_plan_of(df).count(ISO_DAY) == reads
+
+
+def test_orphan_keys_read_the_fact_once(spark, data_dir):
+    assert logical_plan_of(quality.orphan_keys(spark, os.path.join(data_dir, "sf0.001"))).count("Window [") == 1
