@@ -7,7 +7,7 @@ import pytest
 from paystar import jobs
 from paystar.functions.dates import ISO_DAY
 from paystar.plans import analyses as an
-from paystar.plans import quality
+from paystar.plans import customers, quality
 from paystar.plans.star import load_star
 from paystar.sources.tables import Inputs
 
@@ -47,7 +47,7 @@ def logical_plan_of(df):
 
 
 @pytest.mark.parametrize(
-    "job, reads", [(jobs.weekday_spend, 1), (quality.quarantine_rows_of, 1)]
+    "job, reads", [(jobs.weekday_spend, 1), (customers.failed_value_recovery, 2), (quality.quarantine_rows_of, 1)]
 )
 def test_dates_are_parsed_once_a_read(spark, data_dir, job, reads):
     folder = os.path.join(data_dir, "sf0.001")
@@ -57,3 +57,10 @@ def test_dates_are_parsed_once_a_read(spark, data_dir, job, reads):
 
 def test_orphan_keys_read_the_fact_once(spark, data_dir):
     assert logical_plan_of(quality.orphan_keys(spark, os.path.join(data_dir, "sf0.001"))).count("Window [") == 1
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.monthly_city_scorecard]
+)
+def test_ranked_totals_do_not_read_the_export_again(spark, data_dir, job):
+    assert "TransactionDate" not in logical_plan_of(job(spark, os.path.join(data_dir, "sf0.001")))
