@@ -66,9 +66,11 @@ def recovered_value(star: Star, days: int = 7) -> DataFrame:
     payments = star.payments.select("date_id", "amount", "status", *pair, moment.alias("_moment")).withColumn("_stretch", F.floor(F.col("_moment") / span))
     paid = payments.where("status = 'Success' and _moment is not null").dropna(subset=pair)
     ends = paid.groupBy(*pair, "_stretch").agg(F.min("_moment").alias("_first"), F.max("_moment").alias("_last"))
+    nothing = F.lit(None).cast("long")
+    own = F.struct(F.col("_stretch"), F.col("_last"), nothing.alias("_next"))
+    before = F.struct((F.col("_stretch") - 1).alias("_stretch"), nothing.alias("_last"), F.col("_first").alias("_next"))
     seen = (
-        ends.select(*pair, "_stretch", "_last", F.lit(None).cast("long").alias("_next"))
-        .union(ends.select(*pair, F.col("_stretch") - 1, F.lit(None).cast("long"), "_first"))
+        ends.select(*pair, F.inline(F.array(own, before)))
         .groupBy(*pair, "_stretch")
         .agg(F.max("_last").alias("_last"), F.min("_next").alias("_next"))
     )
