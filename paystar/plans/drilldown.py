@@ -12,6 +12,7 @@ from paystar.operators.evaluation import evaluate_measures, settled_star, via_ro
 from paystar.operators.joins import null_safe_join
 from paystar.operators.ranking import rank_desc
 from paystar.plans.star import Star, load_star
+from paystar.session import ensure_checkpoint_dir
 
 DRILLED = (
     "total_transaction_value", "total_transactions", "average_ticket_size", "success_rate", "failure_rate",
@@ -60,7 +61,9 @@ def bank_purpose_flow(spark: SparkSession, folder: str) -> DataFrame:
 def league_table(star: Star) -> DataFrame:
     """Every month's merchants by successful value: rank, the month before's rank, and the share that the leaders hold together."""
     month = [id_year(F.col("date_id")).alias("year"), id_month(F.col("date_id")).alias("month")]
-    totals = star.payments.where("status = 'Success'").groupBy(*month, "merchant_name").agg(F.sum("amount").alias("_value"))
+    ensure_checkpoint_dir(star.payments.sparkSession)
+    paid = star.payments.where("status = 'Success'")
+    totals = paid.groupBy(*month, "merchant_name").agg(F.sum("amount").alias("_value")).checkpoint()  # read several times below
     ranked = rank_desc(totals, "_value", "merchant_rank", ["year", "month"], running="_leaders")
     whole = totals.groupBy("year", "month").agg(F.sum("_value").alias("_month_value"))
     number = F.col("year") * 12 + F.col("month")

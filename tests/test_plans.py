@@ -7,7 +7,7 @@ import pytest
 from paystar import jobs
 from paystar.functions.dates import ISO_DAY
 from paystar.plans import analyses as an
-from paystar.plans import customers, quality
+from paystar.plans import customers, drilldown, quality
 from paystar.plans.star import load_star
 from paystar.sources.tables import Inputs
 
@@ -60,7 +60,7 @@ def test_orphan_keys_read_the_fact_once(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.monthly_city_scorecard]
+    "job", [jobs.monthly_city_scorecard, jobs.merchant_ranks_by_device, drilldown.merchant_league_table]
 )
 def test_ranked_totals_do_not_read_the_export_again(spark, data_dir, job):
     assert "TransactionDate" not in logical_plan_of(job(spark, os.path.join(data_dir, "sf0.001")))
