@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,9 +33,9 @@ def spelling_variants_of(rows: DataFrame) -> DataFrame:
 
     Values are counted first, so Python sees each one once, however many rows have it.
     """
-    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in COLUMNS]))
-    counts = rows.select(values.alias("_v")).select("_v.*").where("value is not null").groupBy("column_name", "value").count()
-    keyed = counts.withColumn("_key", plain_spelling("value")).where("_key != ''")
+    # column by column, so no row is multiplied and each count reads one column
+    counts = [rows.groupBy(F.col(c).alias("value")).count().select(F.lit(c).alias("column_name"), "value", "count") for c in COLUMNS]
+    keyed = reduce(DataFrame.union, counts).where("value is not null").withColumn("_key", plain_spelling("value")).where("_key != ''")
     alike = Window.partitionBy("column_name", "_key")
     best = F.min(F.struct((-F.col("count")).alias("n"), "value")).over(alike)
     return keyed.withColumns({"_n": F.count(F.lit(1)).over(alike), "_best": best}).where("_n > 1").select(

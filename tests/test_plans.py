@@ -8,6 +8,7 @@ from paystar import jobs
 from paystar.functions.dates import ISO_DAY
 from paystar.plans import analyses as an
 from paystar.plans import customers, drilldown, quality
+from paystar.plans.spellings import spelling_variants
 from paystar.plans.star import load_star
 from paystar.sources.tables import Inputs
 
@@ -64,3 +65,7 @@ def test_orphan_keys_read_the_fact_once(spark, data_dir):
 )
 def test_ranked_totals_do_not_read_the_export_again(spark, data_dir, job):
     assert "TransactionDate" not in logical_plan_of(job(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_spellings_are_counted_without_multiplying_rows(spark, data_dir):
+    assert "Generate" not in logical_plan_of(spelling_variants(spark, os.path.join(data_dir, "sf0.001")))
