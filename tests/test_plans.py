@@ -1,6 +1,7 @@
 """Physical plans have the shape we want at scale."""
 
 import os
+from datetime import UTC, datetime
 
 import pytest
 
@@ -9,7 +10,8 @@ from paystar.functions.dates import ISO_DAY
 from paystar.plans import analyses as an
 from paystar.plans import customers, drilldown, quality
 from paystar.plans.spellings import spelling_variants
-from paystar.plans.star import load_star
+from paystar.plans.star import build_star, load_star, naming_new_banks
+from paystar.sources.schemas import EXPORT_SCHEMA
 from paystar.sources.tables import Inputs
 
 
@@ -69,3 +71,18 @@ def test_ranked_totals_do_not_read_the_export_again(spark, data_dir, job):
 
 def test_spellings_are_counted_without_multiplying_rows(spark, data_dir):
     assert "Generate" not in logical_plan_of(spelling_variants(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_only_transactions_that_name_a_new_bank_are_compared_for_the_banks(spark):
+    def row(transaction, bank, hour):
+        values = {"TransactionID": transaction, "BankNameSent": bank, "ExportedAt": datetime(2024, 1, 2, hour, tzinfo=UTC)}
+        paid = {"TransactionDate": "2024-01-01", "Amount": 5.0, "Status": "Success"}
+        return tuple((values | paid).get(name) for name in EXPORT_SCHEMA.names)
+
+    # payments made up for the test: the second one's newest version names a published bank
+    rows = [row("a", "Arka Bank", 1), row("b", "Old Bank", 1), row(" b", "arka  bank", 2), row("c", "New Bank", 1), row("d", None, 1)]
+    banks = spark.createDataFrame([(7, "Arka Bank")], "bank_id int, bank_name string")
+    domains = spark.createDataFrame([], "column_name string, allowed_value string")
+    inputs = Inputs(spark.createDataFrame(rows, EXPORT_SCHEMA), banks, domains)
+    assert sorted(r[0] for r in naming_new_banks(inputs).export.select("TransactionID").collect()) == [" b", "b", "c"]
+    assert sorted(map(tuple, build_star(inputs).dim_bank.collect())) == [(7, "Arka Bank"), (8, "New Bank")]
