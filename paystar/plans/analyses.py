@@ -27,7 +27,7 @@ from paystar.functions.money import (
 from paystar.operators.joins import checked_broadcast
 from paystar.operators.ranking import column_total
 from paystar.plans.star import Star
-from paystar.session import ensure_checkpoint_dir
+from paystar.session import run_folder
 
 SUCCESS = "Success"
 FAILED = "Failed"
@@ -230,12 +230,15 @@ def zscore_outliers(star: Star, threshold: float = 3.0) -> DataFrame:
     """Successful transactions more than ``threshold`` population deviations from their purpose's mean.
 
     The per-purpose statistics are a small aggregate, broadcast after a size
-    check, so the fact is never shuffled or windowed by its few purposes.
+    check, so the fact is never shuffled or windowed by its few purposes.  The few columns
+    needed are stored, since the statistics, the outliers and their order each read them.
     """
-    ensure_checkpoint_dir(star.payments.sparkSession)
-    ok = _successful(star).where(F.col("purpose").isNotNull()).withColumn(
-        "_x", money_double("amount")
-    )
+    spark = star.payments.sparkSession
+    path = run_folder(spark, "successful-amounts")
+    _successful(star).where(F.col("purpose").isNotNull()).select(
+        "transaction_id", "txn_time", "purpose", money_double("amount").alias("_x")
+    ).write.parquet(path)
+    ok = spark.read.parquet(path)
     stats = (
         ok.groupBy("purpose")
         .agg(F.avg("_x").alias("_mean"), F.stddev_pop("_x").alias("_sd"))

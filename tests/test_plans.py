@@ -63,7 +63,8 @@ def test_orphan_keys_read_the_fact_once(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.monthly_city_scorecard, jobs.merchant_ranks_by_device, drilldown.merchant_league_table]
+    "job",
+    [jobs.monthly_city_scorecard, jobs.merchant_ranks_by_device, drilldown.merchant_league_table, jobs.zscore_outliers],
 )
 def test_ranked_totals_do_not_read_the_export_again(spark, data_dir, job):
     assert "TransactionDate" not in logical_plan_of(job(spark, os.path.join(data_dir, "sf0.001")))
