@@ -75,10 +75,10 @@ class BatchStore:
         listed = self.bank_list.select(F.col("bank_id").cast("int").alias("bank_id"), "bank_name", identity_key("bank_name").alias("_key"))
         return listed.unionByName(self._table("banks", "bank_id int, bank_name string, _key string"))
 
-    def fact(self) -> DataFrame:
-        """The current transaction fact: the newest version of each id, if it is valid."""
+    def payments(self) -> DataFrame:
+        """The newest version of each transaction id, if it is valid, with its banks by name."""
         newest = Window.partitionBy(*by_id("transaction_id")).orderBy(F.col("_version").desc())
-        current = (
+        return (
             self.rows()
             .where(F.col("transaction_id").isNotNull())
             .drop("batch", "_export_file")
@@ -86,7 +86,10 @@ class BatchStore:
             .withColumn("_place", F.row_number().over(newest))
             .where((F.col("_place") == 1) & F.col("_reason").isNull())
         )
-        return attach_bank_ids(current, self.banks()).select(*FACT_COLUMNS)
+
+    def fact(self) -> DataFrame:
+        """The current transaction fact: valid newest versions with their bank ids."""
+        return attach_bank_ids(self.payments(), self.banks()).select(*FACT_COLUMNS)
 
     def star(self) -> Star:
         """The current fact with its banks and calendar."""
@@ -95,7 +98,7 @@ class BatchStore:
 
     def daily_totals(self) -> DataFrame:
         """Successful count and unrounded value per transaction day of the current fact."""
-        paid = self.fact().where(F.col("status") == "Success")
+        paid = self.payments().where(F.col("status") == "Success")
         return paid.groupBy("date_id").agg(
             F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("double").alias("total_value")
         )
@@ -142,7 +145,8 @@ class BatchStore:
             return False
         # ranges keep a small batch in one file and split one that is much larger than the others
         writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        typed = self._typed(rows).withColumnRenamed("_batch", "batch").repartitionByRange(writers, "batch", "transaction_id")
+        # Spark reads the rows twice to find the ranges, so they are cleaned and typed after that
+        typed = self._typed(rows.repartitionByRange(writers, "_batch", "TransactionID")).withColumnRenamed("_batch", "batch")
         typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(os.path.join(self.root, "rows"))
         added = self._written().where(F.col("batch").isin(names))
         load = (self.batches().agg(F.max("load")).first()[0] or 0) + 1

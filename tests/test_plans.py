@@ -9,6 +9,7 @@ from paystar import jobs
 from paystar.functions.dates import ISO_DAY
 from paystar.plans import analyses as an
 from paystar.plans import customers, drilldown, quality
+from paystar.plans.incremental import BatchStore
 from paystar.plans.spellings import spelling_variants
 from paystar.plans.star import build_star, load_star, naming_new_banks
 from paystar.sources.schemas import EXPORT_SCHEMA
@@ -74,6 +75,12 @@ def test_spellings_are_counted_without_multiplying_rows(spark, data_dir):
     assert "Generate" not in logical_plan_of(spelling_variants(spark, os.path.join(data_dir, "sf0.001")))
 
 
+def test_daily_totals_need_no_banks(spark, data_dir, tmp_path):
+    inputs = Inputs.load(spark, os.path.join(data_dir, "sf0.001"))
+    store = BatchStore(spark, str(tmp_path), inputs.bank_list, inputs.value_domains)
+    assert "bank_id" not in logical_plan_of(store.daily_totals())
+
+
 def test_only_transactions_that_name_a_new_bank_are_compared_for_the_banks(spark):
     def row(transaction, bank, hour):
         values = {"TransactionID": transaction, "BankNameSent": bank, "ExportedAt": datetime(2024, 1, 2, hour, tzinfo=UTC)}
