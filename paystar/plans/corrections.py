@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.text import clean_text
-from paystar.plans.star import NEWEST_FIRST, RAW_COLUMNS, conform, domain_spellings
+from paystar.plans.star import NEWEST_FIRST, RAW_COLUMNS, conform, domain_spellings, spelled
 from paystar.sources.tables import Inputs
 
 WIDE_MONEY = "decimal(28,2)"
@@ -62,7 +62,7 @@ def restated_months(spark: SparkSession, folder: str) -> DataFrame:
         .where("_until is null or _until > _from")
         .select(*RAW_COLUMNS, "_from", "_until")
     )
-    paid = conform(known, domain_spellings(inputs.value_domains)).where("_reason is null and status = 'Success'")
+    paid = spelled(conform(known), domain_spellings(inputs.value_domains)).where("_reason is null and status = 'Success'")
     change = F.inline(
         F.array(
             F.struct(F.col("_from").alias("report"), F.lit(1).alias("n"), F.col("amount").alias("v")),

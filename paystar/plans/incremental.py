@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.text import identity_key
 from paystar.operators.joins import checked_broadcast
-from paystar.plans.star import RAW_COLUMNS, Star, attach_bank_ids, build_calendar_for, by_id, conform, domain_spellings
+from paystar.plans.star import RAW_COLUMNS, Star, attach_bank_ids, build_calendar_for, by_id, conform, domain_spellings, spelled
 from paystar.session import ensure_checkpoint_dir
 from paystar.sources import fs
 from paystar.sources.schemas import EXPORT_SCHEMA, FACT_COLUMNS
@@ -55,12 +55,12 @@ class BatchStore:
     def _typed(self, rows: DataFrame) -> DataFrame:
         reason = F.when(F.col("transaction_id").isNull(), "missing_id").otherwise(F.col("_reason"))
         tie = F.xxhash64(*RAW_COLUMNS)  # also tells apart rows that cleaning makes equal
-        return conform(rows.withColumn("_tie", tie), self.spellings).drop("_date").withColumn("_reason", reason)
+        return conform(rows.withColumn("_tie", tie)).drop("_date").withColumn("_reason", reason)
 
     def _written(self) -> DataFrame:
         """All rows, also those of batches that don't count yet."""
         columns = self._typed(self.spark.createDataFrame([], EXPORT_SCHEMA)).dtypes
-        return self._table("rows", ", ".join(f"{name} {kind}" for name, kind in columns) + ", batch string")
+        return spelled(self._table("rows", ", ".join(f"{name} {kind}" for name, kind in columns) + ", batch string"), self.spellings)
 
     def batches(self) -> DataFrame:
         """The batches that count: the load that brought each, its earliest export time, and its first and last day."""

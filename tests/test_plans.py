@@ -1,6 +1,7 @@
 """Physical plans have the shape we want at scale."""
 
 import os
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -11,7 +12,7 @@ from paystar.plans import analyses as an
 from paystar.plans import customers, drilldown, quality
 from paystar.plans.incremental import BatchStore
 from paystar.plans.spellings import spelling_variants
-from paystar.plans.star import build_star, load_star, naming_new_banks
+from paystar.plans.star import build_star, conform, load_star, naming_new_banks
 from paystar.sources.schemas import EXPORT_SCHEMA
 from paystar.sources.tables import Inputs
 
@@ -94,3 +95,10 @@ def test_only_transactions_that_name_a_new_bank_are_compared_for_the_banks(spark
     inputs = Inputs(spark.createDataFrame(rows, EXPORT_SCHEMA), banks, domains)
     assert sorted(r[0] for r in naming_new_banks(inputs).export.select("TransactionID").collect()) == [" b", "b", "c"]
     assert sorted(map(tuple, build_star(inputs).dim_bank.collect())) == [(7, "Arka Bank"), (8, "New Bank")]
+
+
+def test_cleaning_all_columns_is_short_enough_to_be_compiled(spark, data_dir, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, which makes them many times slower."""
+    conform(Inputs.load(spark, os.path.join(data_dir, "sf0.001")).export).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
