@@ -102,3 +102,8 @@ def test_cleaning_all_columns_is_short_enough_to_be_compiled(spark, data_dir, ca
     conform(Inputs.load(spark, os.path.join(data_dir, "sf0.001")).export).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_transfer_value_reads_the_export_once(spark, data_dir):
+    plan = plan_of(jobs.transfer_value_by_type_slice(spark, os.path.join(data_dir, "sf0.001")))
+    assert "FileScan" not in plan  # both passes read what was stored
