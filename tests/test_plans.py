@@ -12,7 +12,7 @@ from paystar.plans import analyses as an
 from paystar.plans import customers, drilldown, quality
 from paystar.plans.incremental import BatchStore
 from paystar.plans.spellings import spelling_variants
-from paystar.plans.star import build_star, conform, load_star, naming_new_banks
+from paystar.plans.star import build_star, conform, load_star, naming_new_banks, valid_versions
 from paystar.sources.schemas import EXPORT_SCHEMA
 from paystar.sources.tables import Inputs
 
@@ -107,3 +107,14 @@ def test_cleaning_all_columns_is_short_enough_to_be_compiled(spark, data_dir, ca
 def test_transfer_value_reads_the_export_once(spark, data_dir):
     plan = plan_of(jobs.transfer_value_by_type_slice(spark, os.path.join(data_dir, "sf0.001")))
     assert "FileScan" not in plan  # both passes read what was stored
+
+
+def test_comparing_cleaned_versions_is_short_enough_to_be_compiled(spark, data_dir, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows no code before it runs
+    try:
+        valid_versions(Inputs.load(spark, os.path.join(data_dir, "sf0.001"))).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
