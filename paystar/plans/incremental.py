@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.text import identity_key
-from paystar.operators.joins import checked_broadcast
+from paystar.operators.joins import checked_broadcast, rows_with_ids
 from paystar.plans.star import RAW_COLUMNS, Star, attach_bank_ids, build_calendar_for, by_id, conform, domain_spellings, spelled
 from paystar.session import ensure_checkpoint_dir
 from paystar.sources import fs
@@ -129,24 +129,21 @@ class BatchStore:
         named = export.withColumn("_batch", file).where(F.col("_batch").isNotNull()).join(known, "_batch", "left_anti")
         stored = self.rows().where(F.col("batch").startswith(NO_FILE)).select("_tie")
         nameless = export.where(file.isNull()).withColumn("_tie", F.xxhash64(*RAW_COLUMNS)).join(stored, "_tie", "left_anti").drop("_tie")
-        return self._append(named.unionByName(nameless.withColumn("_batch", F.lit(f"{NO_FILE} {uuid4().hex}"))))
+        new = named.unionByName(nameless.withColumn("_batch", F.lit(f"{NO_FILE} {uuid4().hex}")))
+        # rebalancing keeps a small batch in one file and splits one that is much larger than the others
+        names = [r[0] for r in new.select("_batch").distinct().collect()]  # one for each delivered file
+        return bool(names) and self._append(new.hint("rebalance", "_batch"), names)
 
     def load_epoch(self, rows: DataFrame, stream: str, epoch: int) -> bool:
         """Load a stream's micro-batch; False if it was loaded before."""
         batch = f"stream {sha256(stream.encode()).hexdigest()[:16]} epoch {epoch}"
-        if not self.batches().where(F.col("batch") == batch).isEmpty():
+        if rows.isEmpty() or not self.batches().where(F.col("batch") == batch).isEmpty():
             return False
-        return self._append(rows.withColumn("_batch", F.lit(batch)))
+        return self._append(rows.withColumn("_batch", F.lit(batch)), [batch])
 
-    def _append(self, rows: DataFrame) -> bool:
+    def _append(self, rows: DataFrame, names: list[str]) -> bool:
         """Write rows as the batches that ``_batch`` names, then their banks, then list the batches."""
-        names = [r[0] for r in rows.select("_batch").distinct().collect()]  # one for each delivered file
-        if not names:
-            return False
-        # ranges keep a small batch in one file and split one that is much larger than the others
-        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        # Spark reads the rows twice to find the ranges, so they are cleaned and typed after that
-        typed = self._typed(rows.repartitionByRange(writers, "_batch", "TransactionID")).withColumnRenamed("_batch", "batch")
+        typed = self._typed(rows).withColumnRenamed("_batch", "batch")
         typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(os.path.join(self.root, "rows"))
         added = self._written().where(F.col("batch").isin(names))
         load = (self.batches().agg(F.max("load")).first()[0] or 0) + 1
@@ -175,9 +172,9 @@ class BatchStore:
             return
         # Only versions that were current when their batch ended count, so earlier ones are looked up.
         arrival = F.struct("load", "started", "batch")
+        stored = self.rows().select(added.columns).unionByName(added)
         history = (
-            self.rows().select(added.columns).unionByName(added)
-            .join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
+            rows_with_ids(stored, F.col("transaction_id"), new.select("transaction_id"))
             .join(checked_broadcast(self.batches().unionByName(listed)), "batch")
             .select("*", arrival.alias("_arrival"), _version().alias("_version"))
         )

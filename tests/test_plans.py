@@ -118,3 +118,12 @@ def test_comparing_cleaned_versions_is_short_enough_to_be_compiled(spark, data_d
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_a_micro_batch_is_stored_without_a_shuffle_of_its_rows(spark, data_dir, tmp_path, monkeypatch):
+    inputs = Inputs.load(spark, os.path.join(data_dir, "sf0.001"))
+    store = BatchStore(spark, str(tmp_path), inputs.bank_list, inputs.value_domains)
+    plans, typed = [], store._typed
+    monkeypatch.setattr(store, "_typed", lambda rows: plans.append(plan_of(rows)) or typed(rows))
+    assert store.load_epoch(inputs.export, "feed", 0) and not store.load_epoch(inputs.export, "feed", 0)
+    assert plans and not any("Exchange" in plan for plan in plans)
