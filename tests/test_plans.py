@@ -12,7 +12,7 @@ from paystar.plans import analyses as an
 from paystar.plans import customers, drilldown, quality
 from paystar.plans.incremental import BatchStore
 from paystar.plans.spellings import spelling_variants
-from paystar.plans.star import build_star, conform, load_star, naming_new_banks, valid_versions
+from paystar.plans.star import build_star, conform, judged_versions, load_star, naming_new_banks, valid_versions
 from paystar.sources.schemas import EXPORT_SCHEMA
 from paystar.sources.tables import Inputs
 
@@ -120,6 +120,11 @@ def test_comparing_cleaned_versions_is_short_enough_to_be_compiled(spark, data_d
     assert sizes and max(sizes) < 8000
 
 
+def test_versions_are_judged_in_one_shuffle(spark, data_dir):
+    judged = judged_versions(Inputs.load(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan_of(judged).count("Exchange hashpartitioning") == 1
+
+
 def test_a_micro_batch_is_stored_without_a_shuffle_of_its_rows(spark, data_dir, tmp_path, monkeypatch):
     inputs = Inputs.load(spark, os.path.join(data_dir, "sf0.001"))
     store = BatchStore(spark, str(tmp_path), inputs.bank_list, inputs.value_domains)
