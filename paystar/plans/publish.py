@@ -130,8 +130,8 @@ BANK_EXTRACT = (
 def write_bank_extracts(star: Star, path: str) -> None:
     """Write one extract a bank: every transaction that it sent or received, in a folder of its own.
 
-    A payment between two banks is in both extracts; one within a bank is in its extract once.  Rows are spread by range, so a
-    large bank fills many files, and writing again replaces all extracts.
+    A payment between two banks is in both extracts; one within a bank is in its extract once.  Spark splits a large bank over
+    many files, each in order of the day, and writing again replaces all extracts.
     """
     banks = checked_broadcast(star.dim_bank)
     named = star.fact.join(banks.toDF("sent_bank_id", "_sent"), "sent_bank_id", "left").join(
@@ -146,7 +146,7 @@ def write_bank_extracts(star: Star, path: str) -> None:
     )
     rows = named.withColumn("full_date", id_to_date(F.col("date_id"))).select("*", F.inline(sides)).where("bank_name is not null")
     columns = [part.split()[0] for part in BANK_EXTRACT.split(", ")]
-    spread = rows.select(*columns).repartitionByRange("bank_name", "full_date", "transaction_id").sortWithinPartitions("bank_name", "full_date", "transaction_id")
+    spread = rows.select(*columns).hint("rebalance", "bank_name").sortWithinPartitions("bank_name", "full_date", "transaction_id")
     spread.write.mode("overwrite").partitionBy("bank_name").parquet(path)
 
 

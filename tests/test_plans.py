@@ -9,7 +9,7 @@ import pytest
 from paystar import jobs
 from paystar.functions.dates import ISO_DAY
 from paystar.plans import analyses as an
-from paystar.plans import customers, drilldown, quality
+from paystar.plans import customers, drilldown, publish, quality
 from paystar.plans.incremental import BatchStore
 from paystar.plans.spellings import spelling_variants
 from paystar.plans.star import build_star, conform, judged_versions, load_star, naming_new_banks, valid_versions
@@ -132,3 +132,9 @@ def test_a_micro_batch_is_stored_without_a_shuffle_of_its_rows(spark, data_dir,
     monkeypatch.setattr(store, "_typed", lambda rows: plans.append(plan_of(rows)) or typed(rows))
     assert store.load_epoch(inputs.export, "feed", 0) and not store.load_epoch(inputs.export, "feed", 0)
     assert plans and not any("Exchange" in plan for plan in plans)
+
+
+def test_payments_are_worked_out_once_for_the_bank_extracts(spark, data_dir, tmp_path, monkeypatch):
+    """Ranges would need a second pass over all payments to find their bounds."""
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", None)
+    assert publish.bank_extracts(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "extracts")).count() > 0
